@@ -94,20 +94,22 @@ def _parsed(lines: DataFrame) -> DataFrame:
     ).withColumn("log_date", log_date_of("file_name"))
 
 
-def parse_click_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_click_log(lines: DataFrame, keep_value: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split raw collector lines into typed click records.
 
     Returns ``(accepted, rejected)``. Every input row lands in exactly one
     of them: accepted rows carry the six fields, ``log_date`` from the
     file's date directory and ``event_time`` (log_date plus logtime, UTC);
     rejected rows keep the raw line and the reason. Works unchanged on a
-    streaming DataFrame.
+    streaming DataFrame. ``keep_value`` also keeps the raw line on
+    accepted rows.
     """
     parsed = _parsed(lines)
     accepted = parsed.where(F.col("reject_reason").isNull()).select(
         *ACCEPTED_COLUMNS[:10],
         "log_date",
         C.event_time("log_date", "logtime").alias("event_time"),
+        *(["value"] if keep_value else []),
     )
     rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
         "collector", "file_name", "line_no", "received_at", "value",
