@@ -134,3 +134,12 @@ def approx_distinct_topics(spark: SparkSession, folder: str) -> DataFrame:
 def approx_topic_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     hh = sketches.heavy_hitters(load(spark, folder, "search_log"), "keywords", 0.01, 0.001)
     return hh.select(F.col("item").alias("keywords"), F.col("est").alias("est_records"))
+
+
+SALTED_CLICK_STORE_SQL = rf"""
+WITH a AS ({ACCEPTED_LINES_SQL.replace("SELECT collector, file_name, line_no, received_at,", "SELECT collector, file_name, line_no, received_at, line,", 1)})
+SELECT DISTINCT substr(md5(user_id), 1, 3) || user_id || strftime(event_time, '%Y%m%d%H%M%S')
+       || md5(collector || chr(9) || file_name || chr(9) || line_no::VARCHAR || chr(9) || line) AS row_key,
+       logtime, user_id, keywords, url_rank, click_order, url, event_time
+FROM a
+"""
