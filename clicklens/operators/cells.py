@@ -269,3 +269,88 @@ def put_mutations(rows: DataFrame, key: str, family: str, version: Column, colum
         F.lit("put").alias("op"),
         F.col("kv.value").alias("value"),
     )
+
+
+# ---- table management and writes -----------------------------------------------
+
+MUTATION_SCHEMA = (
+    "mutation_id bigint, row_key string, family string, qualifier string, "
+    "version bigint, op string, value string"
+)
+
+
+def cells_create(spark, name: str, path: str, families: dict[str, tuple[int, int | None]]) -> None:
+    """Create a cell table: mutations stored as Parquet partitioned by family
+    (family pruning), with the declared families, their version limits and
+    time-to-live recorded as table properties. At least one family."""
+    if not families:
+        raise ValueError("a cell table needs at least one family")
+    props = ", ".join(
+        f"'family.{f}' = '{mv},{'' if ttl is None else ttl}'" for f, (mv, ttl) in sorted(families.items())
+    )
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({MUTATION_SCHEMA}) USING parquet "
+        f"PARTITIONED BY (family) LOCATION '{path}' TBLPROPERTIES ({props})"
+    )
+
+
+def table_families(spark, name: str) -> dict[str, tuple[int, int | None]]:
+    """Declared families of a cell table, from its properties."""
+    out = {}
+    for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+        if r.key.startswith("family."):
+            mv, ttl = r.value.split(",")
+            out[r.key[len("family."):]] = (int(mv), int(ttl) if ttl else None)
+    return out
+
+
+def with_mutation_ids(mutations: DataFrame, after: int) -> DataFrame:
+    """Give new mutations unique ids above ``after``, in (version, row_key,
+    family, qualifier) order, so later writes win ties of equal versions."""
+    numbered = global_positions(
+        mutations, [F.asc(c) for c in ("version", "row_key", "family", "qualifier", "op", "value")], "_n"
+    )
+    return numbered.withColumn("mutation_id", F.col("_n") + F.lit(after)).drop("_n")
+
+
+def cells_put(spark, name: str, mutations: DataFrame) -> DataFrame:
+    """Append put or delete mutations to the cell table ``name``. Mutations
+    to undeclared families are not written and are returned."""
+    declared = list(table_families(spark, name))
+    last = spark.table(name).agg(F.max("mutation_id")).first()[0] or 0
+    ok = mutations.where(F.col("family").isin(declared))
+    rejected = mutations.where(~F.col("family").isin(declared))
+    cols = [c.split()[0] for c in MUTATION_SCHEMA.split(", ")]
+    staged = with_mutation_ids(ok.drop("mutation_id") if "mutation_id" in ok.columns else ok, last)
+    staged.select(*[c for c in cols if c != "family"], "family").write.insertInto(name)
+    return rejected
+
+
+def cells_upsert(cells: DataFrame, updates: DataFrame) -> DataFrame:
+    """A second put to a cell: both mutations stay; readers see the winner."""
+    return cells.unionByName(updates)
+
+
+def delete_markers(targets: DataFrame, version: Column) -> DataFrame:
+    """Delete mutations for (row_key, family, qualifier) targets at ``version``:
+    each hides the versions at or before it until a later put."""
+    return targets.select(
+        "row_key", "family", "qualifier", version.alias("version"),
+        F.lit("delete").alias("op"), F.lit(None).cast("string").alias("value"),
+    )
+
+
+def cells_truncate(spark, name: str) -> None:
+    """Empty the table (overwrite with no rows); its families stay declared."""
+    table = spark.table(name)
+    spark.createDataFrame([], table.schema).write.insertInto(name, overwrite=True)
+
+
+def cells_drop(spark, name: str) -> None:
+    """Drop the table from the catalog."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def cells_versions(cells: DataFrame, families: DataFrame, table: str) -> DataFrame:
+    """Every cell's history, newest first, with its rank."""
+    return cell_history(cells, families, table)

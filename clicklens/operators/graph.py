@@ -85,3 +85,28 @@ def degrees(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         F.count(F.lit(1)).alias("in_degree"), F.sum(weight).alias("in_weight")
     )
     return out.join(inc, "vertex", "full")
+
+
+def property_graph(vertices: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst"):
+    """A directed property graph as two DataFrames: vertices (with ``id``
+    and properties) and edges (``src``, ``dst`` and properties). Returns the
+    vertices joined with their in- and out-degrees, and the edges."""
+    out_deg = edges.groupBy(F.col(src).alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
+    in_deg = edges.groupBy(F.col(dst).alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
+    v = (
+        vertices.join(out_deg, "id", "left")
+        .join(in_deg, "id", "left")
+        .fillna(0, ["out_degree", "in_degree"])
+    )
+    return v, edges
+
+
+def click_graph(log: DataFrame):
+    """The user-to-site click graph: cookie and host vertices, weighted edges."""
+    from clicklens.operators.clicklog import cookie_host_edges
+
+    edges = cookie_host_edges(log).select(F.col("user_id").alias("src"), F.col("host").alias("dst"), "weight")
+    vertices = edges.select(F.col("src").alias("id"), F.lit("cookie").alias("kind")).distinct().unionByName(
+        edges.select(F.col("dst").alias("id"), F.lit("host").alias("kind")).distinct()
+    )
+    return property_graph(vertices, edges)

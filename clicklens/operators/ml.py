@@ -354,3 +354,64 @@ def hit_rate(recs: DataFrame, later: DataFrame) -> float:
     hits = recs.join(later.select("user_id", "keywords").distinct(), ["user_id", "keywords"]).select("user_id").distinct().count()
     users = recs.select("user_id").distinct().count()
     return hits / users if users else 0.0
+
+
+# ---- general estimators over feature columns ---------------------------------------------
+
+def _assembled(df: DataFrame, features: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip").transform(df)
+
+
+def classify(df: DataFrame, features: list[str], label: str, max_iter: int = 100):
+    """Logistic regression on standardised feature columns; returns the model."""
+    from pyspark.ml.classification import LogisticRegression
+
+    pipe = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=features, outputCol="raw", handleInvalid="skip"),
+            StandardScaler(inputCol="raw", outputCol="features"),
+            LogisticRegression(labelCol=label, featuresCol="features", maxIter=max_iter),
+        ]
+    )
+    return pipe.fit(df)
+
+
+def regress(df: DataFrame, features: list[str], label: str):
+    """Least-squares linear regression; returns the model."""
+    from pyspark.ml.regression import LinearRegression
+
+    pipe = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip"),
+            LinearRegression(labelCol=label, featuresCol="features"),
+        ]
+    )
+    return pipe.fit(df)
+
+
+def cluster(df: DataFrame, features: list[str], k: int, seed: int = 1):
+    """k-means on feature columns; returns the model."""
+    return KMeans(k=k, seed=seed, featuresCol="features").fit(_assembled(df, features))
+
+
+def recommend(counts: DataFrame, user: str, item: str, weight: str, n: int, seed: int = 1) -> DataFrame:
+    """Top ``n`` unseen items per user from an implicit ALS model of
+    (user, item, weight) rows; ids may be any type."""
+    renamed = counts.select(
+        F.col(user).alias("user_id"), F.col(item).alias("keywords"), F.col(weight).alias("c")
+    )
+    users = renamed.select("user_id").distinct()
+    out = als_recommend(renamed, users, n, seed)
+    return out.select(F.col("user_id").alias(user), "pos", F.col("keywords").alias(item), "score")
+
+
+def evaluate(predictions: DataFrame, metric: str, label: str = "label", prediction: str = "prediction") -> float:
+    """Evaluate predictions: areaUnderROC/areaUnderPR (binary), rmse/mae/r2
+    (regression) or accuracy/f1 (multiclass)."""
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+
+    if metric in ("areaUnderROC", "areaUnderPR"):
+        return BinaryClassificationEvaluator(rawPredictionCol=prediction, labelCol=label, metricName=metric).evaluate(predictions)
+    if metric in ("rmse", "mae", "r2", "mse"):
+        return RegressionEvaluator(predictionCol=prediction, labelCol=label, metricName=metric).evaluate(predictions)
+    return MulticlassClassificationEvaluator(predictionCol=prediction, labelCol=label, metricName=metric).evaluate(predictions)
