@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,3 +46,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Configured number of shuffle partitions (AQE may coalesce them)."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``tasks`` partitions (default: the
+    cluster's cores) when the scan yields fewer, as a small file with a
+    single row group does, so CPU-heavy per-row work (regular expressions,
+    JSON, Python batches) runs on every core. Large inputs already have many
+    splits and pass through unchanged, with no shuffle added."""
+    n = tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import clicklog, graph, keys, sessions, sketches
+from clicklens.config import spread
 from clicklens.sources.tables import load
 from clicklens.plans.clicklog import EVENT_TIME_SQL, HOST_SQL
 
 
 def parse_click_log(spark: SparkSession, folder: str) -> DataFrame:
-    accepted, _ = clicklog.parse_click_log(load(spark, folder, "log_lines"))
+    accepted, _ = clicklog.parse_click_log(spread(load(spark, folder, "log_lines")))
     return accepted
 
 
@@ -43,7 +44,7 @@ PARSE_CLICK_LOG_SQL = ACCEPTED_LINES_SQL
 
 
 def salted_row_key(spark: SparkSession, folder: str) -> DataFrame:
-    return keys.keyed_lines(load(spark, folder, "log_lines")).select(
+    return keys.keyed_lines(spread(load(spark, folder, "log_lines"))).select(
         "collector", "file_name", "line_no", "row_key"
     )
 
@@ -132,7 +133,7 @@ def approx_distinct_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_topic_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
-    hh = sketches.heavy_hitters(load(spark, folder, "search_log"), "keywords", 0.01, 0.001)
+    hh = sketches.heavy_hitters(spread(load(spark, folder, "search_log")), "keywords", 0.01, 0.001)
     return hh.select(F.col("item").alias("keywords"), F.col("est").alias("est_records"))
 
 

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.config import scratch_path, shuffle_partitions
+from clicklens.config import scratch_path, shuffle_partitions, spread
 from clicklens.operators import cells as CE
 from clicklens.operators import messagelog as ML
 from clicklens.operators import profiles as PR
@@ -160,7 +160,7 @@ def put_profile_docs(spark: SparkSession, folder: str, out: str | None = None) -
     """Convert exported profiles into puts, keep those whose family is
     declared for the profile table, append them to a cell table under
     ``out`` and return the appended puts."""
-    puts = PR.profile_puts(load(spark, folder, "profile_docs"))
+    puts = PR.profile_puts(spread(load(spark, folder, "profile_docs")))
     families = load(spark, folder, "cell_families")
     accepted = CE.only_declared(puts, families, PROFILE_TABLE)
     out = out or scratch_path(spark, "profile-cells")
@@ -169,11 +169,11 @@ def put_profile_docs(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def profile_doc_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return PR.doc_fields(load(spark, folder, "profile_docs"))
+    return PR.doc_fields(spread(load(spark, folder, "profile_docs")))
 
 
 def teen_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return PR.teenagers(load(spark, folder, "profile_docs"), 13, 19)
+    return PR.teenagers(spread(load(spark, folder, "profile_docs")), 13, 19)
 
 
 # ---- partitioned message log -------------------------------------------------

@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.config import scratch_path
+from clicklens.config import scratch_path, spread
 from clicklens.operators import text
 from clicklens.sources.tables import load
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "documents")
+    return spread(load(spark, folder, "documents"))
 
 
 def word_pairs(spark: SparkSession, folder: str) -> DataFrame:
