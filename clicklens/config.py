@@ -58,3 +58,27 @@ def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= n:
         return df
     return df.repartition(n)
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for a run over ``input_bytes`` of input on ``cores``
+    executor cores.
+
+    Shuffle partitions are sized so that a partition of the input volume
+    is about ``partition_bytes`` (at least two waves of tasks); adaptive
+    execution then merges small partitions and splits skewed join partitions
+    at run time. Streaming state lives in RocksDB, so large per-key state
+    spills to local disk instead of the JVM heap.
+    """
+    parts = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
