@@ -127,7 +127,7 @@ def hourly_counts(log: DataFrame) -> DataFrame:
     """Rows per UTC hour of event time (rows without a valid time left out)."""
     et = C.event_time("log_day", "logtime")
     return (
-        log.select(F.date_trunc("hour", et).alias("hour_start"))
+        log.select(F.timestamp_seconds(F.floor(F.unix_seconds(et) / 3600) * 3600).alias("hour_start"))
         .where(F.col("hour_start").isNotNull())
         .groupBy("hour_start")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -319,3 +319,57 @@ def consume_search_clicks(spark: SparkSession, folder: str, out: str | None = No
     ran = spark.read.parquet(f"{out}/runs")
     ML.new_commits(ran, datetime.now(timezone.utc)).write.mode("append").parquet(f"{out}/commits")
     return ran
+
+
+PROFILE_TABLE_SYNC_SQL = f"""
+WITH d AS ({DECLARED_SQL}),
+u AS (SELECT * FROM d WHERE NOT (op = 'put' AND value IS NULL)),
+t AS (SELECT u.* FROM u JOIN cell_families f ON f.family = u.family AND f.table_name = 'user_profile'
+      WHERE f.ttl_seconds IS NULL
+         OR u.version >= epoch_us(TIMESTAMPTZ '2026-05-29 00:00:00+00') - f.ttl_seconds * 1000000),
+r AS (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+        ORDER BY version DESC, mutation_id DESC) AS rn FROM t),
+l AS (SELECT * FROM r WHERE rn = 1 AND op = 'put')
+SELECT row_key,
+       CASE WHEN count(*) FILTER (WHERE family = 'cf') > 0 THEN
+         map_from_entries(list({{'k': qualifier, 'v': value}}) FILTER (WHERE family = 'cf')) END AS cf,
+       CASE WHEN count(*) FILTER (WHERE family = 'ext') > 0 THEN
+         map_from_entries(list({{'k': qualifier, 'v': value}}) FILTER (WHERE family = 'ext')) END AS ext
+FROM l GROUP BY row_key
+"""
+
+TEEN_PROFILES_JOB_SQL = r"""
+WITH v AS (SELECT doc_id, body FROM profile_docs WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+a AS (
+  SELECT doc_id,
+         CASE WHEN json_type(body, '$.name') = 'VARCHAR' THEN json_extract_string(body, '$.name') END AS name,
+         CASE WHEN json_type(body, '$.age') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN json_extract_string(body, '$.age')::DOUBLE
+              WHEN json_type(body, '$.age') = 'VARCHAR'
+                   AND regexp_full_match(trim(json_extract_string(body, '$.age')), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                THEN trim(json_extract_string(body, '$.age'))::DOUBLE END AS age
+  FROM v)
+SELECT doc_id, name, age FROM a WHERE age BETWEEN 13 AND 19
+"""
+
+CONSUME_SEARCH_CLICKS_SQL = rf"""
+WITH m AS (SELECT * FROM topic_messages WHERE topic = 'search-clicks'),
+c AS (SELECT part_id, arg_max(committed_offset, (committed_at, committed_offset)) AS pos
+      FROM consumer_commits WHERE group_id = 'realtime-stats' AND topic = 'search-clicks' GROUP BY part_id),
+p AS (SELECT m.part_id, coalesce(any_value(c.pos), min(m.msg_offset)) AS from_offset,
+             max(m.msg_offset) + 1 AS to_offset
+      FROM m LEFT JOIN c USING (part_id) GROUP BY m.part_id),
+s AS (SELECT m.part_id, string_split(CASE WHEN suffix(payload, chr(13)) THEN payload[1:length(payload) - 1]
+                                          ELSE payload END, chr(9)) AS f
+      FROM m JOIN p USING (part_id) WHERE m.msg_offset >= p.from_offset),
+k AS (SELECT part_id, len(f) = 6
+        AND regexp_full_match(f[1], '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+        AND starts_with(f[3], '[') AND suffix(f[3], ']')
+        AND regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+        AND regexp_full_match(f[5], '-?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL
+        AND f[6] <> '' AS ok FROM s)
+SELECT 'realtime-stats' AS group_id, 'search-clicks' AS topic, p.part_id, p.from_offset, p.to_offset,
+       count(k.part_id)::BIGINT AS messages, count(*) FILTER (WHERE k.ok)::BIGINT AS parsed,
+       count(*) FILTER (WHERE NOT k.ok)::BIGINT AS rejected
+FROM p LEFT JOIN k USING (part_id) GROUP BY p.part_id, p.from_offset, p.to_offset
+"""

@@ -29,6 +29,9 @@ CASES = [
     ("commit_rewinds", ST.commit_rewinds, ST.COMMIT_REWINDS_SQL),
     ("hot_message_keys", ST.hot_message_keys, ST.HOT_MESSAGE_KEYS_SQL),
     ("publish_click_messages", ST.publish_click_messages, ST.PUBLISH_CLICK_MESSAGES_SQL),
+    ("profile_table_sync", ST.profile_table_sync, ST.PROFILE_TABLE_SYNC_SQL),
+    ("teen_profiles_job", ST.teen_profiles_job, ST.TEEN_PROFILES_JOB_SQL),
+    ("consume_search_clicks", ST.consume_search_clicks, ST.CONSUME_SEARCH_CLICKS_SQL),
 ]
 
 
