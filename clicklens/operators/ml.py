@@ -248,11 +248,9 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 11, max_rounds
     a nearest one. Only the k centroids travel to the driver."""
     spark = profiles.sparkSession
     dims = 24
-    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.ml.functions import array_to_vector
 
-    vec = profiles.select("user_id", "profile").withColumn(
-        "features", F.udf(lambda a: Vectors.dense(a), VectorUDT())("profile")
-    )
+    vec = profiles.select("user_id", "profile").withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     points = profiles.select("user_id", "profile").persist()

@@ -83,9 +83,11 @@ def approx_live_distinct_topics(lines: DataFrame, out: str, checkpoint: str, rsd
 
 
 def _dashboard_writer(path: str, topics: int, periods: int):
+    latest = sinks.LatestSnapshot(path)
+
     def write(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        prev = sinks.previous_snapshot(spark, path, batch_id)
+        prev = latest.before(spark, batch_id)
         cand = updated.select("metric", "item", "figure")
         if prev is not None:
             seen = cand.select(F.col("metric").alias("_m"), F.col("item").alias("_i"))
@@ -95,7 +97,7 @@ def _dashboard_writer(path: str, topics: int, periods: int):
         top = cand.where(F.col("metric") == "top_topic").orderBy(F.desc("figure"), F.asc("item")).limit(topics)
         busy = cand.where(F.col("metric") == "busy_period").orderBy(F.desc("figure"), F.asc("item")).limit(periods)
         distinct = cand.where(F.col("metric") == "distinct_topics")
-        sinks.write_batch_partition(top.unionByName(busy).unionByName(distinct), path, batch_id)
+        latest.store(top.unionByName(busy).unionByName(distinct), batch_id)
         cand.unpersist()
 
     return write

@@ -74,6 +74,29 @@ def previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFram
     return snaps.where(F.col(BATCH) == last).drop(BATCH)
 
 
+class LatestSnapshot:
+    """The newest snapshot a foreachBatch writer has stored, kept on the
+    driver between micro-batches (a snapshot is small: a top-k or a count),
+    so steady-state batches do not list the snapshot folder. After a restart
+    the first batch reads it back from storage."""
+
+    def __init__(self, path: str):
+        self.path = path
+        self.batch_id: int | None = None
+        self.rows: list | None = None
+        self.schema = None
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        if self.batch_id is not None and self.batch_id < batch_id:
+            return spark.createDataFrame(self.rows, self.schema)
+        return previous_snapshot(spark, self.path, batch_id)
+
+    def store(self, df: DataFrame, batch_id: int) -> None:
+        rows = df.collect()
+        write_batch_partition(df.sparkSession.createDataFrame(rows, df.schema), self.path, batch_id)
+        self.batch_id, self.rows, self.schema = batch_id, rows, df.schema
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest snapshot."""
     snaps = spark.read.parquet(path)
@@ -93,16 +116,17 @@ def top_k_merge_writer(
     updated keys, never the whole state.
     """
 
+    latest = LatestSnapshot(path)
+
     def write(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        prev = previous_snapshot(spark, path, batch_id)
+        prev = latest.before(spark, batch_id)
         cand = updated.select(key, count)
         if prev is not None:
             seen = cand.select(F.col(key).alias("_k"))
             cand = cand.unionByName(prev.join(seen, F.col(key).eqNullSafe(F.col("_k")), "left_anti"))
         key_order = F.asc_nulls_first(key) if key_first_nulls else F.asc(key)
-        top = cand.orderBy(F.desc(count), key_order).limit(n)
-        write_batch_partition(top, path, batch_id)
+        latest.store(cand.orderBy(F.desc(count), key_order).limit(n), batch_id)
 
     return write
 
