@@ -174,3 +174,22 @@ def _literal_regex(sep: str) -> str:
     import re
 
     return re.escape(sep) if sep not in ("\t",) else "\t"
+
+
+def write_text(df: DataFrame, path: str, sep: str = "\t") -> None:
+    """Write each row as one text line, fields joined by ``sep`` (null as empty)."""
+    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+    df.select(line.alias("value")).write.mode("errorifexists").text(path)
+
+
+def write_ranged(df: DataFrame, path: str, key: list[str], partitions: int, codec: str = "snappy") -> None:
+    """Write key-sorted, pre-split files: range-partitioned into
+    ``partitions`` files by ``key``, sorted inside each, compressed. Scans
+    filtering on the key skip whole files by their min/max statistics."""
+    (
+        df.repartitionByRange(partitions, *key)
+        .sortWithinPartitions(*key)
+        .write.mode("errorifexists")
+        .option("compression", codec)
+        .parquet(path)
+    )

@@ -150,3 +150,57 @@ def test_update_state_by_key_removes_on_none(spark, scratch):
     seen = []
     SO.sink_foreach_batch(out, lambda d, i: seen.extend(map(tuple, d.collect())), os.path.join(work, "ck"), "update")
     assert seen == [("a", 3)]
+
+
+def test_kafka_options_builder():
+    from clicklens.streaming.sources import kafka_options
+
+    opts = kafka_options("b1:9092,b2:9092", "search-clicks", "earliest", 1000)
+    assert opts == {
+        "kafka.bootstrap.servers": "b1:9092,b2:9092",
+        "subscribe": "search-clicks",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "1000",
+    }
+
+
+def test_per_batch_word_counts_do_not_accumulate(spark, scratch):
+    from clicklens.streaming import jobs, sinks
+    from clicklens.streaming.sources import stream_text
+
+    work = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    # Two made-up batches of lines.
+    for i, text in enumerate(["a b a\n", "a  c\n"]):
+        with open(os.path.join(src, f"{i}.txt"), "w") as f:
+            f.write(text)
+        os.utime(os.path.join(src, f"{i}.txt"), (1000 + i, 1000 + i))
+    out = os.path.join(work, "out")
+    sinks.run_until_caught_up(stream_text(spark, src, 1), os.path.join(work, "ck"), "append", jobs.per_batch_word_counts(out))
+    got = sorted((r.batch_id, r.word, r["count"]) for r in spark.read.parquet(out).collect())
+    assert got == [(0, "a", 2), (0, "b", 1), (1, "a", 1), (1, "c", 1)]
+
+
+def test_fan_out_text_and_typed_sinks(spark, scratch):
+    from clicklens.streaming import sinks
+
+    work = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    pd.DataFrame({"k": ["x", "y"], "v": [1, 2]}).to_parquet(os.path.join(src, "0.parquet"))
+    stream = spark.readStream.schema("k string, v long").parquet(src)
+    seen_a, seen_b = [], []
+    fan = sinks.fan_out(lambda d, i: seen_a.append(d.count()), lambda d, i: seen_b.append(d.count()))
+    sinks.run_until_caught_up(stream, os.path.join(work, "ck"), "append", fan)
+    assert seen_a == seen_b == [2]
+    SO.sink_text_files(stream, os.path.join(work, "text"), os.path.join(work, "ck2"))
+    assert sorted(r.value for r in spark.read.text(os.path.join(work, "text")).collect()) == ["x\t1", "y\t2"]
+
+
+def test_track_sessions_batch(spark):
+    base = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    rows = [("u", base), ("u", base + timedelta(minutes=20)), ("u", base + timedelta(minutes=90)), ("v", base)]
+    df = spark.createDataFrame(rows, "user string, ts timestamp")
+    got = sorted((r.user, r.events) for r in SO.track_sessions(df, "user", "ts").collect())
+    assert got == [("u", 1), ("u", 2), ("v", 1)]
