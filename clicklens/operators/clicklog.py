@@ -423,3 +423,23 @@ def _utc(t: datetime) -> datetime:
     if t.tzinfo is None:
         return t.replace(tzinfo=timezone.utc)
     return t.astimezone(timezone.utc)
+
+
+def human_top_topics(log: DataFrame, labels: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most viewed topics once cookies labelled as robots are left
+    out (unlabelled cookies count as human).
+
+    The log is first reduced to (cookie, topic) counts, so a crawler holding
+    a large share of the records reaches the join as one row per topic it
+    searched; the robot list is joined on the cookie and the counts summed
+    per topic.
+    """
+    per_cookie = log.groupBy("user_id", "keywords").agg(F.count(F.lit(1)).alias("n"))
+    robots = labels.where(F.col("is_robot") == 1).select("user_id")
+    return (
+        per_cookie.join(robots, "user_id", "left_anti")
+        .groupBy("keywords")
+        .agg(F.sum("n").alias("rank"))
+        .orderBy(F.desc("rank"), F.asc_nulls_first("keywords"))
+        .limit(n)
+    )

@@ -253,3 +253,15 @@ SELECT * FROM (SELECT *, ({EVENT_TIME_SQL})::TIMESTAMPTZ AS event_time FROM sear
 WHERE user_id = '{LOOKUP_USER}'
   AND event_time >= TIMESTAMPTZ '2026-05-10 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-05-11 00:00:00+00'
 """
+
+
+def human_top_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten topics without the traffic of labelled robot cookies."""
+    return ops.human_top_topics(_log(spark, folder), load(spark, folder, "cookie_labels"), 10)
+
+
+HUMAN_TOP_TOPICS_SQL = """
+SELECT keywords, count(*)::BIGINT AS rank FROM search_log s
+WHERE s.user_id IS NULL OR s.user_id NOT IN (SELECT user_id FROM cookie_labels WHERE is_robot = 1)
+GROUP BY keywords ORDER BY rank DESC, keywords ASC NULLS FIRST LIMIT 10
+"""

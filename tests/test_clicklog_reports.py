@@ -25,6 +25,7 @@ REPORTS = [
     ("robot_share_by_day", P.robot_share_by_day, P.ROBOT_SHARE_BY_DAY_SQL, False),
     ("cookie_host_degrees", P.cookie_host_degrees, P.COOKIE_HOST_DEGREES_SQL, False),
     ("user_history_lookup", P.user_history_lookup, P.USER_HISTORY_LOOKUP_SQL, False),
+    ("human_top_topics", P.human_top_topics, P.HUMAN_TOP_TOPICS_SQL, True),
 ]
 
 
