@@ -370,7 +370,10 @@ def live_click_sessions(
 
     The state per cookie is its list of sessions; each batch emits only the
     sessions that changed. The result view is the newest row per
-    (cookie, session start) that is still live.
+    (cookie, session start) that is still live. The state function sees one
+    cookie's clicks of one micro-batch, a group bounded by the trigger's
+    batch size (``maxFilesPerTrigger``), and folds them into one point per
+    second before merging.
     """
     clicks = (
         unique_clicks(lines, redelivery_window)
