@@ -132,74 +132,83 @@ def live_click_dashboard(
 
 # ---- de-duplication keeping the first delivery --------------------------------
 
-DELIVERY_STATE = T.StructType([T.StructField("seen_ms", T.LongType())])
-
-
-def _first_delivery(horizon_ms: int):
-    def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists or pdf.empty:
-            return
-        first = pdf.loc[[pdf["_ms"].idxmin()]]
-        seen = int(first["_ms"].iloc[0])
-        state.update((seen,))
-        state.setTimeoutTimestamp(max(seen + horizon_ms, state.getCurrentWatermarkMs() + 1))
-        yield first
-
-    return fn
+def flag_first_seen(lines: DataFrame, horizon: str = "1 day") -> DataFrame:
+    """The line stream plus, per micro-batch, one marker row for every line
+    identity seen for the first time (``_new`` true, other columns null).
+
+    The markers come from a de-duplication whose state is bounded by the
+    arrival-time watermark (identities are forgotten ``horizon`` after they
+    were seen); the raw rows pass through unchanged, so a micro-batch holds
+    every delivery next to the markers of its new lines.
+    """
+    markers = (
+        lines.withWatermark("received_at", horizon)
+        .dropDuplicatesWithinWatermark(LINE_ID)
+        .select(*LINE_ID, F.lit(True).alias("_new"))
+    )
+    return lines.withColumn("_new", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+
+
+def earliest_of_new(batch: DataFrame, columns: list[str]) -> DataFrame:
+    """In a flagged micro-batch: for each line identity first seen in it,
+    the delivery with the smallest received_at (whole rows, JVM aggregation)."""
+    new = batch.where(F.col("_new")).select(*LINE_ID)
+    raw = batch.where(~F.col("_new")).join(new, LINE_ID, "left_semi")
+    rest = [c for c in columns if c not in LINE_ID and c != "received_at"]
+    best = F.min(F.struct("received_at", *rest)).alias("_d")
+    return raw.groupBy(*LINE_ID).agg(best).select(*LINE_ID, "_d.received_at", *[f"_d.{c}" for c in rest]).select(*columns)
+
+
+def first_delivery_writer(path: str, columns: list[str], partition_by: list[str] | None = None):
+    """foreachBatch function landing each new line's first delivery. A batch
+    writes its own partitions (replays rewrite them), so files are
+    exactly-once across restarts."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows = earliest_of_new(batch, columns).withColumn(sinks.BATCH, F.lit(batch_id).cast("long"))
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*(partition_by or []), sinks.BATCH)
+                .parquet(path)
+            )
+        finally:
+            batch.unpersist()
 
+    return write
 
-def first_deliveries(lines: DataFrame, horizon: str = "1 day") -> DataFrame:
-    """Each (collector, file, line) once, as its earliest delivery (any rows
-    carrying the line identity and ``received_at``).
 
-    Within a micro-batch the earliest received_at of a line wins; across
-    batches the first batch does. The state of a line is dropped once the
-    arrival-time watermark passes its first delivery plus ``horizon``, which
-    bounds the state by arrival time.
-    """
-    horizon_ms = int(
-        lines.sparkSession.sql(f"SELECT CAST(unix_millis(TIMESTAMP'1970-01-01 00:00:00 UTC' + INTERVAL {horizon}) AS BIGINT)").first()[0]
-    )
-    schema = T.StructType(list(lines.schema.fields) + [T.StructField("_ms", T.LongType())])
-    keyed = lines.withColumn("_ms", F.unix_millis("received_at")).withWatermark("received_at", horizon)
-    return (
-        keyed.groupBy(*LINE_ID)
-        .applyInPandasWithState(
-            _first_delivery(horizon_ms), schema, DELIVERY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-        .drop("_ms")
-    )
+def read_landed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(path).select(*columns)
 
 
 def dedupe_redelivered_lines(lines: DataFrame, out: str, checkpoint: str, horizon: str = "1 day") -> DataFrame:
-    """Land each collector line once (first delivery) as Parquet files."""
-    sinks.sink_files(first_deliveries(lines, horizon), out, checkpoint)
-    return lines.sparkSession.read.schema(lines.schema).parquet(out)
+    """Land each collector line once, as its earliest delivery; the state
+    remembering delivered lines is bounded by ``horizon`` of arrival time."""
+    cols = lines.columns
+    sinks.run_until_caught_up(flag_first_seen(lines, horizon), checkpoint, "append", first_delivery_writer(out, cols))
+    return read_landed(lines.sparkSession, out, cols)
 
 
 def stream_lines_to_files(
     lines: DataFrame, out: str, rejects: str, checkpoint: str, horizon: str = "1 day"
 ) -> DataFrame:
     """Land parsed click records as Parquet partitioned by log date, and
-    malformed lines with their reason in a reject folder, each line once.
-
-    Two file-sink queries (one per folder, each exactly-once through its own
-    checkpoint) read the same line stream; each keeps the first delivery of
-    every line it lands.
-    """
+    malformed lines with their reason in a reject folder, each line once as
+    its first delivery, exactly once across restarts."""
     accepted, rejected = parse_click_log(lines)
-    sinks.sink_files(first_deliveries(accepted, horizon), out, f"{checkpoint}/accepted", partition_by=["log_date"])
-    sinks.sink_files(first_deliveries(rejected, horizon), rejects, f"{checkpoint}/rejected")
-    spark = lines.sparkSession
-    landed = spark.read.parquet(out)
-    return landed.select(
-        "collector", "file_name", "line_no", "received_at", "logtime", "user_id", "keywords",
-        "url_rank", "click_order", "url", "log_date", "event_time",
+    acc_cols, rej_cols = accepted.columns, rejected.columns
+    sinks.run_until_caught_up(
+        flag_first_seen(accepted, horizon), f"{checkpoint}/accepted", "append",
+        first_delivery_writer(out, acc_cols, ["log_date"]),
+    )
+    sinks.run_until_caught_up(
+        flag_first_seen(rejected, horizon), f"{checkpoint}/rejected", "append",
+        first_delivery_writer(rejects, rej_cols),
     )
+    return read_landed(lines.sparkSession, out, acc_cols)
 
 
 # ---- windows and per-key state ------------------------------------------------
