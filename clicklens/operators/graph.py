@@ -9,6 +9,7 @@ lets a lost executor be recovered from stored ranks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ def page_rank(
     src: str = "src",
     dst: str = "dst",
     weight: str = "w",
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """Weighted PageRank over ``edges`` (src, dst, w).
 
@@ -52,14 +54,17 @@ def page_rank(
     if n == 0:
         return vertices.select(F.col("v").alias("vertex"), F.lit(0.0).alias("page_rank"))
     ranks = vertices.select("v", "has_out", F.lit(1.0 / n).alias("r")).repartition(n_parts, "v").checkpoint()
-    for _ in range(iterations):
+    to_free = None
+    for i in range(iterations):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
+        if to_free is not None:
+            to_free.unpersist()  # ``ranks`` is now materialised from it
         contrib = (
             norm.join(ranks.select(F.col("v").alias("src"), "r"), "src")
             .groupBy(F.col("dst").alias("v"))
             .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         )
-        ranks = (
+        nxt = (
             ranks.select("v", "has_out")
             .join(contrib, "v", "left")
             .select(
@@ -71,8 +76,15 @@ def page_rank(
                 ).alias("r"),
             )
             .repartition(n_parts, "v")
-            .checkpoint()
         )
+        # Ranks are kept in memory (spilling to disk) between iterations and
+        # stored reliably every few iterations, which bounds both the lineage
+        # and the work to redo after losing an executor.
+        if (i + 1) % checkpoint_every == 0 or i + 1 == iterations:
+            nxt = nxt.checkpoint()
+        else:
+            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        to_free, ranks = ranks, nxt
     return ranks.select(F.col("v").alias("vertex"), F.col("r").alias("page_rank"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -89,14 +89,17 @@ def is_test_cookie(user_id: Column) -> Column:
 
 
 def train_robot_classifier(features: DataFrame, labels: DataFrame, seed: int = 7):
-    """Fit a gradient-boosted tree classifier on the training cookies."""
+    """Fit a random forest on the training cookies (trees grow in parallel,
+    one pass over the data per tree level)."""
     train = features.join(labels.select("user_id", F.col("is_robot").cast("double").alias("label")), "user_id").where(
         ~is_test_cookie(F.col("user_id"))
     )
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed),
+            RandomForestClassifier(
+                labelCol="label", featuresCol="features", numTrees=100, maxDepth=6, seed=seed
+            ),
         ]
     )
     return pipe.fit(train)
