@@ -62,6 +62,19 @@ RESTARTED = [
     ("cookie_running_totals", lambda s, o, c: jobs.cookie_running_totals(s, o, c), LV.COOKIE_RUNNING_TOTALS_SQL),
     ("live_click_sessions", lambda s, o, c: jobs.live_click_sessions(s, o, c), LV.LIVE_CLICK_SESSIONS_SQL),
     ("windowed_topic_counts", lambda s, o, c: jobs.windowed_topic_counts(s, o, c), LV.WINDOWED_TOPIC_COUNTS_SQL),
+    ("windowed_click_counts", lambda s, o, c: jobs.windowed_click_counts(s, o, c), LV.WINDOWED_CLICK_COUNTS_SQL),
+    ("batch_word_counts", lambda s, o, c: jobs.batch_word_counts(s, o, c), LV.BATCH_WORD_COUNTS_SQL),
+    ("live_busiest_periods", lambda s, o, c: jobs.live_busiest_periods(s, o, c, 5), LV.LIVE_BUSIEST_PERIODS_SQL),
+    (
+        "stream_lines_to_files",
+        lambda s, o, c: jobs.stream_lines_to_files(s, o, o + "-rejects", c),
+        LV.STREAM_LINES_TO_FILES_SQL,
+    ),
+    (
+        "collect_click_logs",
+        lambda s, o, c: jobs.collect_click_logs([s], o, o + "-rejects", c),
+        LV.COLLECT_CLICK_LOGS_SQL,
+    ),
 ]
 
 
