@@ -354,3 +354,44 @@ def cells_drop(spark, name: str) -> None:
 def cells_versions(cells: DataFrame, families: DataFrame, table: str) -> DataFrame:
     """Every cell's history, newest first, with its rank."""
     return cell_history(cells, families, table)
+
+
+def compaction_plan(
+    cells: DataFrame, families: DataFrame, as_of: datetime, table: str = "user_profile"
+) -> DataFrame:
+    """Per declared family: mutations, versions a compaction would keep
+    (visible puts within the family's version limit and time-to-live at
+    ``as_of``), versions it would remove, and cells left with a value."""
+    fam = declared_families(families, table)
+    limits = [r.max_versions for r in fam.collect()]
+    top = max(limits) if limits else 0
+    muts = only_declared(cells, families, table)
+    w = Window.partitionBy(*CELL).orderBy(F.desc("version"), F.desc("mutation_id"))
+    as_of_us = F.unix_micros(F.lit(as_of))
+    kept = (
+        visible_puts(cells, families, table)
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") <= top)
+        .join(F.broadcast(fam), "family")
+        .where(
+            (F.col("_rn") <= F.col("max_versions"))
+            & (
+                F.col("ttl_seconds").isNull()
+                | (F.col("version") >= as_of_us - F.col("ttl_seconds") * F.lit(1_000_000))
+            )
+        )
+    )
+    kept_stats = kept.groupBy("family").agg(
+        F.count(F.lit(1)).alias("kept"), F.count_distinct("row_key", "qualifier").alias("cells_left")
+    )
+    totals = muts.groupBy("family").agg(F.count(F.lit(1)).alias("mutations"))
+    return (
+        totals.join(kept_stats, "family", "left")
+        .select(
+            "family",
+            "mutations",
+            F.coalesce("kept", F.lit(0)).alias("kept"),
+            (F.col("mutations") - F.coalesce("kept", F.lit(0))).alias("removed"),
+            F.coalesce("cells_left", F.lit(0)).alias("cells_left"),
+        )
+    )

@@ -373,3 +373,49 @@ SELECT 'realtime-stats' AS group_id, 'search-clicks' AS topic, p.part_id, p.from
        count(*) FILTER (WHERE NOT k.ok)::BIGINT AS rejected
 FROM p LEFT JOIN k USING (part_id) GROUP BY p.part_id, p.from_offset, p.to_offset
 """
+
+
+def consumer_catch_up_eta(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag, recent consumption rate (last day of commits) and time to catch
+    up, per consumer group and partition."""
+    return ML.catch_up_eta(_log(spark, folder), load(spark, folder, "consumer_commits"), 86_400)
+
+
+CONSUMER_CATCH_UP_ETA_SQL = f"""
+WITH l AS ({CONSUMER_LAG_SQL}),
+c AS (SELECT DISTINCT group_id, topic, part_id, committed_at, committed_offset FROM consumer_commits),
+t AS (SELECT group_id, topic, part_id, max(committed_at) AS t1 FROM c GROUP BY ALL),
+w AS (SELECT c.* FROM c JOIN t USING (group_id, topic, part_id) WHERE c.committed_at >= t.t1 - INTERVAL 1 DAY),
+e AS (SELECT group_id, topic, part_id,
+             min((committed_at, committed_offset)) AS a, max((committed_at, committed_offset)) AS b
+      FROM w GROUP BY ALL),
+r AS (SELECT group_id, topic, part_id,
+             CASE WHEN epoch_us(b[1]) > epoch_us(a[1])
+                  THEN (b[2] - a[2]) / ((epoch_us(b[1]) - epoch_us(a[1])) / 1e6) END AS rate_per_second
+      FROM e)
+SELECT l.group_id, l.topic, l.part_id, l.lag, r.rate_per_second,
+       CASE WHEN l.lag = 0 THEN 0.0 WHEN r.rate_per_second > 0 THEN l.lag / r.rate_per_second END AS eta_seconds
+FROM l LEFT JOIN r USING (group_id, topic, part_id)
+"""
+
+
+def cell_compaction_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What a compaction with each family's version limit and time-to-live
+    would keep and remove from the profile table."""
+    return CE.compaction_plan(*_cells(spark, folder), AS_OF, PROFILE_TABLE)
+
+
+CELL_COMPACTION_PLAN_SQL = f"""
+WITH m AS ({DECLARED_SQL}),
+v AS (SELECT x.*, f.max_versions, f.ttl_seconds,
+             row_number() OVER (PARTITION BY x.row_key, x.family, x.qualifier
+                                ORDER BY x.version DESC, x.mutation_id DESC) AS rn
+      FROM ({VISIBLE_PUTS_SQL}) x JOIN cell_families f ON f.family = x.family AND f.table_name = 'user_profile'),
+k AS (SELECT * FROM v WHERE rn <= max_versions
+        AND (ttl_seconds IS NULL OR version >= epoch_us(TIMESTAMPTZ '2026-05-29 00:00:00+00') - ttl_seconds * 1000000)),
+ks AS (SELECT family, count(*) AS kept, count(DISTINCT (row_key, qualifier)) AS cells_left FROM k GROUP BY family),
+ms AS (SELECT family, count(*) AS mutations FROM m GROUP BY family)
+SELECT ms.family, ms.mutations::BIGINT AS mutations, coalesce(ks.kept, 0)::BIGINT AS kept,
+       (ms.mutations - coalesce(ks.kept, 0))::BIGINT AS removed, coalesce(ks.cells_left, 0)::BIGINT AS cells_left
+FROM ms LEFT JOIN ks USING (family)
+"""

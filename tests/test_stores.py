@@ -32,6 +32,8 @@ CASES = [
     ("profile_table_sync", ST.profile_table_sync, ST.PROFILE_TABLE_SYNC_SQL),
     ("teen_profiles_job", ST.teen_profiles_job, ST.TEEN_PROFILES_JOB_SQL),
     ("consume_search_clicks", ST.consume_search_clicks, ST.CONSUME_SEARCH_CLICKS_SQL),
+    ("consumer_catch_up_eta", ST.consumer_catch_up_eta, ST.CONSUMER_CATCH_UP_ETA_SQL),
+    ("cell_compaction_plan", ST.cell_compaction_plan, ST.CELL_COMPACTION_PLAN_SQL),
 ]
 
 
