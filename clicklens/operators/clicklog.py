@@ -425,6 +425,30 @@ def _utc(t: datetime) -> datetime:
     return t.astimezone(timezone.utc)
 
 
+def topic_trends(log: DataFrame) -> DataFrame:
+    """Records per non-null topic and day with the previous calendar day's
+    records (0 when the topic was not searched) and the change. The
+    previous day comes from an equi-join on (topic, day - 1) of the daily
+    counts, one row per topic and day, however hot the topic."""
+    daily = (
+        log.where(F.col("keywords").isNotNull())
+        .groupBy("keywords", "log_day")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    before = daily.select(
+        "keywords",
+        F.date_add("log_day", 1).alias("log_day"),
+        F.col("records").alias("previous_records"),
+    )
+    return daily.join(before, ["keywords", "log_day"], "left").select(
+        "keywords",
+        "log_day",
+        "records",
+        F.coalesce("previous_records", F.lit(0)).alias("previous_records"),
+        (F.col("records") - F.coalesce("previous_records", F.lit(0))).alias("change"),
+    )
+
+
 def human_top_topics(log: DataFrame, labels: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most viewed topics once cookies labelled as robots are left
     out (unlabelled cookies count as human).

@@ -265,3 +265,18 @@ SELECT keywords, count(*)::BIGINT AS rank FROM search_log s
 WHERE s.user_id IS NULL OR s.user_id NOT IN (SELECT user_id FROM cookie_labels WHERE is_robot = 1)
 GROUP BY keywords ORDER BY rank DESC, keywords ASC NULLS FIRST LIMIT 10
 """
+
+
+def topic_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and day: records and the change against the previous day."""
+    return ops.topic_trends(_log(spark, folder))
+
+
+TOPIC_TRENDS_SQL = """
+WITH c AS (SELECT keywords, log_day, count(*) AS records FROM search_log
+           WHERE keywords IS NOT NULL GROUP BY ALL)
+SELECT c.keywords, c.log_day, c.records::BIGINT AS records,
+       coalesce(p.records, 0)::BIGINT AS previous_records,
+       (c.records - coalesce(p.records, 0))::BIGINT AS change
+FROM c LEFT JOIN c p ON p.keywords = c.keywords AND p.log_day = c.log_day - INTERVAL 1 DAY
+"""

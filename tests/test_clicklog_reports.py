@@ -26,6 +26,7 @@ REPORTS = [
     ("cookie_host_degrees", P.cookie_host_degrees, P.COOKIE_HOST_DEGREES_SQL, False),
     ("user_history_lookup", P.user_history_lookup, P.USER_HISTORY_LOOKUP_SQL, False),
     ("human_top_topics", P.human_top_topics, P.HUMAN_TOP_TOPICS_SQL, True),
+    ("topic_trends", P.topic_trends, P.TOPIC_TRENDS_SQL, False),
 ]
 
 
