@@ -18,6 +18,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.config import broadcast_if_small
 from clicklens.operators.ordering import global_positions
 
 CELL = ["row_key", "family", "qualifier"]
@@ -164,13 +165,12 @@ def cells_keep_last(cells: DataFrame, families: DataFrame, table: str = "user_pr
     before the shuffle (a hot cell cannot flood one task).
     """
     fam = declared_families(families, table)
-    limits = [r.max_versions for r in fam.collect()]
-    top = max(limits) if limits else 0
+    top = fam.agg(F.max("max_versions")).first()[0] or 0
     vis = visible_puts(cells, families, table)
     w = Window.partitionBy(*CELL).orderBy(F.desc("version"), F.desc("mutation_id"))
     ranked = vis.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= top)
     return (
-        ranked.join(F.broadcast(fam.select("family", "max_versions")), "family")
+        ranked.join(broadcast_if_small(fam.select("family", "max_versions")), "family")
         .where(F.col("_rn") <= F.col("max_versions"))
         .select(*CELL, "mutation_id", "version", "value")
     )
@@ -185,7 +185,7 @@ def cells_keep_recent(
     as_of_us = F.unix_micros(F.lit(as_of))
     return (
         visible_puts(cells, families, table)
-        .join(F.broadcast(fam), "family")
+        .join(broadcast_if_small(fam), "family")
         .where(
             F.col("ttl_seconds").isNull()
             | (F.col("version") >= as_of_us - F.col("ttl_seconds") * F.lit(1_000_000))
@@ -231,7 +231,7 @@ def cells_to_rows(
     if as_of is not None:
         fam = declared_families(families, table).select("family", "ttl_seconds")
         as_of_us = F.unix_micros(F.lit(as_of))
-        muts = muts.join(F.broadcast(fam), "family").where(
+        muts = muts.join(broadcast_if_small(fam), "family").where(
             F.col("ttl_seconds").isNull()
             | (F.col("version") >= as_of_us - F.col("ttl_seconds") * F.lit(1_000_000))
         ).drop("ttl_seconds")
@@ -363,8 +363,7 @@ def compaction_plan(
     (visible puts within the family's version limit and time-to-live at
     ``as_of``), versions it would remove, and cells left with a value."""
     fam = declared_families(families, table)
-    limits = [r.max_versions for r in fam.collect()]
-    top = max(limits) if limits else 0
+    top = fam.agg(F.max("max_versions")).first()[0] or 0
     muts = only_declared(cells, families, table)
     w = Window.partitionBy(*CELL).orderBy(F.desc("version"), F.desc("mutation_id"))
     as_of_us = F.unix_micros(F.lit(as_of))
@@ -372,7 +371,7 @@ def compaction_plan(
         visible_puts(cells, families, table)
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= top)
-        .join(F.broadcast(fam), "family")
+        .join(broadcast_if_small(fam), "family")
         .where(
             (F.col("_rn") <= F.col("max_versions"))
             & (
