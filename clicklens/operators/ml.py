@@ -284,24 +284,29 @@ def topic_counts_by_cookie(log: DataFrame) -> DataFrame:
     )
 
 
-def popular_unseen(counts: DataFrame, users: DataFrame, n: int, list_size: int = 100_000) -> DataFrame:
+def popular_unseen(counts: DataFrame, users: DataFrame, n: int) -> DataFrame:
     """Per user, the ``n`` most searched topics overall (ties by topic) that
     the user has not searched.
 
-    The popularity list is cut at ``list_size`` topics (broadcast, bounded).
-    A user who searched s_u of the listed topics needs only the first
-    n + s_u list positions, so each user expands to at most that many
-    candidate positions; no user-by-topic product is formed.
+    A user who searched s_u topics needs at most the first n + s_u places
+    of the popularity list, so the list is cut at n + max(s_u) places
+    (positions from a distributed sort) and each user expands to at most
+    n + s_u candidate places, linear in the user's own data; no
+    user-by-topic product is formed and nothing is capped. The list is
+    broadcast only when a bounded count shows it is small.
     """
+    from clicklens.config import broadcast_if_small
+    from clicklens.operators.ordering import global_positions
+
     pop = counts.groupBy("keywords").agg(F.sum("c").alias("pop"))
-    ranked = pop.orderBy(F.desc("pop"), F.asc("keywords")).limit(list_size)
-    ranked = ranked.withColumn("r", F.row_number().over(Window.orderBy(F.desc("pop"), F.asc("keywords"))))
-    listed = F.broadcast(ranked)
+    max_seen = counts.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    ranked = global_positions(pop, [F.desc("pop"), F.asc("keywords")], "r").where(F.col("r") <= n + max_seen)
+    listed = broadcast_if_small(ranked)
     seen = counts.select("user_id", "keywords").join(listed, "keywords").select("user_id", "r")
     s_u = users.join(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("s")), "user_id", "left").select(
         "user_id", F.coalesce("s", F.lit(0)).alias("s")
     )
-    cand = s_u.select("user_id", F.explode(F.sequence(F.lit(1), F.col("s") + n)).alias("r"))
+    cand = s_u.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("s") + n)).alias("r"))
     unseen = cand.join(seen, ["user_id", "r"], "left_anti").join(listed, "r")
     w = Window.partitionBy("user_id").orderBy("r")
     return unseen.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= n).select(
