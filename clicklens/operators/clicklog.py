@@ -52,24 +52,27 @@ def _int_field(c: Column) -> Column:
     return F.when(c.rlike(C.INT_PATTERN), c.try_cast("int"))
 
 
+def _reason(n_fields: Column, hms_ok: Column, keywords: Column, url_rank: Column, click_order: Column, url: Column) -> Column:
+    return (
+        F.when(n_fields != 6, F.lit("field_count"))
+        .when(~hms_ok, F.lit("bad_logtime"))
+        .when(~(keywords.startswith("[") & keywords.endswith("]")), F.lit("bad_keywords"))
+        .when(url_rank.isNull(), F.lit("bad_url_rank"))
+        .when(click_order.isNull(), F.lit("bad_click_order"))
+        .when(url == F.lit(""), F.lit("empty_url"))
+    )
+
+
 def click_fields(value) -> list[Column]:
     """The six typed click fields of a line plus ``reject_reason`` (null when
     the line is well-formed). Checks, in order: exactly six tab-separated
     fields; a strict HH:mm:ss time; bracketed keywords; decimal int rank and
     click order; a non-empty URL."""
-    line = strip_cr(value)
-    parts = F.split(line, "\t", -1)
+    parts = F.split(strip_cr(value), "\t", -1)
     logtime, user_id, keywords = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     rank_s, order_s, url = F.get(parts, 3), F.get(parts, 4), F.get(parts, 5)
     url_rank, click_order = _int_field(rank_s), _int_field(order_s)
-    reason = (
-        F.when(F.size(parts) != 6, F.lit("field_count"))
-        .when(~C.is_hms(logtime), F.lit("bad_logtime"))
-        .when(~(keywords.startswith("[") & keywords.endswith("]")), F.lit("bad_keywords"))
-        .when(url_rank.isNull(), F.lit("bad_url_rank"))
-        .when(click_order.isNull(), F.lit("bad_click_order"))
-        .when(url == F.lit(""), F.lit("empty_url"))
-    )
+    reason = _reason(F.size(parts), C.is_hms(logtime), keywords, url_rank, click_order, url)
     return [
         logtime.alias("logtime"),
         user_id.alias("user_id"),
@@ -87,11 +90,43 @@ def log_date_of(file_name) -> Column:
     return F.when(digits != "", F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date"))
 
 
+LINE_COLUMNS = ["collector", "file_name", "line_no", "received_at", "value"]
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
-    fields = click_fields("value")
-    return lines.select(
-        "collector", "file_name", "line_no", "received_at", "value", *fields
-    ).withColumn("log_date", log_date_of("file_name"))
+    """Parse in stages, each expensive expression once per line: the split,
+    then the fields and the time-of-day check, then the reason. Spark keeps
+    a stage apart instead of inlining a costly expression twice."""
+    split = lines.select(*LINE_COLUMNS, F.split(strip_cr(F.col("value")), "\t", -1).alias("_parts"))
+    p = F.col("_parts")
+    fields = split.select(
+        *LINE_COLUMNS,
+        F.size(p).alias("_n"),
+        F.get(p, 0).alias("logtime"),
+        F.get(p, 1).alias("user_id"),
+        F.get(p, 2).alias("keywords"),
+        _int_field(F.get(p, 3)).alias("url_rank"),
+        _int_field(F.get(p, 4)).alias("click_order"),
+        F.get(p, 5).alias("url"),
+    )
+    checked = fields.withColumn("_hms", C.is_hms("logtime"))
+    return checked.select(
+        *LINE_COLUMNS,
+        "logtime", "user_id", "keywords", "url_rank", "click_order", "url",
+        _reason(F.col("_n"), F.col("_hms"), F.col("keywords"), F.col("url_rank"), F.col("click_order"), F.col("url")).alias("reject_reason"),
+        F.when(F.col("_hms"), F.unix_date(log_date_of("file_name")).cast("long") * 86400
+               + F.substring("logtime", 1, 2).cast("int") * 3600
+               + F.substring("logtime", 4, 2).cast("int") * 60
+               + F.substring("logtime", 7, 2).cast("int")).alias("_event_s"),
+        log_date_of("file_name").alias("log_date"),
+    )
+
+
+def _route(df: DataFrame, keep: Column, cols: list[Column]) -> DataFrame:
+    """Rows where ``keep`` holds, projected to ``cols``: a zero-or-one
+    element generator instead of a filter, so the optimizer cannot push the
+    condition below the parsing stages and evaluate them twice."""
+    return df.select(F.inline(F.when(keep, F.array(F.struct(*cols)))))
 
 
 def parse_click_log(lines: DataFrame, keep_value: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -105,15 +140,14 @@ def parse_click_log(lines: DataFrame, keep_value: bool = False) -> tuple[DataFra
     accepted rows.
     """
     parsed = _parsed(lines)
-    accepted = parsed.where(F.col("reject_reason").isNull()).select(
-        *ACCEPTED_COLUMNS[:10],
-        "log_date",
-        C.event_time("log_date", "logtime").alias("event_time"),
-        *(["value"] if keep_value else []),
-    )
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "collector", "file_name", "line_no", "received_at", "value",
-        F.col("reject_reason").alias("reason"),
+    ok = F.col("reject_reason").isNull()
+    acc_cols = [F.col(c) for c in ACCEPTED_COLUMNS[:10]] + [
+        F.col("log_date"),
+        F.timestamp_seconds("_event_s").alias("event_time"),
+    ] + ([F.col("value")] if keep_value else [])
+    accepted = _route(parsed, ok, acc_cols)
+    rejected = _route(
+        parsed, ~ok, [F.col(c) for c in LINE_COLUMNS] + [F.col("reject_reason").alias("reason")]
     )
     return accepted, rejected
 
