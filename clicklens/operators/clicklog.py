@@ -272,12 +272,21 @@ def with_host(log: DataFrame) -> DataFrame:
     return log.withColumn("host", C.url_host("url"))
 
 
+def keep_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    Written as a zero-or-one element generator rather than a filter: a
+    filter on a computed column (a host extracted by regular expressions) is
+    pushed below its projection and the computation then runs twice per
+    row, once in the filter and once in the projection."""
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))))
+
+
 def top_clicked_hosts(log: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most clicked hosts with their distinct clicking cookies."""
     cookie = F.when(F.col("user_id") != "", F.col("user_id"))
     return (
-        with_host(log)
-        .where(F.col("url").isNotNull() & (F.col("host") != ""))
+        keep_where(with_host(log.where(F.col("url").isNotNull())), F.col("host") != "", ["host", "user_id"])
         .groupBy("host")
         .agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct(cookie).alias("cookies"))
         .orderBy(F.desc("clicks"), F.asc("host"))
@@ -414,8 +423,7 @@ def robot_share_by_day(log: DataFrame, labels: DataFrame) -> DataFrame:
 def cookie_host_edges(log: DataFrame) -> DataFrame:
     """Weighted cookie-to-host click edges (weight = clicks)."""
     return (
-        with_host(log)
-        .where((F.col("user_id") != "") & (F.col("host") != ""))
+        keep_where(with_host(log), (F.col("user_id") != "") & (F.col("host") != ""), ["user_id", "host"])
         .groupBy("user_id", "host")
         .agg(F.count(F.lit(1)).alias("weight"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import columns as C
+from clicklens.operators.clicklog import keep_where
 from clicklens.operators.ordering import with_previous
 
 
@@ -123,11 +124,11 @@ def query_reformulations(log: DataFrame, within_seconds: int = 300) -> DataFrame
 def host_transitions(log: DataFrame) -> DataFrame:
     """Weighted edges (src, dst, w) of cookies moving from one host to a
     different one on consecutive clicks."""
-    clicks = (
-        _valid_clicks(log)
-        .withColumn("host", C.url_host("url"))
-        .where(F.col("host").isNotNull() & (F.col("host") != ""))
-        .select("user_id", "_t", "click_order", "keywords", "url", "host")
+    hosts = _valid_clicks(log).withColumn("host", C.url_host("url"))
+    clicks = keep_where(
+        hosts,
+        F.col("host").isNotNull() & (F.col("host") != ""),
+        ["user_id", "_t", "click_order", "keywords", "url", "host"],
     )
     seq = with_previous(clicks, ["user_id"], ORDER_IN_COOKIE, ["host"])
     return (
