@@ -204,3 +204,21 @@ def test_track_sessions_batch(spark):
     df = spark.createDataFrame(rows, "user string, ts timestamp")
     got = sorted((r.user, r.events) for r in SO.track_sessions(df, "user", "ts").collect())
     assert got == [("u", 1), ("u", 2), ("v", 1)]
+
+
+def test_null_and_console_sinks_report_progress(spark, scratch):
+    from clicklens.streaming import sinks
+
+    work = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    pd.DataFrame({"k": ["x", "y", "z"]}).to_parquet(os.path.join(src, "0.parquet"))
+    stream = spark.readStream.schema("k string").parquet(src)
+    q = sinks.sink_null(stream, os.path.join(work, "ck"))
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 3
+    console = sinks.sink_console(stream, 2)
+    try:
+        console.processAllAvailable()
+        assert sum(p["numInputRows"] for p in console.recentProgress) == 3
+    finally:
+        console.stop()
