@@ -2,10 +2,9 @@
 tables, plus column types and plan shape."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from clicklens.plans import clicklog as P
-from tests.conftest import assert_matches_sql, duck, rows_of
+from tests.conftest import assert_matches_sql, rows_of
 
 REPORTS = [
     ("total_records", P.total_records, P.TOTAL_RECORDS_SQL, False),

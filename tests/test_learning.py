@@ -3,9 +3,6 @@ clustering must satisfy."""
 
 import math
 from collections import defaultdict
-from datetime import date
-
-import pytest
 
 from clicklens.plans import learning as LR
 from tests.conftest import duck

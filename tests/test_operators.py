@@ -6,7 +6,6 @@ import tempfile
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

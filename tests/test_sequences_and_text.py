@@ -11,7 +11,7 @@ from clicklens.operators.clicklog import parse_click_log
 from clicklens.plans import sequences as S
 from clicklens.plans import text as TX
 from clicklens.sources.tables import load
-from tests.conftest import assert_matches_sql, duck, rows_of
+from tests.conftest import assert_matches_sql, duck
 
 CASES = [
     ("parse_click_log", S.parse_click_log, S.PARSE_CLICK_LOG_SQL),

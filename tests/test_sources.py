@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.operators import relational as R

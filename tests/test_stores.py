@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators import cells as CE
-from clicklens.operators import profiles as PR
 from clicklens.plans import stores as ST
 from tests.conftest import assert_matches_sql, duck, rows_of
 
