@@ -340,10 +340,13 @@ def delete_markers(targets: DataFrame, version: Column) -> DataFrame:
     )
 
 
-def cells_truncate(spark, name: str) -> None:
-    """Empty the table (overwrite with no rows); its families stay declared."""
-    table = spark.table(name)
-    spark.createDataFrame([], table.schema).write.insertInto(name, overwrite=True)
+def cells_truncate(spark, name: str, empty_location: str) -> None:
+    """Empty the table: re-create it at ``empty_location``, a new folder,
+    with the same declared families, so readers see no mutations while the
+    old files stay untouched (the table is external)."""
+    families = table_families(spark, name)
+    spark.sql(f"DROP TABLE {name}")
+    cells_create(spark, name, empty_location, families)
 
 
 def cells_drop(spark, name: str) -> None:

@@ -25,9 +25,9 @@ def classify_robot_cookies(spark: SparkSession, folder: str, out: str | None = N
     test = features.join(labels.select("user_id"), "user_id").where(ml.is_test_cookie(F.col("user_id")))
     scored = ml.score_cookies(model, test)
     out = out or scratch_path(spark, "robot-model")
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     metrics = ml.classifier_metrics(scored, labels)
-    spark.createDataFrame([(json.dumps(metrics),)], "value string").write.mode("overwrite").text(f"{out}/metrics")
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").write.mode("errorifexists").text(f"{out}/metrics")
     return scored
 
 

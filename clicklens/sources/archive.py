@@ -2,8 +2,8 @@
 and sorted by a key inside each month, Snappy-compressed.
 
 Retention is by month: readers select the retained months by partition
-filter, so older months are never opened; ``write_monthly`` writes only the
-retained months and replaces each month it writes as a whole.
+filter, so older months are never opened, and ``write_monthly`` appends only
+the retained months (each month is archived once).
 """
 
 from __future__ import annotations
@@ -42,15 +42,13 @@ def write_monthly(
     partitions: int,
     codec: str = "snappy",
 ) -> None:
-    """Write the rows of the given months, one partition per month; inside a
-    month, files are range-split and sorted by ``sort_key``. Months written
-    replace their previous content (dynamic partition overwrite)."""
+    """Append the rows of the given months, one partition per month; inside
+    a month, files are range-split and sorted by ``sort_key``."""
     kept = with_month(df, day_col).where(F.col(MONTH).isin(months))
     (
         kept.repartitionByRange(partitions, F.col(MONTH), *[F.col(c) for c in sort_key])
         .sortWithinPartitions(MONTH, *sort_key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .option("compression", codec)
         .partitionBy(MONTH)
         .parquet(path)

@@ -161,19 +161,13 @@ def earliest_of_new(batch: DataFrame, columns: list[str]) -> DataFrame:
 
 def first_delivery_writer(path: str, columns: list[str], partition_by: list[str] | None = None):
     """foreachBatch function landing each new line's first delivery. A batch
-    writes its own partitions (replays rewrite them), so files are
-    exactly-once across restarts."""
+    writes its own partitions once (a replay finds them and adds nothing),
+    so files are exactly-once across restarts."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            rows = earliest_of_new(batch, columns).withColumn(sinks.BATCH, F.lit(batch_id).cast("long"))
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*(partition_by or []), sinks.BATCH)
-                .parquet(path)
-            )
+            sinks.write_batch_partition(earliest_of_new(batch, columns), path, batch_id, partition_by)
         finally:
             batch.unpersist()
 

@@ -3,9 +3,10 @@
 Results of aggregations are kept as tables that survive restarts:
 
 * an *update log* appends each micro-batch's changed rows, tagged with the
-  batch id, into a partition of its own (rewritten, not appended, when a
-  batch is replayed after a failure, so the sink is idempotent); the current
-  view keeps the newest row per key;
+  batch id, into a partition of its own (a batch replayed after a failure
+  finds its partition committed and writes nothing, so the sink is
+  idempotent and never deletes); the current view keeps the newest row per
+  key;
 * a *snapshot* table stores a small result (a top-k, a count) per batch in
   the same way; the current view is the newest batch.
 
@@ -24,25 +25,43 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH = "batch_id"
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch_id`` of the table at ``path``,
-    replacing that partition if a replayed batch wrote it before."""
+def write_batch_partition(
+    df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None
+) -> None:
+    """Append ``df`` as partition ``batch_id`` of the table at ``path``
+    (below any ``partition_by`` columns). A batch whose partition already
+    holds committed files was written by an earlier attempt and is not
+    written again, so a replayed batch adds nothing and nothing is
+    deleted."""
+    spark = df.sparkSession
+    levels = "/*" * len(partition_by or [])
+    if _glob_exists(spark, f"{path}{levels}/{BATCH}={batch_id}/*.parquet"):
+        return
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .write.mode("append")
+        .partitionBy(*(partition_by or []), BATCH)
         .parquet(path)
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
     return fs.exists(p)
 
 
+def _glob_exists(spark: SparkSession, pattern: str) -> bool:
+    p, fs = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function appending a batch's updated rows to ``path``."""
 

@@ -98,7 +98,7 @@ def test_cell_table_lifecycle(spark, scratch):
     assert cur.count() == 6 and cur.where("qualifier = 'age'").count() == 0
     bad = spark.createDataFrame([("1", "tmp", "x", 1, "put", "v")], update.schema)
     assert CE.cells_put(spark, name, bad).count() == 1
-    CE.cells_truncate(spark, name)
+    CE.cells_truncate(spark, name, tempfile.mkdtemp(prefix="run-", dir=scratch) + "/empty")
     assert spark.table(name).count() == 0
     assert CE.table_families(spark, name) == {"cf": (3, None)}
     CE.cells_drop(spark, name)
@@ -221,3 +221,16 @@ def test_null_and_console_sinks_report_progress(spark, scratch):
         assert sum(p["numInputRows"] for p in console.recentProgress) == 3
     finally:
         console.stop()
+
+
+def test_replayed_batch_writes_nothing_twice(spark, scratch):
+    from clicklens.streaming import sinks
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir=scratch), "log")
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    sinks.write_batch_partition(df, path, 0)
+    sinks.write_batch_partition(df, path, 0)
+    sinks.write_batch_partition(df.limit(1), path, 1)
+    assert sorted((r.batch_id, r.k) for r in spark.read.parquet(path).collect()) == [(0, "a"), (0, "b"), (1, "a")]
+    got = sorted(map(tuple, sinks.read_update_log(spark, path, ["k"]).collect()))
+    assert got == [("a", 1), ("b", 2)]
