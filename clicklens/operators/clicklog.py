@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.config import broadcast_if_small
 from clicklens.functions import columns as C
 
 # Reasons a raw line is set aside, in the order they are checked.
@@ -497,11 +498,12 @@ def human_top_topics(log: DataFrame, labels: DataFrame, n: int = 10) -> DataFram
 
     The log is first reduced to (cookie, topic) counts, so a crawler holding
     a large share of the records reaches the join as one row per topic it
-    searched; the robot list is joined on the cookie and the counts summed
-    per topic.
+    searched; the robot list is joined on the cookie (broadcast when a
+    bounded count shows it is small, so a crawler's many topics never meet
+    in one join task) and the counts summed per topic.
     """
     per_cookie = log.groupBy("user_id", "keywords").agg(F.count(F.lit(1)).alias("n"))
-    robots = labels.where(F.col("is_robot") == 1).select("user_id")
+    robots = broadcast_if_small(labels.where(F.col("is_robot") == 1).select("user_id"))
     return (
         per_cookie.join(robots, "user_id", "left_anti")
         .groupBy("keywords")
