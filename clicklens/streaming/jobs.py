@@ -45,7 +45,7 @@ def live_top_topics(lines: DataFrame, out: str, checkpoint: str, n: int = 10, re
     """Keep the ``n`` most viewed topics up to date; returns the current top."""
     counts = unique_clicks(lines, redelivery_window).groupBy("keywords").agg(F.count(F.lit(1)).alias("rank"))
     sinks.run_until_caught_up(counts, checkpoint, "update", sinks.top_k_merge_writer(out, "keywords", "rank", n))
-    return sinks.read_snapshot(lines.sparkSession, out)
+    return sinks.read_snapshot(lines.sparkSession, out, counts.schema)
 
 
 def live_busiest_periods(lines: DataFrame, out: str, checkpoint: str, n: int = 5, redelivery_window=None) -> DataFrame:
@@ -57,7 +57,7 @@ def live_busiest_periods(lines: DataFrame, out: str, checkpoint: str, n: int = 5
         .agg(F.count(F.lit(1)).alias("counter"))
     )
     sinks.run_until_caught_up(counts, checkpoint, "update", sinks.top_k_merge_writer(out, "period", "counter", n))
-    return sinks.read_snapshot(lines.sparkSession, out)
+    return sinks.read_snapshot(lines.sparkSession, out, counts.schema)
 
 
 def live_distinct_topics(lines: DataFrame, out: str, checkpoint: str, redelivery_window=None) -> DataFrame:
@@ -70,7 +70,7 @@ def live_distinct_topics(lines: DataFrame, out: str, checkpoint: str, redelivery
         .agg(F.count(F.lit(1)).alias("distinct_topics"))
     )
     sinks.run_until_caught_up(distinct, checkpoint, "update", sinks.snapshot_writer(out))
-    return sinks.read_snapshot(lines.sparkSession, out)
+    return sinks.read_snapshot(lines.sparkSession, out, distinct.schema)
 
 
 def approx_live_distinct_topics(lines: DataFrame, out: str, checkpoint: str, rsd: float = 0.01) -> DataFrame:
@@ -79,7 +79,7 @@ def approx_live_distinct_topics(lines: DataFrame, out: str, checkpoint: str, rsd
     accepted, _ = parse_click_log(lines)
     est = accepted.groupBy().agg(F.approx_count_distinct("keywords", rsd).cast("double").alias("estimate"))
     sinks.run_until_caught_up(est, checkpoint, "update", sinks.snapshot_writer(out))
-    return sinks.read_snapshot(lines.sparkSession, out)
+    return sinks.read_snapshot(lines.sparkSession, out, est.schema)
 
 
 def _dashboard_writer(path: str, topics: int, periods: int):
@@ -127,7 +127,7 @@ def live_click_dashboard(
         .agg(F.count(F.lit(1)).alias("figure"))
     )
     sinks.run_until_caught_up(figures, checkpoint, "update", _dashboard_writer(out, topics, periods))
-    return sinks.read_snapshot(lines.sparkSession, out)
+    return sinks.read_snapshot(lines.sparkSession, out, figures.schema)
 
 
 # ---- de-duplication keeping the first delivery --------------------------------
@@ -174,8 +174,11 @@ def first_delivery_writer(path: str, columns: list[str], partition_by: list[str]
     return write
 
 
-def read_landed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Landed rows (empty when nothing has landed yet)."""
+    if not sinks._exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*schema.fieldNames())
 
 
 def dedupe_redelivered_lines(lines: DataFrame, out: str, checkpoint: str, horizon: str = "1 day") -> DataFrame:
@@ -183,7 +186,7 @@ def dedupe_redelivered_lines(lines: DataFrame, out: str, checkpoint: str, horizo
     remembering delivered lines is bounded by ``horizon`` of arrival time."""
     cols = lines.columns
     sinks.run_until_caught_up(flag_first_seen(lines, horizon), checkpoint, "append", first_delivery_writer(out, cols))
-    return read_landed(lines.sparkSession, out, cols)
+    return read_landed(lines.sparkSession, out, lines.schema)
 
 
 def stream_lines_to_files(
@@ -202,7 +205,7 @@ def stream_lines_to_files(
         flag_first_seen(rejected, horizon), f"{checkpoint}/rejected", "append",
         first_delivery_writer(rejects, rej_cols),
     )
-    return read_landed(lines.sparkSession, out, acc_cols)
+    return read_landed(lines.sparkSession, out, accepted.schema)
 
 
 # ---- windows and per-key state ------------------------------------------------
@@ -221,7 +224,7 @@ def windowed_click_counts(
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines")
     )
     sinks.run_until_caught_up(counts, checkpoint, "update", sinks.update_log_writer(out))
-    return sinks.read_update_log(lines.sparkSession, out, ["window_start"]).select("window_start", "window_end", "lines")
+    return sinks.read_update_log(lines.sparkSession, out, ["window_start"], counts.schema).select("window_start", "window_end", "lines")
 
 
 def windowed_topic_counts(
@@ -240,7 +243,7 @@ def windowed_topic_counts(
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "keywords", "clicks")
     )
     sinks.run_until_caught_up(counts, checkpoint, "update", sinks.update_log_writer(out))
-    return sinks.read_update_log(lines.sparkSession, out, ["window_start", "keywords"]).select(
+    return sinks.read_update_log(lines.sparkSession, out, ["window_start", "keywords"], counts.schema).select(
         "window_start", "window_end", "keywords", "clicks"
     )
 
@@ -274,7 +277,7 @@ def cookie_running_totals(lines: DataFrame, out: str, checkpoint: str, redeliver
         F.max("event_time").alias("last_click"),
     )
     sinks.run_until_caught_up(totals, checkpoint, "update", sinks.update_log_writer(out))
-    return sinks.read_update_log(lines.sparkSession, out, ["user_id"]).select(
+    return sinks.read_update_log(lines.sparkSession, out, ["user_id"], totals.schema).select(
         "user_id", "clicks", "first_click", "last_click"
     )
 
@@ -293,7 +296,7 @@ def batch_word_counts(lines: DataFrame, out: str, checkpoint: str, late: str = "
         .agg(F.count(F.lit(1)).alias("count"))
     )
     sinks.run_until_caught_up(counts, checkpoint, "update", sinks.update_log_writer(out))
-    return sinks.read_update_log(lines.sparkSession, out, ["batch_time", "word"]).select("batch_time", "word", "count")
+    return sinks.read_update_log(lines.sparkSession, out, ["batch_time", "word"], counts.schema).select("batch_time", "word", "count")
 
 
 def per_batch_word_counts(out: str, sep: str = " "):
@@ -387,7 +390,7 @@ def live_click_sessions(
         _session_update(gap_seconds), SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
     sinks.run_until_caught_up(changes, checkpoint, "update", sinks.update_log_writer(out))
-    current = sinks.read_update_log(lines.sparkSession, out, ["user_id", "start_s"])
+    current = sinks.read_update_log(lines.sparkSession, out, ["user_id", "start_s"], SESSION_OUT)
     return current.where("live").select(
         "user_id",
         F.timestamp_seconds("start_s").alias("session_start"),
@@ -456,4 +459,6 @@ def collect_click_logs(collectors: list[DataFrame], store: str, rejects: str, ch
     cells = click_cells(salted_row_key(accepted))
     sinks.run_until_caught_up(cells, f"{checkpoint}/cells", "append", sinks.update_log_writer(store))
     sinks.sink_files(rejected, rejects, f"{checkpoint}/rejects")
-    return click_store_rows(lines.sparkSession.read.parquet(store))
+    spark = lines.sparkSession
+    stored = spark.read.parquet(store) if sinks._exists(spark, store) else spark.createDataFrame([], cells.schema)
+    return click_store_rows(stored)

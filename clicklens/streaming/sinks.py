@@ -71,7 +71,7 @@ def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_update_log(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
+def read_update_log(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
     """Current rows of an update log: the row of the latest batch per key."""
     if not _exists(spark, path):
         if schema is None:
@@ -116,8 +116,10 @@ class LatestSnapshot:
         self.batch_id, self.rows, self.schema = batch_id, rows, df.schema
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest snapshot."""
+def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The newest snapshot (empty with ``schema`` when no batch wrote one)."""
+    if schema is not None and not _exists(spark, path):
+        return spark.createDataFrame([], schema)
     snaps = spark.read.parquet(path)
     last = snaps.agg(F.max(BATCH)).first()[0]
     return snaps.where(F.col(BATCH) == last).drop(BATCH)

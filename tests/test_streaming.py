@@ -91,3 +91,11 @@ def test_restart_halfway_equals_batch(spark, tiny, name, job, sql):
         os.link(f, os.path.join(landing, os.path.basename(f)))
     final = job(stream_lines(spark, landing, 2), out, ck)
     assert_same_rows(rows_of(final), duck(tiny, sql))
+
+
+@pytest.mark.parametrize("name,job,sql", RESTARTED, ids=[c[0] for c in RESTARTED])
+def test_no_input_gives_empty_result(spark, name, job, sql):
+    landing = tempfile.mkdtemp(prefix="run-")
+    work = tempfile.mkdtemp(prefix="run-")
+    got = job(stream_lines(spark, landing, 1), os.path.join(work, "out"), os.path.join(work, "ck"))
+    assert got.count() == 0
