@@ -184,3 +184,14 @@ def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, half: int = 7
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents by two-word shingles."""
     return find_groups(read_table(spark, folder, "documents"), size=2).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def without_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group, the one of the smallest doc_id, with all columns.
+    Of rows that repeat a doc_id one stays; rows without doc_id all stay."""
+    groups = stored(find_groups(docs, size, percent).where("doc_id is not null").select("doc_id", "kept"), "groups")
+    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.select(*[f"`{c}`" for c in docs.columns])
