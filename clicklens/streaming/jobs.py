@@ -14,6 +14,9 @@ known delay.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,44 +135,29 @@ def live_click_dashboard(
 
 # ---- de-duplication keeping the first delivery --------------------------------
 
-def flag_first_seen(lines: DataFrame, horizon: str = "1 day") -> DataFrame:
-    """The line stream plus, per micro-batch, one marker row for every line
-    identity seen for the first time (``_new`` true, other columns null).
-
-    The markers come from a de-duplication whose state is bounded by the
-    arrival-time watermark (identities are forgotten ``horizon`` after they
-    were seen); the raw rows pass through unchanged, so a micro-batch holds
-    every delivery next to the markers of its new lines.
-    """
-    markers = (
-        lines.withWatermark("received_at", horizon)
-        .dropDuplicatesWithinWatermark(LINE_ID)
-        .select(*LINE_ID, F.lit(True).alias("_new"))
-    )
-    return lines.withColumn("_new", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-
-
-def earliest_of_new(batch: DataFrame, columns: list[str]) -> DataFrame:
-    """In a flagged micro-batch: for each line identity first seen in it,
-    the delivery with the smallest received_at (whole rows, JVM aggregation)."""
-    new = batch.where(F.col("_new")).select(*LINE_ID)
-    raw = batch.where(~F.col("_new")).join(new, LINE_ID, "left_semi")
-    rest = [c for c in columns if c not in LINE_ID and c != "received_at"]
+def earliest_deliveries(batch: DataFrame) -> DataFrame:
+    """For each line identity the delivery with the smallest received_at (whole rows)."""
+    rest = [c for c in batch.columns if c not in LINE_ID and c != "received_at"]
     best = F.min(F.struct("received_at", *rest)).alias("_d")
-    return raw.groupBy(*LINE_ID).agg(best).select(*LINE_ID, "_d.received_at", *[f"_d.{c}" for c in rest]).select(*columns)
+    return batch.groupBy(*LINE_ID).agg(best).select(*LINE_ID, "_d.received_at", *[f"_d.{c}" for c in rest]).select(*batch.columns)
+
 
+def first_delivery_writer(path: str, partition_by: list[str] | None = None):
+    """foreachBatch function landing the lines that no earlier batch has landed.
 
-def first_delivery_writer(path: str, columns: list[str], partition_by: list[str] | None = None):
-    """foreachBatch function landing each new line's first delivery. A batch
-    writes its own partitions once (a replay finds them and adds nothing),
-    so files are exactly-once across restarts."""
+    What has landed is the only memory, so a line is kept however late it
+    arrives and no state grows beside the table. A batch writes its own
+    partitions once (a replay finds them and adds nothing)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            sinks.write_batch_partition(earliest_of_new(batch, columns), path, batch_id, partition_by)
-        finally:
-            batch.unpersist()
+        new = earliest_deliveries(batch)
+        if sinks._exists(batch.sparkSession, path):
+            # The schema is given, as batches without new lines leave no file to infer it from.
+            schema = T.StructType([*batch.schema.fields, T.StructField(sinks.BATCH, T.LongType())])
+            landed = batch.sparkSession.read.schema(schema).parquet(path).where(F.col(sinks.BATCH) < batch_id)
+            same = reduce(and_, [F.col(f"n.{c}").eqNullSafe(F.col(f"l.{c}")) for c in LINE_ID])
+            new = new.alias("n").join(landed.select(*LINE_ID).alias("l"), same, "left_anti")
+        sinks.write_batch_partition(new, path, batch_id, partition_by)
 
     return write
 
@@ -178,33 +166,23 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """Landed rows (empty when nothing has landed yet)."""
     if not sinks._exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def dedupe_redelivered_lines(lines: DataFrame, out: str, checkpoint: str, horizon: str = "1 day") -> DataFrame:
-    """Land each collector line once, as its earliest delivery; the state
-    remembering delivered lines is bounded by ``horizon`` of arrival time."""
-    cols = lines.columns
-    sinks.run_until_caught_up(flag_first_seen(lines, horizon), checkpoint, "append", first_delivery_writer(out, cols))
+def dedupe_redelivered_lines(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Land each collector line once: the earliest delivery of the first
+    micro-batch that holds it."""
+    sinks.run_until_caught_up(lines, checkpoint, "append", first_delivery_writer(out))
     return read_landed(lines.sparkSession, out, lines.schema)
 
 
-def stream_lines_to_files(
-    lines: DataFrame, out: str, rejects: str, checkpoint: str, horizon: str = "1 day"
-) -> DataFrame:
+def stream_lines_to_files(lines: DataFrame, out: str, rejects: str, checkpoint: str) -> DataFrame:
     """Land parsed click records as Parquet partitioned by log date, and
     malformed lines with their reason in a reject folder, each line once as
     its first delivery, exactly once across restarts."""
     accepted, rejected = parse_click_log(lines)
-    acc_cols, rej_cols = accepted.columns, rejected.columns
-    sinks.run_until_caught_up(
-        flag_first_seen(accepted, horizon), f"{checkpoint}/accepted", "append",
-        first_delivery_writer(out, acc_cols, ["log_date"]),
-    )
-    sinks.run_until_caught_up(
-        flag_first_seen(rejected, horizon), f"{checkpoint}/rejected", "append",
-        first_delivery_writer(rejects, rej_cols),
-    )
+    sinks.run_until_caught_up(accepted, f"{checkpoint}/accepted", "append", first_delivery_writer(out, ["log_date"]))
+    sinks.run_until_caught_up(rejected, f"{checkpoint}/rejected", "append", first_delivery_writer(rejects))
     return read_landed(lines.sparkSession, out, accepted.schema)
 
 
@@ -212,13 +190,14 @@ def stream_lines_to_files(
 
 def windowed_click_counts(
     lines: DataFrame, out: str, checkpoint: str, length: str = "30 seconds", slide: str = "20 seconds",
-    start: str = "10 seconds", late: str = "1 minute",
+    start: str = "10 seconds", late: str | None = None,
 ) -> DataFrame:
     """Lines received per sliding window of arrival time; window ends fall on
-    multiples of ``slide`` (``start`` = (-length) mod slide). A small
-    watermark closes old windows so the state stays bounded."""
+    multiples of ``slide`` (``start`` = (-length) mod slide). Every line counts;
+    ``late`` closes windows that much behind the newest arrival, which bounds
+    the state but drops lines of collectors that lag further."""
     counts = (
-        lines.withWatermark("received_at", late)
+        (lines.withWatermark("received_at", late) if late else lines)
         .groupBy(F.window("received_at", length, slide, start).alias("w"))
         .agg(F.count(F.lit(1)).alias("lines"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines")

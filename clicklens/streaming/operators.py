@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from clicklens.functions.columns import join_fields
 from clicklens.streaming import sinks
 
 
@@ -158,7 +159,7 @@ def sink_cells(events: DataFrame, cells_path: str, checkpoint: str, to_cells: Ca
 
 def sink_text_files(df: DataFrame, path: str, checkpoint: str, value: Column | None = None):
     """Land one text line per row (``value``, or the row as tab-separated text)."""
-    line = value if value is not None else F.concat_ws("\t", *[F.col(c).cast("string") for c in df.columns])
+    line = value if value is not None else join_fields("\t", *df.columns)
     return sinks.sink_files(df.select(line.alias("value")), path, checkpoint, fmt="text")
 
 

@@ -34,10 +34,11 @@ def stream_files(
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """A known table of ``folder`` (``<name>.parquet`` files) read as a stream."""
-    return stream_files(
-        spark, folder, schemas.TABLES[name], "parquet", max_files_per_trigger, f"{name}.parquet"
-    )
+    """A known table of ``folder`` read as a stream; ``<name>.parquet`` may be
+    one file or a folder of part files."""
+    # A pattern: given a plain path, the file source only accepts a folder.
+    path = f"{folder.rstrip('/')}/{name}.parque[t]"
+    return stream_files(spark, path, schemas.TABLES[name], "parquet", max_files_per_trigger)
 
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:

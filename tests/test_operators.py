@@ -80,8 +80,9 @@ def test_cell_table_lifecycle(spark, scratch):
     path = tempfile.mkdtemp(prefix="run-", dir=scratch)
     CE.cells_create(spark, name, path, {"cf": (3, None)})
     row = spark.createDataFrame(
-        [("1", "xiaoming", "24", "1987-06-17", "alibaba", "china", "zhejiang", "hangzhou")],
-        "id string, name string, age string, birthday string, company string, contry string, province string, city string",
+        # A made-up sensor, not a real device.
+        [("1", "north gate", "24", "rain", "3.1", "daily", "metal", "brown")],
+        "id string, label string, age string, kind string, firmware string, schedule string, casing string, colour string",
     )
     puts = CE.put_mutations(row, "id", "cf", F.lit(100).cast("long"), [c for c in row.columns if c != "id"])
     CE.cells_put(spark, name, puts)

@@ -21,11 +21,11 @@ def test_json_inference_and_teen_filter(spark, scratch):
     path = os.path.join(_dir(scratch), "people.json")
     with open(path, "w") as f:
         # Made-up people for the test.
-        f.write('{"name":"Michael"}\n{"name":"Andy", "age":30}\n{"name":"Justin", "age":19}\n{"name":"Tess", "age":13}\n{"name":"Kim", "age":12}\n')
+        f.write('{"name":"Oriel"}\n{"name":"Bram", "age":41}\n{"name":"Wanda", "age":19}\n{"name":"Tess", "age":13}\n{"name":"Kim", "age":12}\n')
     df = TB.read_json(spark, path)
     assert dict((f.name, f.dataType.simpleString()) for f in df.schema.fields) == {"age": "bigint", "name": "string"}
     got = sorted(r.name for r in R.between(df, "age", 13, 19).collect())
-    assert got == ["Justin", "Tess"]
+    assert got == ["Tess", "Wanda"]
 
 
 def test_orc_round_trip(spark, scratch, sf):
