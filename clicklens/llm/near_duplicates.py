@@ -142,9 +142,13 @@ def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, half: int = 7
     measured = stored(_measure(docs, size, half, rows), "shingles")
     classes = stored(measured.where("n_shingles > 0 and doc_id is not null").groupBy("same").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("halves").alias("halves")), "classes")
-    tables = F.explode(F.flatten(F.transform(F.slice("halves", 1, half), lambda x: F.transform(
-        F.slice("halves", half + 1, half), lambda y: F.xxhash64(x, y)))))
-    buckets = classes.select("id", "n", tables.alias("key"))
+    # A pair can only meet in tables made of signatures that both have, so those of a single document go first.
+    halves = classes.select("id", "n", F.posexplode("halves").alias("i", "h"))
+    several = halves.groupBy("h").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("h")
+    left = halves.join(several, "h").groupBy("id").agg(F.first("n").alias("n"), F.collect_list(F.struct("i", "h")).alias("halves"))
+    of = lambda wanted: F.filter("halves", lambda x: (x["i"] < half) == wanted)
+    tables = F.flatten(F.transform(of(True), lambda x: F.transform(of(False), lambda y: F.xxhash64(x["h"], y["h"]))))
+    buckets = left.select("id", "n", F.explode(tables).alias("key"))
     shared = buckets.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
     met = stored(buckets.join(shared, "key").select("key", "id", "n"), "buckets")
     members = met.select("key", "id", "n", F.col("id").alias("root"))
