@@ -82,18 +82,6 @@ def _measure(docs: DataFrame, size: int, half: int, rows: int) -> DataFrame:
     return map_batches(docs, batches, "doc_id long, n_shingles long, same binary, halves array<long>")
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
-        for b in parts:
-            for i in range(0, b.num_rows, 500):
-                part = b.slice(i, 500)
-                sets = [shingle_set(t, size, hashes).view(np.int64) for t in texts_of(part.column(1))]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
-
-    return map_batches(docs, batches, "id long, shingles array<long>")
-
-
 def components(edges: DataFrame) -> DataFrame:
     """(id, root) for every end of ``edges`` (a, b): the smallest id it is connected with.
 
@@ -117,14 +105,38 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) whose full shingle sets overlap enough."""
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(_sets(docs.join(ends, "doc_id", "left_semi"), size), "shingle-sets")
-    of = lambda end: sets.select(F.col("id").alias(end), F.col("shingles").alias(f"{end}_set"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", common.alias("n"), (F.size("a_set") + F.size("b_set")).alias("all")).where(
-        F.col("n") * 100 >= percent * (F.col("all") - F.col("n"))).select("a", "b").distinct()
+def pick(docs: DataFrame, ids: DataFrame, bits: int = 2**25) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among the distinct ``ids``.
+
+    A bitmap of hashed ids, whose size is fixed by ``bits``, goes to all workers
+    and holds most other texts back before the join moves any.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    part, place = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    marks = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = docs.withColumn("part", part).join(F.broadcast(marks), "part").where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    # An inner join, as Spark would move a semi join ahead of the bitmap.
+    return likely.select(*docs.columns).join(ids, "doc_id")
+
+
+def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (a, b) whose full shingle sets overlap enough. The
+    texts travel and not their sets, which take several times the space."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _Hashes()
+        for b in parts:
+            close = []
+            for x, y in zip(b.column(2), b.column(3)):
+                one, other = (shingle_set(t.as_py(), size, hashes) for t in (x, y))
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                close.append(100 * common >= percent * (len(one) + len(other) - common))
+            yield b.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    of = lambda end: texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"{end}_text"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_text", "b_text")
+    return map_batches(both, batches, "a long, b long").distinct()
 
 
 def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, half: int = 7, rows: int = 3, passes: int = 3) -> DataFrame:
@@ -154,6 +166,7 @@ def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, half: int = 7
     members = met.select("key", "id", "n", F.col("id").alias("root"))
     pairs = met.join(met.groupBy("key").agg(F.min(F.struct("id", "n")).alias("c")), "key").select(
         F.col("c.id").alias("a"), F.col("id").alias("b"), F.col("c.n").alias("an"), F.col("n").alias("bn"))
+    texts = stored(pick(docs.where("text is not null"), met.select(F.col("id").alias("doc_id")).distinct()), "candidate-texts")
     edges, tried = None, None
     for turn in range(passes):
         pairs = pairs.where("a != b").where(F.least("an", "bn") * 100 >= percent * F.greatest("an", "bn")).select(
@@ -162,7 +175,7 @@ def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, half: int = 7
         if pairs.isEmpty():
             break
         tried = pairs if tried is None else tried.union(pairs)
-        found = stored(linked(pairs, docs, size, percent), "links")
+        found = stored(linked(pairs, texts, size, percent), "links")
         if not found.isEmpty():
             edges = found if edges is None else edges.union(found)
             roots = components(edges)
