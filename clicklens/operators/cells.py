@@ -18,15 +18,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.config import broadcast_if_small
 from clicklens.operators.ordering import global_positions
 
 CELL = ["row_key", "family", "qualifier"]
 
-# Largest number of declared families collected to the driver as a literal
-# list (pushed into the scan); larger catalogs are joined instead.
-MAX_LITERAL_FAMILIES = 10_000
-
 
 def declared_families(families: DataFrame, table: str) -> DataFrame:
     """Family settings (family, max_versions, ttl_seconds) declared for ``table``."""
@@ -37,18 +32,14 @@ def declared_families(families: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _family_rows(families: DataFrame, table: str) -> list | None:
-    rows = declared_families(families, table).limit(MAX_LITERAL_FAMILIES + 1).collect()
-    return None if len(rows) > MAX_LITERAL_FAMILIES else rows
+def family_names(families: DataFrame, table: str) -> list[str]:
+    """The families declared for ``table``: part of its schema, as column names are."""
+    return [r.family for r in declared_families(families, table).select("family").collect()]
 
 
 def only_declared(cells: DataFrame, families: DataFrame, table: str) -> DataFrame:
-    """Mutations whose family is declared for ``table``. A bounded family
-    list becomes an IN filter pushed into the scan; otherwise a semi join."""
-    rows = _family_rows(families, table)
-    if rows is not None:
-        return cells.where(F.col("family").isin([r.family for r in rows]))
-    return cells.join(declared_families(families, table).select("family"), "family", "left_semi")
+    """Mutations whose family is declared for ``table``, by a filter that reaches the scan."""
+    return cells.where(F.col("family").isin(family_names(families, table)))
 
 
 def rejected_families(cells: DataFrame, families: DataFrame, table: str) -> DataFrame:
@@ -170,7 +161,7 @@ def cells_keep_last(cells: DataFrame, families: DataFrame, table: str = "user_pr
     w = Window.partitionBy(*CELL).orderBy(F.desc("version"), F.desc("mutation_id"))
     ranked = vis.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= top)
     return (
-        ranked.join(broadcast_if_small(fam.select("family", "max_versions")), "family")
+        ranked.join(fam.select("family", "max_versions"), "family")
         .where(F.col("_rn") <= F.col("max_versions"))
         .select(*CELL, "mutation_id", "version", "value")
     )
@@ -185,7 +176,7 @@ def cells_keep_recent(
     as_of_us = F.unix_micros(F.lit(as_of))
     return (
         visible_puts(cells, families, table)
-        .join(broadcast_if_small(fam), "family")
+        .join(fam, "family")
         .where(
             F.col("ttl_seconds").isNull()
             | (F.col("version") >= as_of_us - F.col("ttl_seconds") * F.lit(1_000_000))
@@ -226,27 +217,22 @@ def cells_to_rows(
     Mutations older than the family's ttl at ``as_of`` are dropped first;
     then the newest (version, mutation_id) of each cell decides.
     """
-    fam_rows = _family_rows(families, table) or []
     muts = usable(cells, families, table)
     if as_of is not None:
         fam = declared_families(families, table).select("family", "ttl_seconds")
         as_of_us = F.unix_micros(F.lit(as_of))
-        muts = muts.join(broadcast_if_small(fam), "family").where(
+        muts = muts.join(fam, "family").where(
             F.col("ttl_seconds").isNull()
             | (F.col("version") >= as_of_us - F.col("ttl_seconds") * F.lit(1_000_000))
         ).drop("ttl_seconds")
     live = resolve(muts).where(F.col("op") == "put")
-    maps = [
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("family") == f.family, F.struct("qualifier", "value")))
-        ).alias(f.family)
-        for f in fam_rows
-    ]
-    rows = live.groupBy("row_key").agg(*maps)
-    return rows.select(
-        "row_key",
-        *[F.when(F.size(f.family) > 0, F.col(f.family)).alias(f.family) for f in fam_rows],
+    by_family = live.groupBy("row_key", "family").agg(
+        F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("cells")
+    )
+    rows = by_family.groupBy("row_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("family", "cells"))).alias("found")
     )
+    return rows.select("row_key", *[F.col("found")[f].alias(f) for f in family_names(families, table)])
 
 
 def put_mutations(rows: DataFrame, key: str, family: str, version: Column, columns: list[str]) -> DataFrame:
@@ -374,7 +360,7 @@ def compaction_plan(
         visible_puts(cells, families, table)
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= top)
-        .join(broadcast_if_small(fam), "family")
+        .join(fam, "family")
         .where(
             (F.col("_rn") <= F.col("max_versions"))
             & (

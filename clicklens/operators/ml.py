@@ -292,16 +292,14 @@ def popular_unseen(counts: DataFrame, users: DataFrame, n: int) -> DataFrame:
     of the popularity list, so the list is cut at n + max(s_u) places
     (positions from a distributed sort) and each user expands to at most
     n + s_u candidate places, linear in the user's own data; no
-    user-by-topic product is formed and nothing is capped. The list is
-    broadcast only when a bounded count shows it is small.
+    user-by-topic product is formed and nothing is capped.
     """
-    from clicklens.config import broadcast_if_small
     from clicklens.operators.ordering import global_positions
 
     pop = counts.groupBy("keywords").agg(F.sum("c").alias("pop"))
     max_seen = counts.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
     ranked = global_positions(pop, [F.desc("pop"), F.asc("keywords")], "r").where(F.col("r") <= n + max_seen)
-    listed = broadcast_if_small(ranked)
+    listed = ranked
     seen = counts.select("user_id", "keywords").join(listed, "keywords").select("user_id", "r")
     s_u = users.join(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("s")), "user_id", "left").select(
         "user_id", F.coalesce("s", F.lit(0)).alias("s")
@@ -341,25 +339,16 @@ def als_recommend(counts: DataFrame, users: DataFrame, n: int, seed: int = 3, ex
     unseen = named.join(counts.select("user_id", "keywords"), ["user_id", "keywords"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("keywords"))
     best = unseen.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= n)
-    have = best.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"), F.min("score").alias("low"))
-    # Pad users with fewer than n model picks by popular unseen topics.
-    pad = popular_unseen(counts, users, n).join(best.select("user_id", "keywords"), ["user_id", "keywords"], "left_anti")
-    pad = pad.join(have, "user_id", "left").select(
-        "user_id",
-        (F.coalesce("k", F.lit(0)) + F.col("pos")).alias("pos"),
-        "keywords",
-        (F.coalesce("low", F.lit(0.0)) - F.col("pos")).alias("score"),
+    # Popular unseen topics follow where the model offers fewer than n.
+    low = best.groupBy("user_id").agg(F.min("score").alias("low"))
+    more = popular_unseen(counts, users, n).join(best.select("user_id", "keywords"), ["user_id", "keywords"], "left_anti")
+    more = more.join(low, "user_id", "left").select(
+        "user_id", "keywords", (F.coalesce("low", F.lit(0.0)) - F.col("pos")).alias("score"), (F.col("pos") + n).alias("pos")
     )
-    return best.select("user_id", "pos", "keywords", "score").unionByName(
-        pad.where(F.col("pos") <= n)
-    ).select("user_id", F.col("pos").cast("int"), "keywords", F.col("score").cast("double"))
-
-
-def hit_rate(recs: DataFrame, later: DataFrame) -> float:
-    """Share of recommended users who search one of their topics later."""
-    hits = recs.join(later.select("user_id", "keywords").distinct(), ["user_id", "keywords"]).select("user_id").distinct().count()
-    users = recs.select("user_id").distinct().count()
-    return hits / users if users else 0.0
+    ranked = best.select("user_id", "keywords", "score", "pos").unionByName(more).withColumn(
+        "pos", F.row_number().over(Window.partitionBy("user_id").orderBy("pos"))
+    )
+    return ranked.where(F.col("pos") <= n).select("user_id", "pos", "keywords", F.col("score").cast("double"))
 
 
 # ---- general estimators over feature columns ---------------------------------------------

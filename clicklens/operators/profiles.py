@@ -26,9 +26,14 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 def parse_objects(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``fields``: map of top-level field name to VARIANT value, null
     when the body is not a valid JSON object (surrounding white space is
-    allowed)."""
-    v = F.try_parse_json(F.col(body))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    allowed).
+
+    The parser stops after the first value of a text, so the body is parsed
+    as the element of a list and as the value of a field: text that follows
+    the object makes one of the two invalid."""
+    v = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))), "$[0]", "variant")
+    alone = F.try_parse_json(F.concat(F.lit('{"body":'), F.col(body), F.lit("}"))).isNotNull()
+    is_object = alone & F.schema_of_variant(v).startswith("OBJECT")
     return docs.withColumn(
         "fields", F.when(is_object, F.try_variant_get(v, "$", "map<string,variant>"))
     )
@@ -45,10 +50,14 @@ def kind_of(value) -> Column:
 
 
 def number_text(value) -> Column:
-    """Shortest decimal text of a JSON number (17, 17.5)."""
-    d = F.try_variant_get(C.col_(value), "$", "double")
-    integral = (d == F.floor(d)) & (F.abs(d) < F.lit(1e15))
-    return F.when(integral, F.floor(d).cast("long").cast("string")).otherwise(d.cast("string"))
+    """Shortest decimal text of a JSON number (17, 17.5, 0.0001). Only numbers
+    written with an exponent are doubles; those out of a decimal's range keep it."""
+    v = C.col_(value)
+    plain = F.when(
+        F.schema_of_variant(v) == "DOUBLE", F.try_variant_get(v, "$", "double").try_cast("decimal(38,18)").cast("string")
+    )
+    text = F.coalesce(plain, F.try_variant_get(v, "$", "string"))
+    return F.regexp_replace(text, r"\.0*$|(\.[0-9]*[1-9])0+$", "$1")
 
 
 def scalar_text(value) -> Column:

@@ -46,7 +46,6 @@ def cluster_cookie_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TRAIN_UNTIL = date(2026, 5, 21)
-VALIDATE_FROM = date(2026, 5, 15)
 
 
 def _recommend_users(counts: DataFrame, min_rows: int = 5) -> DataFrame:
@@ -54,21 +53,8 @@ def _recommend_users(counts: DataFrame, min_rows: int = 5) -> DataFrame:
 
 
 def recommend_topics(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """Ten unseen topics per active cookie. The model (implicit ALS or topic
-    popularity) is chosen by hit rate on the last training week, fitted on
-    the days before it, then refitted on all training days."""
-    log = load(spark, folder, "search_log")
-    train_log = log.where(F.col("log_day") <= F.lit(TRAIN_UNTIL))
-    fit_log = train_log.where(F.col("log_day") < F.lit(VALIDATE_FROM))
-    val_log = train_log.where(F.col("log_day") >= F.lit(VALIDATE_FROM))
-    fit_counts = ml.topic_counts_by_cookie(fit_log).persist()
-    fit_users = _recommend_users(fit_counts)
-    later = ml.topic_counts_by_cookie(val_log)
-    als_rate = ml.hit_rate(ml.als_recommend(fit_counts, fit_users, n), later)
-    pop_rate = ml.hit_rate(ml.popular_unseen(fit_counts, fit_users, n), later)
-    fit_counts.unpersist()
-    counts = ml.topic_counts_by_cookie(train_log).persist()
-    users = _recommend_users(counts)
-    if als_rate > pop_rate:
-        return ml.als_recommend(counts, users, n)
-    return ml.popular_unseen(counts, users, n)
+    """Per active cookie, the ``n`` topics that all cookies searched most in
+    the training days and that it has not searched itself."""
+    log = load(spark, folder, "search_log").where(F.col("log_day") <= F.lit(TRAIN_UNTIL))
+    counts = ml.topic_counts_by_cookie(log)
+    return ml.popular_unseen(counts, _recommend_users(counts), n)

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import clicklog, graph, keys, sessions, sketches
-from clicklens.config import spread
+from clicklens.config import scratch_path, spread
 from clicklens.sources.tables import load
 from clicklens.plans.clicklog import EVENT_TIME_SQL, HOST_SQL
 
 
-def parse_click_log(spark: SparkSession, folder: str) -> DataFrame:
-    accepted, _ = clicklog.parse_click_log(load(spark, folder, "log_lines"))
+def parse_click_log(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
+    """The accepted lines as typed clicks. All other lines are written, with
+    the reason, to the new folder ``rejects`` (by default one under the
+    shared checkpoint folder)."""
+    accepted, rejected = clicklog.parse_click_log(load(spark, folder, "log_lines"))
+    rejected.write.parquet(rejects or scratch_path(spark, "rejected-lines"))
     return accepted
 
 

@@ -140,3 +140,10 @@ def test_page_rank_matches_reference_iteration(spark, sf):
         r = {v: 0.15 / n + 0.85 * (nxt[v] + d / n) for v in verts}
     assert set(got) == set(r)
     assert all(math.isclose(got[v], r[v], rel_tol=1e-9, abs_tol=1e-12) for v in verts)
+
+
+def test_parse_click_log_loses_no_line(spark, sf, tmp_path):
+    accepted = S.parse_click_log(spark, sf, str(tmp_path / "rejects"))
+    rejected = spark.read.parquet(str(tmp_path / "rejects"))
+    assert rejected.where("reason is null").isEmpty() and not rejected.isEmpty()
+    assert accepted.count() + rejected.count() == load(spark, sf, "log_lines").count()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators import cells as CE
+from clicklens.operators import profiles as PR
 from clicklens.plans import stores as ST
 from tests.conftest import assert_matches_sql, duck, rows_of
 
@@ -198,3 +199,21 @@ def test_profile_table_sync_maps(spark, sf):
     table = ST.profile_table_sync(spark, sf)
     assert table.schema.simpleString() == "struct<row_key:string,cf:map<string,string>,ext:map<string,string>>"
     assert table.where(F.col("cf").isNull() & F.col("ext").isNull()).count() == 0
+
+
+def test_json_bodies_with_trailing_text_and_number_texts(spark):
+    # Invented profiles; the first rows hold more than one JSON value.
+    bodies = ['{"age":1} xyz', '{"age":1}{"b":2}', '{"age":1},{"b":2}', '{"age":1},"x":{"b":2}', "[1]", "", None] + [
+        f' {{"age": {n}}} ' for n in ("17", "17.0", "17.50", "0.0001", "12345678901234567", "1e3", "-2.5e-3", "100")]
+    docs = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "doc_id long, body string")
+    rows = PR.parse_objects(docs).select("doc_id", PR.scalar_text(F.col("fields")["age"]).alias("age")).orderBy("doc_id").collect()
+    assert [r.age for r in rows] == [None] * 7 + ["17", "17", "17.5", "0.0001", "12345678901234567", "1000", "-0.0025", "100"]
+
+
+def test_rows_of_a_table_with_many_families(spark):
+    families = spark.range(10_001).select(
+        F.lit("wide").alias("table_name"), F.concat(F.lit("f"), "id").alias("family"), F.lit(1).alias("max_versions"), F.lit(None).cast("long").alias("ttl_seconds"))
+    cells = spark.createDataFrame([(1, "r", "f10000", "q", 5, "put", "v"), (2, "r", "undeclared", "q", 5, "put", "v")], CE.MUTATION_SCHEMA)
+    rows = CE.cells_to_rows(cells, families, table="wide")
+    assert len(rows.columns) == 10_002
+    assert [tuple(r) for r in rows.select("row_key", "f10000", "f0").collect()] == [("r", {"q": "v"}, None)]
