@@ -309,15 +309,25 @@ CONSUME_GROUP = "realtime-stats"
 
 
 def consume_search_clicks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Run the realtime-stats consumer over the click topic once: count what
-    it reads and parses, and commit the new positions to a commit table under
-    ``out``. Returns the per-partition run summary."""
-    commits = load(spark, folder, "consumer_commits")
-    summary = ML.consume(_log(spark, folder), commits, CONSUME_GROUP, PUBLISH_TOPIC)
-    out = out or scratch_path(spark, "consumer-commits")
-    summary.write.mode("errorifexists").parquet(f"{out}/runs")
-    ran = spark.read.parquet(f"{out}/runs")
-    ML.new_commits(ran, datetime.now(timezone.utc)).write.mode("append").parquet(f"{out}/commits")
+    """Run the realtime-stats consumer over the click topic once and return the
+    run's summary by partition.
+
+    Everything lands under ``out`` (by default a new shared folder): the
+    summary in ``runs``, messages without a valid click line and the reason
+    in ``quarantine``, and last the new positions in ``commits``. The next run
+    with the same ``out`` goes on from those positions; a run that broke off
+    before its commit is done again under a new run name.
+    """
+    out = out or scratch_path(spark, "consumer")
+    now = datetime.now(timezone.utc)
+    run = f"run={now:%Y%m%dT%H%M%S%f}"
+    earlier, log = load(spark, folder, "consumer_commits"), _log(spark, folder)
+    earlier.limit(0).write.mode("ignore").parquet(f"{out}/commits")
+    commits = earlier.unionByName(spark.read.schema(earlier.schema).parquet(f"{out}/commits"))
+    ML.consume(log, commits, CONSUME_GROUP, PUBLISH_TOPIC).write.parquet(f"{out}/runs/{run}")
+    ran = spark.read.parquet(f"{out}/runs/{run}").drop("run")
+    ML.unparsable(log, ran).write.parquet(f"{out}/quarantine/{run}")
+    ML.new_commits(ran, now).write.mode("append").parquet(f"{out}/commits")
     return ran
 
 

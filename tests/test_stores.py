@@ -217,3 +217,12 @@ def test_rows_of_a_table_with_many_families(spark):
     rows = CE.cells_to_rows(cells, families, table="wide")
     assert len(rows.columns) == 10_002
     assert [tuple(r) for r in rows.select("row_key", "f10000", "f0").collect()] == [("r", {"q": "v"}, None)]
+
+
+def test_consumer_goes_on_from_its_own_commits(spark, sf, tmp_path):
+    first = ST.consume_search_clicks(spark, sf, str(tmp_path / "group")).agg(F.sum("messages"), F.sum("rejected")).first()
+    kept = spark.read.parquet(str(tmp_path / "group" / "quarantine"))
+    assert first[0] > 0 and kept.where("reason is not null").count() == kept.count() == first[1]
+    again = ST.consume_search_clicks(spark, sf, str(tmp_path / "group"))
+    assert again.agg(F.sum("messages")).first()[0] == 0
+    assert again.where("from_offset != to_offset").isEmpty()
