@@ -6,10 +6,14 @@ tables cost only twice ``half`` signatures. Documents that meet in a table are
 candidates, and full shingle sets decide whether they are linked.
 
 Documents with equal sets stand in for each other from the start. In a table,
-all members of a bucket are compared with its smallest one instead of with each
-other; groups that are still apart afterwards, but meet in some bucket, are
-compared again through other members. A second and third pass find about a
-hundredth of the links of the first; then there is next to nothing left.
+all members of a bucket are first compared with its smallest one, which joins
+most of them. Where groups that are still apart share a bucket, its members then
+take turns: those whose turn it is are compared with all of the other groups
+that had none yet. Each turn has 16 times as many as the one before, so their
+number grows with the logarithm of the largest bucket. In the end any two
+documents that share a bucket were compared, or are in one group anyway. Most
+comparisons end at a few parity bits, which give a lower bound of the number of
+shingles that only one of two texts has; the full sets decide the others.
 """
 
 from __future__ import annotations
@@ -82,6 +86,22 @@ def _measure(docs: DataFrame, size: int, half: int, rows: int) -> DataFrame:
     return map_batches(docs, batches, "doc_id long, n_shingles long, same binary, halves array<long>")
 
 
+def parities(texts: DataFrame, size: int) -> DataFrame:
+    """(id, weight, bits): how many shingles a text has, and for each of 512
+    parts of the hash space whether their number in it is odd. Two texts differ
+    in at least as many shingles as in bits."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _Hashes()
+        for b in parts:
+            sets = [shingle_set(t, size, hashes) for t in texts_of(b.column(1))]
+            bits = [np.packbits(np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=512).astype(np.uint8) & 1).view(np.int64) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), pa.array(map(len, sets), pa.int64()), pa.array(bits, pa.list_(pa.int64()))], names=["id", "weight", "bits"])
+
+    return map_batches(texts.select("doc_id", "text"), batches, "id long, weight long, bits array<long>")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(id, root) for every end of ``edges`` (a, b): the smallest id it is connected with.
 
@@ -105,6 +125,13 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def followed(roots: DataFrame, moved: DataFrame) -> DataFrame:
+    """``roots`` (id, root) after some of the groups, or ids without one, have ``moved`` (id, root)."""
+    old = roots.join(moved.select(F.col("id").alias("root"), F.col("root").alias("next")), "root", "left").select(
+        "id", F.coalesce("next", "root").alias("root"))
+    return old.union(moved.join(roots, "id", "left_anti").select("id", "root"))
+
+
 def pick(docs: DataFrame, ids: DataFrame, bits: int = 2**25) -> DataFrame:
     """The rows of ``docs`` whose doc_id is among the distinct ``ids``.
 
@@ -139,7 +166,7 @@ def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     return map_batches(both, batches, "a long, b long").distinct()
 
 
-def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, half: int = 7, rows: int = 3, passes: int = 3) -> DataFrame:
+def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, half: int = 7, rows: int = 3) -> DataFrame:
     """Group near duplicates: (doc_id, n_shingles, component_id, kept, same) for each row.
 
     Documents are linked if ``percent`` of the union of their sets of
@@ -163,35 +190,45 @@ def find_groups(docs: DataFrame, size: int = 5, percent: int = 80, half: int = 7
     buckets = left.select("id", "n", F.explode(tables).alias("key"))
     shared = buckets.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
     met = stored(buckets.join(shared, "key").select("key", "id", "n"), "buckets")
-    members = met.select("key", "id", "n", F.col("id").alias("root"))
     pairs = met.join(met.groupBy("key").agg(F.min(F.struct("id", "n")).alias("c")), "key").select(
         F.col("c.id").alias("a"), F.col("id").alias("b"), F.col("c.n").alias("an"), F.col("n").alias("bn"))
     texts = stored(pick(docs.where("text is not null"), met.select(F.col("id").alias("doc_id")).distinct()), "candidate-texts")
-    edges, tried = None, None
-    for turn in range(passes):
+    roots, tried, turn = None, None, 0
+    # A bucket's members take their turns in the order of a hash: 15 in the first, then 240 and so on.
+    place = F.pmod(F.xxhash64("key", "id"), F.lit(2**30)) / 2**30 * F.col("size")
+    waiting = met.join(met.groupBy("key").agg(F.count("id").alias("size")), "key").select(
+        "key", "id", "n", F.col("id").alias("root"), F.floor(F.log2(place + 1) / 4).alias("turn"))
+    while True:
         pairs = pairs.where("a != b").where(F.least("an", "bn") * 100 >= percent * F.greatest("an", "bn")).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        if pairs.isEmpty():
-            break
-        tried = pairs if tried is None else tried.union(pairs)
-        found = stored(linked(pairs, texts, size, percent), "links")
-        if not found.isEmpty():
-            edges = found if edges is None else edges.union(found)
-            roots = components(edges)
-        elif edges is None:
-            break
-        if turn == passes - 1:
+        if not pairs.isEmpty():
+            tried = pairs if tried is None else tried.union(pairs)
+            found = stored(linked(pairs, texts, size, percent), "links")
+            if not found.isEmpty():
+                if roots is None:
+                    roots = moved = components(found)
+                else:
+                    at = lambda end: roots.select(F.col("id").alias(end), F.col("root").alias(f"{end}_root"))
+                    moved = components(found.join(at("a"), "a", "left").join(at("b"), "b", "left").select(
+                        F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")))
+                    roots = stored(followed(roots, moved), "roots")
+                waiting = waiting.join(moved.select(F.col("id").alias("root"), F.col("root").alias("next")), "root", "left").select(
+                    "key", "id", "n", F.coalesce("next", "root").alias("root"), *waiting.columns[4:])
+        apart = waiting.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
+        waiting = waiting.join(apart, "key")
+        waiting = stored(waiting if turn else waiting.join(parities(texts, size), "id").select("key", "id", "n", "root", "turn", "weight", "bits"), "waiting")
+        if waiting.isEmpty():
             break
-        # Buckets where groups that are still apart meet: one member of each, another one
-        # in every table, is compared with one of the bucket's first group.
-        heads = met.join(roots, "id", "left").groupBy("key", F.coalesce("root", "id").alias("root")).agg(
-            F.min(F.struct(F.xxhash64("key", "id", F.lit(turn)).alias("h"), "id", "n")).alias("m"))
-        first = heads.groupBy("key").agg(F.min(F.struct("root", "m")).alias("c"))
-        pairs = heads.join(first, "key").where("root != c.root").select(
-            F.col("c.m.id").alias("a"), F.col("m.id").alias("b"), F.col("c.m.n").alias("an"), F.col("m.n").alias("bn"))
+        end = lambda e: [F.col(c).alias(e + x) for c, x in (("id", ""), ("n", "n"), ("root", "_root"), ("weight", "_weight"), ("bits", "_bits"))]
+        now, others = waiting.where(F.col("turn") == turn).select("key", *end("a")), waiting.where(F.col("turn") >= turn).select("key", *end("b"))
+        differ = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(8)), F.lit(0))
+        pairs = now.join(others, "key").where("a_root != b_root").where(
+            differ * (100 + percent) <= (F.col("a_weight") + F.col("b_weight")) * (100 - percent)).select("a", "b", "an", "bn")
+        turn += 1
+        waiting = waiting.where(F.col("turn") >= turn)
     grouped = measured.join(classes.select("same", "id"), "same", "left")
-    if edges is not None:
+    if roots is not None:
         grouped = grouped.join(roots, "id", "left").withColumn("id", F.coalesce("root", "id"))
     component = F.coalesce("id", "doc_id")
     return grouped.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"), "same").withColumn(
