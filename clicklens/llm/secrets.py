@@ -1,9 +1,10 @@
 """Secret scan: fixed patterns, and strings that compression cannot explain.
 
 Three patterns find assignments of credentials, access key ids and long runs of
-hexadecimal digits. A second look takes the other long mixed strings that stand
-near a word such as "token" or "authorization" and measures what each adds to
-the compressed size of the text around it. The compressor knows a dictionary of
+hexadecimal digits. A second look takes the other long strings that stand near a
+word such as "token" or "authorization", or directly follow such a string, as the
+lines of a private key do, and measures what each adds to the compressed size of
+the text around it. The compressor knows a dictionary of
 identifiers and the surrounding text, so names and phrases cost next to
 nothing, while random keys cost nearly a byte for each character.
 """
@@ -11,6 +12,7 @@ nothing, while random keys cost nearly a byte for each character.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +29,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"auth|bearer|credential|passphrase|passw|private|pwd|secret|signature|token|key", re.ASCII | re.IGNORECASE)
+# The last line of a key in armour, which may be too short for a candidate.
+TAIL = re.compile(r"(?:\s|\\[nr])+([A-Za-z0-9+/=]+)(?=(?:\s|\\[nr])+-----END)")
 IDENTIFIERS = (
     "access_token refresh_token client_secret client_id authorization Bearer Basic password username credentials "
     "private_key public_key secret_key api_key apiKey signature certificate connection_string database_url "
@@ -36,6 +40,14 @@ IDENTIFIERS = (
     "undefined exception message timestamp created_at updated_at description identifier reference abcdefghijklmnopqrstuvwxyz "
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 0000000000000000 ----------------"
 )
+# Known text for strings without digits: it lets the compressor learn how often words use each letter.
+PROSE = (
+    "when the system starts again, every user sees which of their settings were changed and what still has to be done. "
+    "die Verwaltung der Einstellungen erfordert eine Genehmigung durch die zuständige Abteilung für Sicherheit. "
+    "la configuration du logiciel est normalement effectuée par les responsables de la maintenance. "
+    "max_retry_count, first_user_name and default_time_out are well-known, up-to-date and easy-to-read names of long-term options. "
+    "las condiciones generales se establecen normalmente en la documentación correspondiente. "
+)
 
 Span = tuple[str, int, int]
 
@@ -56,19 +68,35 @@ def novelty(dictionary: str = IDENTIFIERS, level: int = 3):
 
 
 def novel_spans(text: str, known: list[Span], cost, min_cost: float = 0.7, reach: int = 64) -> list[Span]:
-    """Mixed strings of letters and digits near a sensitive word that cost at
-    least ``min_cost`` compressed bytes per character, outside ``known`` spans.
-    The surrounding ``reach`` characters before and after count as known text."""
+    """Strings with letters that cost at least ``min_cost`` compressed bytes per
+    character, outside ``known`` spans, and have a sensitive word near them or
+    directly follow a known span or another string that does. The surrounding
+    ``reach`` characters before and after count as known text."""
     found = []
+    ends = sorted(b for _, _, b in known)
+    sensitive_end = -1  # of the last string in a sensitive place
+
+    def follows(start: int) -> bool:
+        at = bisect_right(ends, start)
+        end = max(sensitive_end, ends[at - 1] if at else -1)
+        return 0 <= end and start - end <= reach and not any(c.isalnum() for c in text[end:start])
+
     for m in CANDIDATE.finditer(text):
         s, (start, end) = m[0], m.span()
-        if not (any(c.isdigit() for c in s) and any(c.isalpha() for c in s)):
+        if not any(c.isalpha() for c in s) or any(a < end and start < b for _, a, b in known):
             continue
-        before = text[max(0, start - reach):start]
-        if not SENSITIVE.search(before) or any(a < end and start < b for _, a, b in known):
+        before, after = text[max(0, start - reach):start], text[end:end + reach]
+        if not (SENSITIVE.search(before) or SENSITIVE.search(after) or follows(start)):
             continue
-        if cost(before + text[end:end + reach], s) >= min_cost:
+        sensitive_end = end
+        if not any(c.isdigit() for c in s):
+            before, s = PROSE + before, s.lower() if s.isupper() else s
+        if cost(before + after, s) >= min_cost:
             found.append(("novel", start, end))
+    taken = {b for _, _, b in found} | set(ends)
+    for end in sorted(taken) if "-----END" in text else ():
+        if (m := TAIL.match(text, end)) and m.end() not in taken:
+            found.append(("novel", *m.span(1)))
     return found
 
 
