@@ -11,7 +11,9 @@ what remains of unfinished sequences at the end is packed end to end.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import sys
 from array import array
 from collections import defaultdict
@@ -40,15 +42,20 @@ class WordTokens(dict):
     another character, so each word is encoded once, together with the space
     before it, and looked up from then on. A text with a run of spaces is
     encoded as a whole. The cache is emptied beyond ``limit`` words.
+
+    ``added`` has the ids of tokens that stand outside the vocabulary of bytes,
+    such as <|endoftext|>. Where a text contains one, it is cut there.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, added: dict[str, int], limit: int = 1_000_000):
         import tiktoken
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.limit = limit
+        self.added = {token: i.to_bytes(4, "little") for token, i in added.items()}
+        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
     def _ids(self, text: str) -> bytes:
         ids = array("I", self.encode(text))
@@ -61,6 +68,11 @@ class WordTokens(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        if self.cut and self.cut.search(text):
+            return b"".join(self.added.get(part) or self._plain(part) for part in self.cut.split(text) if part)
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         if "  " in text:
             return self._ids(text)
         if len(self) > self.limit:
@@ -69,6 +81,15 @@ class WordTokens(dict):
         return self._ids(first) + b"".join(map(self.__getitem__, rest))
 
 
+def added_tokens(tokenizer: str) -> dict[str, int]:
+    """Ids of the added tokens in the JSON file beside a rank file; none without that file."""
+    path = os.path.splitext(tokenizer)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+
+
 class HarmonicPacker:
     """Assigns pieces of documents to sequences; see the module's text.
 
@@ -153,11 +174,13 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, id_col: str = "d
     the document with the end id), ``sequence_id`` and ``offset`` in that
     sequence. Null and empty texts have the end id only; repeated rows are
     packed each for itself. ``tokenizer`` is the path of a byte-level rank file
-    (one line for each token: base64, rank), present on every worker.
+    (one line for each token: base64, rank), present on every worker; the added
+    tokens come from the vocabulary's JSON file beside it.
     """
+    added = added_tokens(tokenizer)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer)
+        words = WordTokens(tokenizer, added)
         packer = HarmonicPacker(TaskContext.get().partitionId() << 40, capacity)
         names = [c.split()[0] for c in PIECES.split(", ")]
         types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
