@@ -4,9 +4,10 @@ The standard library's parser streams through the page and yields lines: the
 text of one block each, with the number of tags in it and its place among the
 page's containers. Lines inside menus, forms, adverts and the like are left
 out. Of the others, the ratio of text to tags is smoothed with a Gaussian
-kernel; lines over a threshold form the content clusters. The smallest
-container that holds nearly all clustered text is the article, and every line
-in it belongs to the result, short ones too.
+kernel; lines over a threshold form the content clusters. Where the page's
+article and main elements hold nearly all clustered text, every line in them
+belongs to the result, short ones too. On other pages that is every line in the
+smallest container that holds all clusters.
 """
 
 from __future__ import annotations
@@ -50,6 +51,7 @@ class PageLines(HTMLParser):
         self.skipping = 0
         self.containers: list[int] = []
         self.opened = 0
+        self.articles: set[int] = set()
         self.text: list[str] = []
         self.tags = 0
 
@@ -95,6 +97,8 @@ class PageLines(HTMLParser):
         if tag in CONTAINERS:
             self.opened += 1
             self.containers.append(self.opened)
+            if tag in ("article", "main"):
+                self.articles.add(self.opened)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -138,15 +142,18 @@ def main_text(html: str, share: float = 0.8) -> str:
     ratios = smoothed([len(text) / max(1, tags) for text, tags, _ in lines])
     threshold = sum(ratios) / len(ratios) / 2
     held: dict[int, int] = defaultdict(int)
-    total = 0
+    total = marked = 0
     for (text, _, containers), ratio in zip(lines, ratios):
         if ratio >= threshold:
             total += len(text)
+            marked += 0 if page.articles.isdisjoint(containers) else len(text)
             for c in containers:
                 held[c] += len(text)
-    # Containers are numbered as they open: of those that hold enough, the last one is the innermost.
-    article = max((c for c, n in held.items() if n >= share * total), default=None)
-    return "\n".join(text for text, _, containers in lines if article is None or article in containers)
+    if page.articles and marked >= share * total:
+        return "\n".join(text for text, _, containers in lines if not page.articles.isdisjoint(containers))
+    # Containers are numbered as they open: of those that hold all clusters, the last one is the innermost.
+    smallest = max((c for c, n in held.items() if n == total), default=None)
+    return "\n".join(text for text, _, containers in lines if smallest is None or smallest in containers)
 
 
 def extract(pages: DataFrame) -> DataFrame:
