@@ -9,7 +9,7 @@ parts accepted from rejected documents.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,17 +64,33 @@ def fit_ranking(labels: np.ndarray, values: np.ndarray, names: list[str], pairs:
     return Ranking(dict(zip(names, map(float, w))), float((scores[cut - 1] + scores[cut]) / 2))
 
 
+def raw_score(model: Ranking, values: dict[str, Column]) -> Column:
+    return sum((F.lit(w) * values[n] for n, w in model.weights.items()), F.lit(0.0))
+
+
+def with_threshold_of(rows: DataFrame, model: Ranking) -> Ranking:
+    """``model`` with the threshold that ``fit_ranking`` describes, taken from all
+    ``rows`` (label, features); beyond 100,000 rows the quantile is off by a 100,000th at most."""
+    n, poor = rows.agg(F.count("label"), F.count_if(F.col("label") == 0)).first()
+    if not 0 < poor < n:
+        return model
+    places = [(poor - 0.5) / n, (poor + 0.5) / n]
+    near = rows.agg(F.percentile_approx(raw_score(model, {c: F.col(c) for c in model.weights}), places, 100_000)).first()[0]
+    return replace(model, threshold=sum(near) / 2)
+
+
 def score(model: Ranking, values: dict[str, Column]) -> Column:
     """The score on a scale from 0 to 1, where ``ACCEPT`` is the threshold."""
-    raw = sum((F.lit(w) * values[n] for n, w in model.weights.items()), F.lit(0.0)) - F.lit(model.threshold)
+    raw = raw_score(model, values) - F.lit(model.threshold)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-(raw + F.lit(float(np.log(ACCEPT / (1 - ACCEPT)))))))
 
 
 def rank_quality(spark: SparkSession, folder: str, max_labelled: int = 40_000) -> DataFrame:
     """Score every document by its whole text (null counts as empty).
 
-    The model learns from at most ``max_labelled`` documents of each label,
-    those of the smallest id hashes, and from none of the held-out fold.
+    The weights are learned from at most ``max_labelled`` documents of each label,
+    those of the smallest id hashes, and the threshold from all labelled ones;
+    neither sees the held-out fold.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     measured = stored(with_text_statistics(docs).select("doc_id", "stats"), "text-statistics")
@@ -84,5 +100,6 @@ def rank_quality(spark: SparkSession, folder: str, max_labelled: int = 40_000) -
     sample = [r for label in (0, 1) for r in rows.where(F.col("label") == label).orderBy("at", *values).limit(max_labelled).collect()]
     model = fit_ranking(
         np.array([r.label for r in sample]), np.array([r[2:] for r in sample], dtype=float).reshape(-1, len(values)), list(values))
+    model = with_threshold_of(rows, model)
     return measured.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), score(model, values).alias("score")).withColumn(
         "predicted", (F.col("score") >= ACCEPT).cast("int"))
