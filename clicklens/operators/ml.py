@@ -318,7 +318,7 @@ def _dense_ids(df: DataFrame, col: str, name: str) -> DataFrame:
     return global_positions(df.select(col).distinct(), [F.asc(col)], name).withColumn(name, F.col(name).cast("int"))
 
 
-def als_recommend(counts: DataFrame, users: DataFrame, n: int, seed: int = 3, extra: int = 40) -> DataFrame:
+def als_recommend(counts: DataFrame, users: DataFrame, n: int, seed: int = 3) -> DataFrame:
     """Per user, the ``n`` best unseen topics by an implicit-feedback ALS
     model of all cookies' topic counts (score = predicted preference), padded
     with popular unseen topics when the model offers fewer."""
@@ -332,8 +332,15 @@ def als_recommend(counts: DataFrame, users: DataFrame, n: int, seed: int = 3, ex
         regParam=0.05, alpha=20.0, seed=seed, coldStartStrategy="drop",
     )
     model = als.fit(ratings)
-    subset = users.join(uid, "user_id").select("u")
-    recs = model.recommendForUserSubset(subset, n + extra).select("u", F.explode("recommendations").alias("x"))
+    # Users are asked for in groups by how many topics they searched, rounded up
+    # to a power of two, so that n unseen ones remain for each.
+    searched = counts.groupBy("user_id").agg(F.ceil(F.log2(F.count("keywords"))).cast("int").alias("size"))
+    subset = users.join(uid, "user_id").join(searched, "user_id").select("u", "size")
+    recs = None
+    for (size,) in subset.select("size").distinct().collect() or [(0,)]:
+        some = model.recommendForUserSubset(subset.where(F.col("size") == size).select("u"), n + 2**size)
+        recs = some if recs is None else recs.union(some)
+    recs = recs.select("u", F.explode("recommendations").alias("x"))
     recs = recs.select("u", F.col("x.i").alias("i"), F.col("x.rating").alias("score"))
     named = recs.join(uid, "u").join(iid, "i").select("user_id", "keywords", "score")
     unseen = named.join(counts.select("user_id", "keywords"), ["user_id", "keywords"], "left_anti")

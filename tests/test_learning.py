@@ -118,3 +118,13 @@ def test_recommendations_beat_popularity(spark, sf):
         base_hits += any(k in later[u] for k in top)
     hits = sum(any(k in later[u] for _, k, _ in recs[u]) for u in users)
     assert hits >= base_hits
+
+
+def test_recommendations_for_users_of_many_topics_come_from_the_model(spark):
+    from clicklens.operators import ml
+
+    rows = [("many", f"t{i:03}", 5) for i in range(100)] + [(f"u{j}", f"t{i:03}", 1) for j in range(12) for i in range(j, 120, 7)]
+    found = ml.als_recommend(spark.createDataFrame(rows, "user_id string, keywords string, c long"), spark.createDataFrame([("many",)], "user_id string"), 5).collect()
+    # Topics that only popularity suggests are scored at least 1 below the model's.
+    assert len(found) == 5 and min(r.score for r in found) > -0.5
+    assert all(r.keywords >= "t100" for r in found)
