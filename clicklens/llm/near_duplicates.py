@@ -26,21 +26,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm.common import map_batches, read_table, stored, texts_of
+from clicklens.llm.common import Cache, map_batches, read_table, stored, texts_of
 
 BLANKS = b" \t\n\x0b\f\r"
 
 
-class _Hashes(dict):
-    """64-bit hashes of words, each computed once; emptied when large."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        h = self[word] = xxhash.xxh3_64_intdigest(word)
-        return h
-
-
 def shingle_set(text: str, size: int, hashes: dict) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of ``size`` words. A-Z are
     lower-cased; a text of fewer words is one shingle; without words it has none."""
@@ -74,7 +64,7 @@ def half_keys(shingles: np.ndarray, half: int, rows: int, seed: int = 11) -> np.
 
 def _measure(docs: DataFrame, size: int, half: int, rows: int) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
+        hashes = Cache(xxhash.xxh3_64_intdigest)
         for b in parts:
             sets = [shingle_set(t, size, hashes) for t in texts_of(b.column(1))]
             yield pa.RecordBatch.from_arrays([
@@ -92,7 +82,7 @@ def parities(texts: DataFrame, size: int) -> DataFrame:
     in at least as many shingles as in bits."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
+        hashes = Cache(xxhash.xxh3_64_intdigest)
         for b in parts:
             sets = [shingle_set(t, size, hashes) for t in texts_of(b.column(1))]
             bits = [np.packbits(np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=512).astype(np.uint8) & 1).view(np.int64) for s in sets]
@@ -152,7 +142,7 @@ def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     texts travel and not their sets, which take several times the space."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
+        hashes = Cache(xxhash.xxh3_64_intdigest)
         for b in parts:
             close = []
             for x, y in zip(b.column(2), b.column(3)):

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm.common import map_batches, read_table, texts_of
+from clicklens.llm.common import Cache, map_batches, read_table, texts_of
 
 END = b"\0\0\0\0"
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -34,26 +34,26 @@ PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokens(dict):
+class WordTokens:
     """Token ids of texts as little-endian 32-bit numbers, equal to those of the
     whole text's encoding.
 
     The split pattern never joins characters across a single space that follows
     another character, so each word is encoded once, together with the space
     before it, and looked up from then on. A text with a run of spaces is
-    encoded as a whole. The cache is emptied beyond ``limit`` words.
+    encoded as a whole.
 
     ``added`` has the ids of tokens that stand outside the vocabulary of bytes,
     such as <|endoftext|>. Where a text contains one, it is cut there.
     """
 
-    def __init__(self, path: str, added: dict[str, int], limit: int = 1_000_000):
+    def __init__(self, path: str, added: dict[str, int]):
         import tiktoken
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.limit = limit
+        self.words = Cache(lambda word: self._ids(" " + word))
         self.added = {token: i.to_bytes(4, "little") for token, i in added.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
@@ -63,10 +63,6 @@ class WordTokens(dict):
             ids.byteswap()
         return ids.tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._ids(" " + word)
-        return ids
-
     def ids(self, text: str) -> bytes:
         if self.cut and self.cut.search(text):
             return b"".join(self.added.get(part) or self._plain(part) for part in self.cut.split(text) if part)
@@ -75,10 +71,8 @@ class WordTokens(dict):
     def _plain(self, text: str) -> bytes:
         if "  " in text:
             return self._ids(text)
-        if len(self) > self.limit:
-            self.clear()
         first, *rest = text.split(" ")
-        return self._ids(first) + b"".join(map(self.__getitem__, rest))
+        return self._ids(first) + b"".join(map(self.words.__getitem__, rest))
 
 
 def added_tokens(tokenizer: str) -> dict[str, int]:

@@ -71,7 +71,6 @@ def _bin(value: Column, cuts: list[float]) -> Column:
 def learn_rules(
     labelled: DataFrame,
     names: list[str],
-    max_rules: int = 8,
     max_conditions: int = 3,
     steps: int = 24,
     min_covered: int = 5,
@@ -97,7 +96,7 @@ def learn_rules(
         return reduce(and_, [F.col(n) > j if above else F.col(n) <= j for n, above, j in rule], F.lit(True))
 
     rules: list[list[tuple[str, bool, int]]] = []
-    for _ in range(max_rules):
+    while True:
         left = rows.where(~reduce(or_, map(holds, rules), F.lit(False)))
         rule: list[tuple[str, bool, int]] = []
         precision: list[float] = []

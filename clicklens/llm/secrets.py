@@ -12,8 +12,9 @@ nothing, while random keys cost nearly a byte for each character.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -74,6 +75,9 @@ def novel_spans(text: str, known: list[Span], cost, min_cost: float = 0.7, reach
     ``reach`` characters before and after count as known text."""
     found = []
     ends = sorted(b for _, _, b in known)
+    # Known spans by their starts, each with the furthest end of those up to it.
+    starts = sorted(a for _, a, _ in known)
+    furthest = list(accumulate((b for _, _, b in sorted(known, key=lambda s: s[1])), max))
     sensitive_end = -1  # of the last string in a sensitive place
 
     def follows(start: int) -> bool:
@@ -83,7 +87,7 @@ def novel_spans(text: str, known: list[Span], cost, min_cost: float = 0.7, reach
 
     for m in CANDIDATE.finditer(text):
         s, (start, end) = m[0], m.span()
-        if not any(c.isalpha() for c in s) or any(a < end and start < b for _, a, b in known):
+        if not any(c.isalpha() for c in s) or (at := bisect_left(starts, end)) and furthest[at - 1] > start:
             continue
         before, after = text[max(0, start - reach):start], text[end:end + reach]
         if not (SENSITIVE.search(before) or SENSITIVE.search(after) or follows(start)):
@@ -157,7 +161,7 @@ def redact(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars",
                     columns[k] = pa.array(lengths, b.schema.field(k).type)
             yield pa.RecordBatch.from_arrays(columns, schema=b.schema)
 
-    return docs.mapInArrow(batches, docs.schema)
+    return map_batches(docs, batches, docs.schema)
 
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 import string
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -65,8 +67,10 @@ def matcher(lexicon: Lexicon):
         hits = [(end - n + 1, end, w) for end, (n, w) in automaton.iter(text)]
         if not hits:
             return 0.0
-        spared = [(a, b) for a, b, w in hits if w is None]
-        total = sum(w for a, b, w in hits if w is not None and not any(x <= a and b <= y for x, y in spared))
+        # Phrases by their starts, each with the furthest end of those up to it.
+        spared = sorted((a, b) for a, b, w in hits if w is None)
+        starts, reach = [a for a, _ in spared], list(accumulate((b for _, b in spared), max))
+        total = sum(w for a, b, w in hits if w is not None and not (a >= (starts or [a + 1])[0] and reach[bisect_right(starts, a) - 1] >= b))
         return total / math.sqrt(max(1.0, text.count(" ") / 100))
 
     return value
@@ -78,7 +82,7 @@ def terms_of(text: str) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:k]}" for w in words for k in STARTS if len(w) >= k}
 
 
-def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, max_terms: int = 5_000, evidence: float = 24.0) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, evidence: float = 24.0) -> Lexicon:
     """Learn from rows (label, text), a bounded number of them.
 
     A term enters if a log-likelihood ratio test gives it at least
@@ -90,14 +94,19 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS,
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
+
+        def counted() -> pa.RecordBatch:
+            terms = list(seen[0].keys() | seen[1].keys())
+            return pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string()), "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]})
+
         for b in rows:
             for label, text in zip(b.column(0).to_pylist(), texts_of(b.column(1))):
                 seen[label].update(terms_of(text))
-                seen[label][""] += 1
-        terms = list(seen[0].keys() | seen[1].keys())
-        for i in range(0, len(terms), 100_000):
-            some = terms[i:i + 100_000]
-            yield pa.RecordBatch.from_pydict({"term": some, "clean": [seen[0][t] for t in some], "toxic": [seen[1][t] for t in some]})
+                if len(seen[0]) + len(seen[1]) > 150_000:
+                    yield counted()
+                    seen = {0: Counter(), 1: Counter()}
+        if seen[0] or seen[1]:
+            yield counted()
 
     counts = map_batches(labelled.select("label", "text"), batches, "term string, clean long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
@@ -110,8 +119,8 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS,
     gain = 2 * (F.col("toxic") * F.log(F.col("toxic") / (held * share))
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (held * (1 - share)))).otherwise(0.0))
     weight = F.log((F.col("toxic") + 0.5) / (n[1] + 1) / ((F.col("clean") + 0.5) / (n[0] + 1)))
-    found = counts.where("term != ''").select("term", weight.alias("weight"), gain.alias("gain")).where(
-        (F.col("weight") > 2) & (F.col("gain") >= evidence)).orderBy(F.desc("gain"), "term").limit(max_terms).collect()
+    found = counts.select("term", weight.alias("weight"), gain.alias("gain")).where(
+        (F.col("weight") > 2) & (F.col("gain") >= evidence)).collect()
     weights: dict[str, float] = {}
     for r in sorted(found, key=lambda r: (len(r.term), r.term)):
         if not any(weights.get(r.term[:k], -9.0) >= r.weight - 1 for k in range(2, len(r.term))):
@@ -174,7 +183,7 @@ def without_toxic(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") ->
             texts = texts_of(b.column(b.schema.names.index(text_col)))
             yield b.filter(pa.array([value(t) < lexicon.threshold for t in texts], pa.bool_()))
 
-    return docs.mapInArrow(batches, docs.schema)
+    return map_batches(docs, batches, docs.schema)
 
 
 def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
