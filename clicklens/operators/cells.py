@@ -81,6 +81,34 @@ def current_cells(cells: DataFrame, families: DataFrame, table: str = "user_prof
     )
 
 
+def changes_between(cells: DataFrame, families: DataFrame, start: datetime, end: datetime, table: str = "user_profile") -> DataFrame:
+    """Cells whose live value differs between two points in time: (row_key,
+    family, qualifier, change, old_value, new_value), ``change`` being added,
+    removed or changed. The table as of a time is made of the mutations whose
+    version is not later. Both states come from one grouping of the mutations."""
+    micros = lambda t: F.unix_micros(F.lit(t))
+    known = usable(cells, families, table).where(F.col("version") <= micros(end))
+    winner = F.struct("version", "mutation_id", "op", "value")
+    live = lambda w: F.when(F.col(f"{w}.op") == "put", F.col(f"{w}.value"))
+    states = known.groupBy(*CELL).agg(F.max(F.when(F.col("version") <= micros(start), winner)).alias("a"), F.max(winner).alias("b"))
+    change = F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed")
+    return states.select(*CELL, live("a").alias("old_value"), live("b").alias("new_value")).where(
+        ~F.col("old_value").eqNullSafe(F.col("new_value"))).select(*CELL, change.alias("change"), "old_value", "new_value")
+
+
+def with_message_puts(cells: DataFrame, families: DataFrame, puts: DataFrame, table: str = "user_profile") -> DataFrame:
+    """Current cells once ``puts`` from a message log (row_key, family,
+    qualifier, version, value, part_id, msg_offset) are added to the table. At
+    equal versions a message outranks a mutation of the table; among messages
+    the larger partition wins, then the larger offset. So the order does not
+    depend on when the messages are applied, nor on how often."""
+    order = lambda source, part, place: F.struct("version", F.lit(source).alias("source"), part.cast("int").alias("part"), place.cast("long").alias("place"))
+    mine = usable(cells, families, table).select(*CELL, order(0, F.lit(0), F.col("mutation_id")).alias("rank"), "op", "value")
+    theirs = puts.select(*CELL, order(1, F.col("part_id"), F.col("msg_offset")).alias("rank"), F.lit("put").alias("op"), "value")
+    best = mine.unionByName(theirs).groupBy(*CELL).agg(F.max(F.struct("rank", "op", "value")).alias("w"))
+    return best.where("w.op = 'put'").select(*CELL, "w.rank.version", "w.value")
+
+
 def cells_get(cells: DataFrame, families: DataFrame, keys: list[str], table: str = "user_profile") -> DataFrame:
     """Point lookup: the live cells of the given row keys (exact text)."""
     return current_cells(cells.where(F.col("row_key").isin(keys)), families, table)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions import columns as C
 from clicklens.operators.clicklog import parse_click_log, strip_cr
+from clicklens.operators.ordering import global_positions
 
 SIXTEEN_DIGITS = r"^[0-9]{16}\z"
 
@@ -67,3 +68,23 @@ def composite_row_key(log: DataFrame) -> DataFrame:
         "event_time",
         "keywords",
     )
+
+
+def region_splits(keys: DataFrame, regions: int, key: str = "row_key") -> DataFrame:
+    """Cut the key space into ``regions`` that hold equally many of the distinct
+    ``keys``: (region, start_key, end_key, rows).
+
+    One distributed sort gives every key its position, which names its region,
+    so counts are exact and differ by one at most, however the keys cluster. A
+    region starts at its first key; the first and last are open. With fewer keys
+    than regions each key has its own, and without keys one region spans all.
+    """
+    placed = global_positions(keys.select(key).distinct(), [F.asc(key)], "pos")
+    n = placed.agg(F.max("pos")).first()[0]
+    if not n:
+        return keys.sparkSession.createDataFrame([(1, None, None, 0)], "region int, start_key string, end_key string, rows long")
+    number = F.floor((F.col("pos") - 1) * min(regions, n) / n) + 1
+    counted = placed.groupBy(number.cast("int").alias("region")).agg(F.min(key).alias("first"), F.count("*").alias("rows"))
+    order = Window.orderBy("region")  # one row for each region
+    return counted.select(
+        "region", F.when(F.col("region") > 1, F.col("first")).alias("start_key"), F.lead("first").over(order).alias("end_key"), "rows")

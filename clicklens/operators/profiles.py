@@ -8,6 +8,8 @@ object, is null there and is skipped. All work is built-in expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,26 +51,34 @@ def kind_of(value) -> Column:
     return expr.otherwise(F.lit("number"))
 
 
+def once(value: Column, fn: Callable[[Column], Column]) -> Column:
+    """``fn(value)`` with ``value`` computed once, however often ``fn`` names it."""
+    return F.transform(F.array(value), lambda v: fn(v))[0]
+
+
+def plain_digits(text: Column) -> Column:
+    """Decimal text of a double written as ``1.25E-7``, by moving its point."""
+    part = lambda i: F.regexp_extract(text, r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$", i)
+    digits, power = F.concat(part(2), F.regexp_replace(part(3), "0+$", "")), part(4).cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0"), F.lit("."), F.substring(digits, power + 2, F.length(digits)))
+    return F.concat(part(1), F.when(power < 0, small).otherwise(large))
+
+
 def number_text(value) -> Column:
-    """Shortest decimal text of a JSON number (17, 17.5, 0.0001). Only numbers
-    written with an exponent are doubles; those out of a decimal's range keep it."""
-    v = C.col_(value)
-    plain = F.when(
-        F.schema_of_variant(v) == "DOUBLE", F.try_variant_get(v, "$", "double").try_cast("decimal(38,18)").cast("string")
-    )
-    text = F.coalesce(plain, F.try_variant_get(v, "$", "string"))
-    return F.regexp_replace(text, r"\.0*$|(\.[0-9]*[1-9])0+$", "$1")
+    """Shortest decimal text of a JSON number (17, 17.5, 0.0001), never with an exponent."""
+    plain = lambda text: F.when(text.contains("E"), plain_digits(text)).otherwise(text)
+    return F.regexp_replace(once(F.try_variant_get(C.col_(value), "$", "string"), plain), r"\.0*$|(\.[0-9]*[1-9])0+$", "$1")
 
 
 def scalar_text(value) -> Column:
     """Text of a string, number or boolean value; null for null, arrays and objects."""
-    k = kind_of(value)
     v = C.col_(value)
-    return (
+    return once(kind_of(value), lambda k: (
         F.when(k == "string", F.try_variant_get(v, "$", "string"))
         .when(k == "number", number_text(v))
         .when(k == "boolean", F.when(F.try_variant_get(v, "$", "boolean"), "true").otherwise("false"))
-    )
+    ))
 
 
 def doc_fields(docs: DataFrame) -> DataFrame:
@@ -146,3 +156,29 @@ def profile_puts(docs: DataFrame, fields=("name", "age", "city"), family: str =
             F.col("e.value").alias("value"),
         )
     )
+
+
+def update_messages(messages: DataFrame, families: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Cell puts held by messages ``{"row": ..., "col": "family:qualifier", "v": ...}``.
+
+    Returns the puts (with ``part_id`` and ``msg_offset``, their version the time
+    of production) and the rejected messages with the first reason that applies:
+    not_an_object, bad_row, bad_column, undeclared_family or bad_value."""
+    parsed = parse_objects(messages, "payload")
+    field = lambda name: F.col("fields")[name]
+    text = lambda name: F.when(kind_of(field(name)) == "string", F.try_variant_get(field(name), "$", "string"))
+    known = parsed.select(*messages.columns, "fields", text("row").alias("row_key"), text("col").alias("col"), scalar_text(field("v")).alias("new_value"))
+    colon = F.instr("col", ":")
+    family = F.substring("col", F.lit(1), colon - 1)
+    reason = (
+        F.when(F.col("fields").isNull(), "not_an_object")
+        .when(F.coalesce("row_key", F.lit("")) == "", "bad_row")
+        .when(F.coalesce(colon, F.lit(0)) == 0, "bad_column")
+        .when(~family.isin(families), "undeclared_family")
+        .when(F.col("new_value").isNull(), "bad_value")
+    )
+    judged = known.withColumn("reason", reason)
+    puts = judged.where(F.col("reason").isNull()).select(
+        "row_key", family.alias("family"), F.substring("col", colon + 1, F.length("col")).alias("qualifier"),
+        F.unix_micros("produced_at").alias("version"), F.col("new_value").alias("value"), "part_id", "msg_offset")
+    return puts, judged.where(F.col("reason").isNotNull()).select(*messages.columns, "reason")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicklens.config import scratch_path
 from clicklens.operators import ml
+from clicklens.operators.similar import related_items
 from clicklens.sources.tables import load
 
 
@@ -58,3 +59,25 @@ def recommend_topics(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
     log = load(spark, folder, "search_log").where(F.col("log_day") <= F.lit(TRAIN_UNTIL))
     counts = ml.topic_counts_by_cookie(log)
     return ml.popular_unseen(counts, _recommend_users(counts), n)
+
+
+def related_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """For each topic the five topics most typically searched by the same
+    cookies, labelled robots left out, to offer as related searches."""
+    log = load(spark, folder, "search_log").where(F.col("keywords").isNotNull() & (F.col("user_id") != ""))
+    robots = load(spark, folder, "cookie_labels").where("is_robot = 1").select("user_id").distinct()
+    people = log.join(robots, "user_id", "left_anti")
+    return related_items(people, "keywords", "user_id").toDF("keywords", "pos", "related_topic", "common_cookies", "similarity")
+
+
+RELATED_TOPICS_SQL = """
+WITH u AS (
+  SELECT DISTINCT keywords, user_id FROM search_log WHERE keywords IS NOT NULL AND user_id <> ''
+    AND user_id NOT IN (SELECT user_id FROM cookie_labels WHERE is_robot = 1 AND user_id IS NOT NULL)),
+n AS (SELECT keywords, count(*) AS n FROM u GROUP BY keywords),
+p AS (SELECT a.keywords AS k, b.keywords AS r, count(*) AS c FROM u a JOIN u b USING (user_id)
+      WHERE a.keywords <> b.keywords GROUP BY ALL HAVING count(*) >= 2),
+s AS (SELECT k, r, c, c / (x.n + y.n - c) AS similarity FROM p JOIN n x ON x.keywords = k JOIN n y ON y.keywords = r),
+o AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY similarity DESC, r) AS pos FROM s)
+SELECT k AS keywords, pos::INTEGER AS pos, r AS related_topic, c::BIGINT AS common_cookies, similarity FROM o WHERE pos <= 5
+"""

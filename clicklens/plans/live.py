@@ -5,7 +5,6 @@ in new folders under the session's checkpoint root."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicklens.config import scratch_path
 from clicklens.plans.sequences import ACCEPTED_LINES_SQL, SALTED_CLICK_STORE_SQL
@@ -13,10 +12,6 @@ from clicklens.streaming import jobs
 from clicklens.streaming.sources import stream_table
 
 
-# Collector hosts read as separate streams; more hosts share one stream.
-MAX_COLLECTOR_STREAMS = 16
-
-
 def _run(spark: SparkSession, name: str):
     base = scratch_path(spark, name)
     return f"{base}/out", f"{base}/checkpoint", base
@@ -92,19 +87,9 @@ def live_click_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_click_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Both collectors' lines as two streams (one per host), merged."""
+    """The lines of all collectors, which land in one table, merged into the click store."""
     out, ck, base = _run(spark, "click-store")
-    lines = _lines(spark, folder)
-    hosts = [
-        r[0]
-        for r in spark.read.parquet(f"{folder}/log_lines.parquet")
-        .select("collector").distinct().limit(MAX_COLLECTOR_STREAMS + 1).collect()
-    ]
-    if len(hosts) > MAX_COLLECTOR_STREAMS:
-        streams = [lines]
-    else:
-        streams = [lines.where(F.col("collector") == h) for h in sorted(hosts)]
-    return jobs.collect_click_logs(streams, out, f"{base}/rejects", ck)
+    return jobs.collect_click_logs([_lines(spark, folder)], out, f"{base}/rejects", ck)
 
 
 # ---- the same results stated in SQL over the whole input ----------------------

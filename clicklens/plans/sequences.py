@@ -148,3 +148,11 @@ SELECT DISTINCT substr(md5(user_id), 1, 3) || user_id || strftime(event_time, '%
        logtime, user_id, keywords, url_rank, click_order, url, event_time
 FROM a
 """
+
+
+SPLIT_REGIONS = 800
+
+
+def presplit_click_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Split keys that spread the click store's load evenly over its regions."""
+    return keys.region_splits(keys.keyed_lines(load(spark, folder, "log_lines")), SPLIT_REGIONS)

@@ -7,11 +7,13 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicklens.config import scratch_path, shuffle_partitions, spread
 from clicklens.operators import cells as CE
 from clicklens.operators import messagelog as ML
 from clicklens.operators import profiles as PR
+from clicklens.sources.batches import BATCH, Batches
 from clicklens.sources.tables import load
 
 PROFILE_TABLE = "user_profile"
@@ -278,12 +280,15 @@ PUBLISH_PARTITIONS = 3
 
 
 def publish_click_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Append the collected lines to the click topic (written under ``out``)
-    and return the appended messages."""
-    msgs = ML.publish_lines(load(spark, folder, "log_lines"), _log(spark, folder), PUBLISH_TOPIC, PUBLISH_PARTITIONS)
-    out = out or scratch_path(spark, "published")
-    msgs.write.mode("append").partitionBy("topic", "part_id").parquet(out)
-    return spark.read.parquet(out).select("topic", F.col("part_id").cast("int"), "msg_offset", "msg_key", "payload")
+    """Append the collected lines to the click topic and return the appended
+    messages. A later run with the same ``out`` goes on behind their offsets."""
+    store, log = Batches(spark, out or scratch_path(spark, "published")), _log(spark, folder).select("topic", "part_id", "msg_offset")
+    earlier = store.read("messages", log.schema)
+    if earlier is not None:
+        log = log.unionByName(earlier.drop(BATCH))
+    msgs = ML.publish_lines(load(spark, folder, "log_lines"), log, PUBLISH_TOPIC, PUBLISH_PARTITIONS)
+    store.write(max(store.recorded(), default=-1) + 1, {"messages": ["topic", "part_id"]}, messages=msgs)
+    return store.read("messages", msgs.schema, last=True).select(*msgs.columns)
 
 
 PUBLISH_CLICK_MESSAGES_SQL = """
@@ -312,25 +317,95 @@ def consume_search_clicks(spark: SparkSession, folder: str, out: str | None = No
     """Run the realtime-stats consumer over the click topic once and return the
     run's summary by partition.
 
-    Everything lands under ``out`` (by default a new shared folder): the
-    summary in ``runs``, messages without a valid click line and the reason
-    in ``quarantine``, and last the new positions in ``commits``. The next run
-    with the same ``out`` goes on from those positions; a run that broke off
-    before its commit is done again under a new run name.
+    The summary, the messages without a valid click line and the new positions
+    are added to the tables ``runs``, ``quarantine`` and ``commits`` under ``out``
+    (by default a new shared folder) all at once. The next run with the same
+    ``out`` goes on from those positions; one that broke off left nothing.
     """
-    out = out or scratch_path(spark, "consumer")
-    now = datetime.now(timezone.utc)
-    run = f"run={now:%Y%m%dT%H%M%S%f}"
-    earlier, log = load(spark, folder, "consumer_commits"), _log(spark, folder)
-    earlier.limit(0).write.mode("ignore").parquet(f"{out}/commits")
-    commits = earlier.unionByName(spark.read.schema(earlier.schema).parquet(f"{out}/commits"))
-    ML.consume(log, commits, CONSUME_GROUP, PUBLISH_TOPIC).write.parquet(f"{out}/runs/{run}")
-    ran = spark.read.parquet(f"{out}/runs/{run}").drop("run")
-    ML.unparsable(log, ran).write.parquet(f"{out}/quarantine/{run}")
-    ML.new_commits(ran, now).write.mode("append").parquet(f"{out}/commits")
+    store = Batches(spark, out or scratch_path(spark, "consumer"))
+    commits, log = load(spark, folder, "consumer_commits"), _log(spark, folder)
+    own, run = store.read("commits", commits.schema), max(store.recorded(), default=-1) + 1
+    if own is not None:
+        commits = commits.unionByName(own.drop(BATCH))
+    # One row for each partition of the topic, fixed here as the log may grow meanwhile.
+    ran = ML.consume(log, commits, CONSUME_GROUP, PUBLISH_TOPIC)
+    ran = spark.createDataFrame(ran.collect(), ran.schema)
+    store.write(run, runs=ran, quarantine=ML.unparsable(log, ran), commits=ML.new_commits(ran, datetime.now(timezone.utc)))
     return ran
 
 
+LOAD_GROUP = "hourly-loader"
+
+
+def load_click_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the click messages that the hourly loader has not read yet into the
+    warehouse by hour, and carry its position over to the next run with the same
+    ``out``. Returns what this run added."""
+    store, log = Batches(spark, out or scratch_path(spark, "hourly-clicks")), _log(spark, folder)
+    before = max(store.recorded(), default=-1)
+    batch = ML.load_unread(log, load(spark, folder, "consumer_commits"), LOAD_GROUP, PUBLISH_TOPIC, store)
+    schema = T.StructType.fromDDL(ML.LOADED_CLICKS)
+    if batch == before:
+        return spark.createDataFrame([], schema)
+    return store.read("clicks", schema, last=True).select(*schema.fieldNames())
+
+
+LOAD_CLICK_MESSAGES_SQL = f"""
+WITH m AS (SELECT *, string_split(CASE WHEN suffix(payload, chr(13)) THEN payload[1:length(payload) - 1]
+                                       ELSE payload END, chr(9)) AS f
+           FROM ({READ_FROM_COMMITS_SQL}) WHERE topic = 'search-clicks')
+SELECT date_trunc('hour', produced_at) AS load_hour, part_id, msg_offset, f[1] AS logtime, f[2] AS user_id, f[3] AS keywords,
+       f[4]::INTEGER AS url_rank, f[5]::INTEGER AS click_order, f[6] AS url
+FROM m WHERE len(f) = 6
+  AND regexp_full_match(f[1], '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+  AND starts_with(f[3], '[') AND suffix(f[3], ']')
+  AND regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[5], '-?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL
+  AND f[6] <> ''
+"""
+
+
+CHANGES_FROM = datetime(2026, 5, 21, tzinfo=timezone.utc)
+CHANGES_TO = datetime(2026, 5, 28, tzinfo=timezone.utc)
+
+
+def profile_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in the profile table within a week, cell by cell."""
+    return CE.changes_between(*_cells(spark, folder), CHANGES_FROM, CHANGES_TO, PROFILE_TABLE)
+
+
+def _as_of_sql(day: str) -> str:
+    return CURRENT_CELLS_SQL.replace("FROM d WHERE", f"FROM d WHERE version <= epoch_us(TIMESTAMPTZ '{day} 00:00:00+00') AND")
+
+
+PROFILE_CHANGES_SQL = f"""
+SELECT row_key, family, qualifier,
+       CASE WHEN a.value IS NULL THEN 'added' WHEN b.value IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       a.value AS old_value, b.value AS new_value
+FROM ({_as_of_sql("2026-05-21")}) a FULL JOIN ({_as_of_sql("2026-05-28")}) b USING (row_key, family, qualifier)
+WHERE a.value IS DISTINCT FROM b.value
+"""
+
+UPDATE_TOPIC = "profile-updates"
+
+
+def apply_profile_updates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply the update messages to the profile table and return its current
+    cells. The accepted puts and the rejected messages with their reason are kept
+    under ``out``; a second run finds them there and leaves the same cells."""
+    cells, families = _cells(spark, folder)
+    store = Batches(spark, out or scratch_path(spark, "profile-updates"))
+    messages = _log(spark, folder).where(F.col("topic") == UPDATE_TOPIC)
+    puts, rejects = PR.update_messages(messages, CE.family_names(families, PROFILE_TABLE))
+    seen = store.read("puts", puts.schema)
+    if seen is not None:
+        known = seen.select("part_id", "msg_offset").distinct()
+        refused = store.read("rejects", rejects.schema).select("part_id", "msg_offset").distinct()
+        puts, rejects = puts.join(known, ["part_id", "msg_offset"], "left_anti"), rejects.join(refused, ["part_id", "msg_offset"], "left_anti")
+    store.write(max(store.recorded(), default=-1) + 1, puts=puts, rejects=rejects)
+    return CE.with_message_puts(cells, families, store.read("puts", puts.schema), PROFILE_TABLE)
+
+
 PROFILE_TABLE_SYNC_SQL = f"""
 WITH d AS ({DECLARED_SQL}),
 u AS (SELECT * FROM d WHERE NOT (op = 'put' AND value IS NULL)),

@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from clicklens.functions import columns as C
 from clicklens.operators.clicklog import parse_click_log
 from clicklens.operators.keys import salted_row_key
+from clicklens.sources.batches import Batches
 from clicklens.streaming import sinks
 
 LINE_ID = ["collector", "file_name", "line_no"]
@@ -142,36 +143,41 @@ def earliest_deliveries(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*LINE_ID).agg(best).select(*LINE_ID, "_d.received_at", *[f"_d.{c}" for c in rest]).select(*batch.columns)
 
 
-def first_delivery_writer(path: str, partition_by: list[str] | None = None):
-    """foreachBatch function landing the lines that no earlier batch has landed.
+def first_delivery_writer(path: str, partition_by: list[str] | None = None, redelivery_window: str | None = None):
+    """foreachBatch function landing the lines that no earlier batch has landed,
+    and those that were landed with a later arrival.
 
     What has landed is the only memory, so a line is kept however late it
-    arrives and no state grows beside the table. A batch writes its own
-    partitions once (a replay finds them and adds nothing)."""
+    arrives and no state grows beside the table. ``redelivery_window`` (as
+    "2 days") keeps the comparison to lines that arrived at most that long
+    before the batch; a line delivered again after that lands twice, and
+    readers still see its first delivery only."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = earliest_deliveries(batch)
-        if sinks._exists(batch.sparkSession, path):
-            # The schema is given, as batches without new lines leave no file to infer it from.
-            schema = T.StructType([*batch.schema.fields, T.StructField(sinks.BATCH, T.LongType())])
-            landed = batch.sparkSession.read.schema(schema).parquet(path).where(F.col(sinks.BATCH) < batch_id)
+        landed = Batches(batch.sparkSession, path).read(sinks.ROWS, batch.schema, before=batch_id)
+        if landed is not None:
+            if redelivery_window:
+                since = batch.agg(F.min("received_at") - F.expr(f"INTERVAL {redelivery_window}")).first()[0]
+                landed = landed.where(F.col("received_at") >= F.lit(since))
             same = reduce(and_, [F.col(f"n.{c}").eqNullSafe(F.col(f"l.{c}")) for c in LINE_ID])
-            new = new.alias("n").join(landed.select(*LINE_ID).alias("l"), same, "left_anti")
-        sinks.write_batch_partition(new, path, batch_id, partition_by)
+            known = same & (F.col("l.received_at") <= F.col("n.received_at"))
+            new = new.alias("n").join(landed.select(*LINE_ID, "received_at").alias("l"), known, "left_anti")
+        sinks.write_batch(new, path, batch_id, partition_by)
 
     return write
 
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Landed rows (empty when nothing has landed yet)."""
-    if not sinks._exists(spark, path):
+    """The first delivery of each landed line (empty when nothing has landed yet)."""
+    landed = Batches(spark, path).read(sinks.ROWS, schema)
+    if landed is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return earliest_deliveries(landed.select(*schema.fieldNames()))
 
 
 def dedupe_redelivered_lines(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Land each collector line once: the earliest delivery of the first
-    micro-batch that holds it."""
+    """Land collector lines and return each once, as its earliest delivery."""
     sinks.run_until_caught_up(lines, checkpoint, "append", first_delivery_writer(out))
     return read_landed(lines.sparkSession, out, lines.schema)
 
@@ -288,7 +294,7 @@ def per_batch_word_counts(out: str, sep: str = " "):
             .groupBy("word")
             .agg(F.count(F.lit(1)).alias("count"))
         )
-        sinks.write_batch_partition(counts, out, batch_id)
+        sinks.write_batch(counts, out, batch_id)
 
     return write
 
@@ -426,8 +432,7 @@ def collect_click_logs(collectors: list[DataFrame], store: str, rejects: str, ch
     each click with its salted row key and upsert it as cells of family
     ``info``; malformed lines go to the reject folder with their reason.
 
-    Cells are appended per micro-batch (a replayed batch rewrites its own
-    partition). Redeliveries share a row key, so the upsert collapses them
+    Cells are appended per micro-batch, each complete or not at all. Redeliveries share a row key, so the upsert collapses them
     without any de-duplication state, and re-running or restarting leaves
     the same store.
     """
@@ -438,6 +443,5 @@ def collect_click_logs(collectors: list[DataFrame], store: str, rejects: str, ch
     cells = click_cells(salted_row_key(accepted))
     sinks.run_until_caught_up(cells, f"{checkpoint}/cells", "append", sinks.update_log_writer(store))
     sinks.sink_files(rejected, rejects, f"{checkpoint}/rejects")
-    spark = lines.sparkSession
-    stored = spark.read.parquet(store) if sinks._exists(spark, store) else spark.createDataFrame([], cells.schema)
-    return click_store_rows(stored)
+    stored = Batches(lines.sparkSession, store).read(sinks.ROWS, cells.schema)
+    return click_store_rows(stored if stored is not None else lines.sparkSession.createDataFrame([], cells.schema))

@@ -3,10 +3,9 @@
 Results of aggregations are kept as tables that survive restarts:
 
 * an *update log* appends each micro-batch's changed rows, tagged with the
-  batch id, into a partition of its own (a batch replayed after a failure
-  finds its partition committed and writes nothing, so the sink is
-  idempotent and never deletes); the current view keeps the newest row per
-  key;
+  batch id; a batch counts once it is complete (see ``sources.batches``), so
+  one replayed after a failure leaves each row once; the current view keeps
+  the newest row per key;
 * a *snapshot* table stores a small result (a top-k, a count) per batch in
   the same way; the current view is the newest batch.
 
@@ -20,77 +19,43 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH = "batch_id"
-
-
-def write_batch_partition(
-    df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None
-) -> None:
-    """Append ``df`` as partition ``batch_id`` of the table at ``path``
-    (below any ``partition_by`` columns). A batch whose partition already
-    holds committed files was written by an earlier attempt and is not
-    written again, so a replayed batch adds nothing and nothing is
-    deleted."""
-    spark = df.sparkSession
-    levels = "/*" * len(partition_by or [])
-    if _glob_exists(spark, f"{path}{levels}/{BATCH}={batch_id}/*.parquet"):
-        return
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("append")
-        .partitionBy(*(partition_by or []), BATCH)
-        .parquet(path)
-    )
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from clicklens.sources.batches import BATCH, Batches
 
+ROWS = "rows"  # the one table of an update log or snapshot
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
 
-
-def _glob_exists(spark: SparkSession, pattern: str) -> bool:
-    p, fs = _fs(spark, pattern)
-    found = fs.globStatus(p)
-    return found is not None and len(found) > 0
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Add ``df`` to the table at ``path`` as batch ``batch_id``. A batch that is
+    replayed after it was complete adds nothing; what an attempt left behind
+    that stopped halfway is never read."""
+    Batches(df.sparkSession, path).write(batch_id, {ROWS: partition_by or []}, **{ROWS: df})
 
 
 def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function appending a batch's updated rows to ``path``."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch_partition(df, path, batch_id)
+        write_batch(df, path, batch_id)
 
     return write
 
 
-def read_update_log(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
+def read_update_log(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Current rows of an update log: the row of the latest batch per key."""
-    if not _exists(spark, path):
-        if schema is None:
-            raise FileNotFoundError(path)
+    log = Batches(spark, path).read(ROWS, schema)
+    if log is None:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
     latest = F.max(F.struct(F.col(BATCH).alias("b"), F.struct(*[c for c in log.columns if c not in keys and c != BATCH]).alias("r")))
     return log.groupBy(*keys).agg(latest.alias("_l")).select(*keys, "_l.r.*")
 
 
 def previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The newest snapshot written by a batch before ``batch_id``, if any."""
-    if not _exists(spark, path):
-        return None
-    snaps = spark.read.parquet(path).where(F.col(BATCH) < batch_id)
-    last = snaps.agg(F.max(BATCH)).first()[0]
-    if last is None:
-        return None
-    return snaps.where(F.col(BATCH) == last).drop(BATCH)
+    snapshot = Batches(spark, path).read(ROWS, before=batch_id, last=True)
+    return snapshot.drop(BATCH) if snapshot is not None else None
 
 
 class LatestSnapshot:
@@ -112,17 +77,14 @@ class LatestSnapshot:
 
     def store(self, df: DataFrame, batch_id: int) -> None:
         rows = df.collect()
-        write_batch_partition(df.sparkSession.createDataFrame(rows, df.schema), self.path, batch_id)
+        write_batch(df.sparkSession.createDataFrame(rows, df.schema), self.path, batch_id)
         self.batch_id, self.rows, self.schema = batch_id, rows, df.schema
 
 
-def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The newest snapshot (empty with ``schema`` when no batch wrote one)."""
-    if schema is not None and not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    snaps = spark.read.parquet(path)
-    last = snaps.agg(F.max(BATCH)).first()[0]
-    return snaps.where(F.col(BATCH) == last).drop(BATCH)
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest snapshot (empty when no batch wrote one)."""
+    snapshot = Batches(spark, path).read(ROWS, schema, last=True)
+    return snapshot.drop(BATCH) if snapshot is not None else spark.createDataFrame([], schema)
 
 
 def top_k_merge_writer(
@@ -157,7 +119,7 @@ def snapshot_writer(path: str, fn: Callable[[DataFrame], DataFrame] | None = Non
     batch's snapshot."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch_partition(fn(df) if fn else df, path, batch_id)
+        write_batch(fn(df) if fn else df, path, batch_id)
 
     return write
 

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicklens.sources.batches import Batches
 from clicklens.functions import columns as C
 from clicklens.operators import cells as CE
 from clicklens.operators import messagelog as ML
@@ -76,33 +77,31 @@ def test_delimited_text_is_not_csv(spark, scratch):
 
 
 def test_cell_table_lifecycle(spark, scratch):
-    name = "user_cells_test"
-    path = tempfile.mkdtemp(prefix="run-", dir=scratch)
-    CE.cells_create(spark, name, path, {"cf": (3, None)})
-    row = spark.createDataFrame(
-        # A made-up sensor, not a real device.
-        [("1", "north gate", "24", "rain", "3.1", "daily", "metal", "brown")],
-        "id string, label string, age string, kind string, firmware string, schedule string, casing string, colour string",
-    )
-    puts = CE.put_mutations(row, "id", "cf", F.lit(100).cast("long"), [c for c in row.columns if c != "id"])
-    CE.cells_put(spark, name, puts)
-    fam = spark.createDataFrame([("t", "cf", 3, None)], "table_name string, family string, max_versions int, ttl_seconds long")
-    cur = CE.current_cells(spark.table(name), fam, "t")
-    assert cur.count() == 7
-    update = spark.createDataFrame([("1", "cf", "age", 200, "put", "28")], "row_key string, family string, qualifier string, version long, op string, value string")
-    CE.cells_put(spark, name, update)
-    ages = [r.value for r in CE.cells_get(spark.table(name), fam, ["1"], "t").where("qualifier = 'age'").collect()]
-    assert ages == ["28"]
-    delete = CE.delete_markers(update.select("row_key", "family", "qualifier"), F.lit(300).cast("long"))
-    CE.cells_put(spark, name, delete)
-    cur = CE.current_cells(spark.table(name), fam, "t")
-    assert cur.count() == 6 and cur.where("qualifier = 'age'").count() == 0
-    bad = spark.createDataFrame([("1", "tmp", "x", 1, "put", "v")], update.schema)
-    assert CE.cells_put(spark, name, bad).count() == 1
-    CE.cells_truncate(spark, name, tempfile.mkdtemp(prefix="run-", dir=scratch) + "/empty")
-    assert spark.table(name).count() == 0
-    assert CE.table_families(spark, name) == {"cf": (3, None)}
+    """Puts, overwrites at equal and at older versions, deletes, a revival and
+    an undeclared family, over several rows and two families."""
+    name, shape = "sensor_cells_test", "row_key string, family string, qualifier string, version long, op string, value string"
+    folder = lambda: os.path.join(tempfile.mkdtemp(prefix="run-", dir=scratch), "cells")
+    families = {"state": (3, None), "notes": (1, 60)}
+    CE.cells_create(spark, name, folder(), families)
+    declared = spark.createDataFrame([(name, f, *limits) for f, limits in families.items()], "table_name string, family string, max_versions int, ttl_seconds long")
+    current = lambda: {(r.row_key, r.qualifier): (r.version, r.value) for r in CE.current_cells(spark.table(name), declared, name).collect()}
+
+    def write(*mutations):
+        return CE.cells_put(spark, name, spark.createDataFrame(mutations, shape)).count()
+
+    assert write(("s-2", "state", "level", 50, "put", "low"), ("s-10", "state", "level", 50, "put", "high"),
+                 ("s-10", "notes", "seen", 50, "put", "yes"), ("s-2", "lost", "x", 50, "put", "?")) == 1
+    assert write(("s-2", "state", "level", 50, "put", "mid"), ("s-10", "state", "level", 49, "put", "old")) == 0
+    assert current() == {("s-2", "level"): (50, "mid"), ("s-10", "level"): (50, "high"), ("s-10", "seen"): (50, "yes")}
+    gone = CE.delete_markers(spark.table(name).where("row_key = 's-10'").select("row_key", "family", "qualifier").distinct(), F.lit(70).cast("long"))
+    CE.cells_put(spark, name, gone)
+    assert current() == {("s-2", "level"): (50, "mid")}
+    write(("s-10", "notes", "seen", 69, "put", "too late"), ("s-10", "state", "level", 71, "put", "back"))
+    assert current() == {("s-2", "level"): (50, "mid"), ("s-10", "level"): (71, "back")}
+    CE.cells_truncate(spark, name, folder())
+    assert current() == {} and CE.table_families(spark, name) == families
     CE.cells_drop(spark, name)
+    assert not spark.catalog.tableExists(name)
 
 
 def test_append_messages_contiguous_after_end(spark):
@@ -178,7 +177,7 @@ def test_per_batch_word_counts_do_not_accumulate(spark, scratch):
         os.utime(os.path.join(src, f"{i}.txt"), (1000 + i, 1000 + i))
     out = os.path.join(work, "out")
     sinks.run_until_caught_up(stream_text(spark, src, 1), os.path.join(work, "ck"), "append", jobs.per_batch_word_counts(out))
-    got = sorted((r.batch_id, r.word, r["count"]) for r in spark.read.parquet(out).collect())
+    got = sorted((r.batch_id, r.word, r["count"]) for r in Batches(spark, out).read(sinks.ROWS).collect())
     assert got == [(0, "a", 2), (0, "b", 1), (1, "a", 1), (1, "c", 1)]
 
 
@@ -222,16 +221,3 @@ def test_null_and_console_sinks_report_progress(spark, scratch):
         assert sum(p["numInputRows"] for p in console.recentProgress) == 3
     finally:
         console.stop()
-
-
-def test_replayed_batch_writes_nothing_twice(spark, scratch):
-    from clicklens.streaming import sinks
-
-    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir=scratch), "log")
-    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
-    sinks.write_batch_partition(df, path, 0)
-    sinks.write_batch_partition(df, path, 0)
-    sinks.write_batch_partition(df.limit(1), path, 1)
-    assert sorted((r.batch_id, r.k) for r in spark.read.parquet(path).collect()) == [(0, "a"), (0, "b"), (1, "a")]
-    got = sorted(map(tuple, sinks.read_update_log(spark, path, ["k"]).collect()))
-    assert got == [("a", 1), ("b", 2)]

@@ -3,6 +3,7 @@ delimited text into a catalog table, text output, key-sorted files, SQL over
 named DataFrames."""
 
 import glob
+import json
 import os
 import tempfile
 
@@ -17,15 +18,16 @@ def _dir(scratch):
     return tempfile.mkdtemp(prefix="run-", dir=scratch)
 
 
-def test_json_inference_and_teen_filter(spark, scratch):
-    path = os.path.join(_dir(scratch), "people.json")
+def test_json_types_and_bounds_of_a_range(spark, scratch):
+    """A missing and a null age, both bounds, and their neighbours outside."""
+    ages = {"none": None, "below": 12.5, "low": 13, "high": 19, "above": 19.01}
+    path = os.path.join(_dir(scratch), "rows.json")
     with open(path, "w") as f:
-        # Made-up people for the test.
-        f.write('{"name":"Oriel"}\n{"name":"Bram", "age":41}\n{"name":"Wanda", "age":19}\n{"name":"Tess", "age":13}\n{"name":"Kim", "age":12}\n')
+        f.writelines(json.dumps({"case": c, "age": a}) + "\n" for c, a in ages.items())
+        f.write('{"case": "missing", "tags": ["x"]}\n')
     df = TB.read_json(spark, path)
-    assert dict((f.name, f.dataType.simpleString()) for f in df.schema.fields) == {"age": "bigint", "name": "string"}
-    got = sorted(r.name for r in R.between(df, "age", 13, 19).collect())
-    assert got == ["Tess", "Wanda"]
+    assert {f.name: f.dataType.simpleString() for f in df.schema.fields} == {"age": "double", "case": "string", "tags": "array<string>"}
+    assert sorted(r.case for r in R.between(df, "age", 13, 19).collect()) == ["high", "low"]
 
 
 def test_orc_round_trip(spark, scratch, sf):
@@ -37,18 +39,18 @@ def test_orc_round_trip(spark, scratch, sf):
 
 def test_create_load_scan_describe(spark, scratch):
     base = _dir(scratch)
-    txt = os.path.join(base, "stu.txt")
+    txt = os.path.join(base, "parts.txt")
     with open(txt, "w") as f:
-        f.write("1\tzhangsan\n2\tlisi\n3\twangwu\n")
+        f.write("7\tkeel\n8\tmast\n9\tsail\n")
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
-    TB.create_table(spark, "stu_test", schema, os.path.join(base, "stu_table"))
-    TB.load_table(spark, TB.read_delimited(spark, txt, schema), "stu_test")
-    assert sorted(map(tuple, TB.scan_table(spark, "stu_test").collect())) == [(1, "zhangsan"), (2, "lisi"), (3, "wangwu")]
-    desc = {(r.table_name, r.column_name, r.data_type) for r in TB.describe_tables(spark, "stu_test").collect()}
-    assert desc == {("stu_test", "id", "int"), ("stu_test", "name", "string")}
-    got = TB.run_sql(spark, "SELECT name FROM s WHERE id >= 2", s=TB.scan_table(spark, "stu_test"))
-    assert sorted(r.name for r in got.collect()) == ["lisi", "wangwu"]
-    spark.sql("DROP TABLE stu_test")
+    TB.create_table(spark, "parts_test", schema, os.path.join(base, "parts_table"))
+    TB.load_table(spark, TB.read_delimited(spark, txt, schema), "parts_test")
+    assert sorted(map(tuple, TB.scan_table(spark, "parts_test").collect())) == [(7, "keel"), (8, "mast"), (9, "sail")]
+    desc = {(r.table_name, r.column_name, r.data_type) for r in TB.describe_tables(spark, "parts_test").collect()}
+    assert desc == {("parts_test", "id", "int"), ("parts_test", "name", "string")}
+    got = TB.run_sql(spark, "SELECT name FROM s WHERE id >= 8", s=TB.scan_table(spark, "parts_test"))
+    assert sorted(r.name for r in got.collect()) == ["mast", "sail"]
+    spark.sql("DROP TABLE parts_test")
 
 
 def test_text_and_ranged_writers(spark, scratch, sf):

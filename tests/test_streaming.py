@@ -102,12 +102,13 @@ def test_no_input_gives_empty_result(spark, name, job, sql):
 
 
 def test_tables_of_part_files_that_overlap_in_time(spark, tiny):
-    """Collectors that land files side by side lose no line: each file holds
-    lines of the whole period."""
+    """Collectors that land files side by side lose no line, and a line counts
+    as first received, also where its redelivery is read first: each file
+    holds deliveries of the whole period."""
     folder = tempfile.mkdtemp(prefix="run-")
     os.mkdir(os.path.join(folder, "log_lines.parquet"))
     for i in range(4):
-        duckdb.sql(f"COPY (SELECT * FROM '{tiny}/log_lines.parquet' WHERE line_no % 4 = {i}) TO '{folder}/log_lines.parquet/part-{i}.parquet' (FORMAT PARQUET)")
+        duckdb.sql(f"COPY (SELECT * FROM '{tiny}/log_lines.parquet' WHERE hash(received_at) % 4 = {i}) TO '{folder}/log_lines.parquet/part-{i}.parquet' (FORMAT PARQUET)")
     assert_same_rows(rows_of(LV.windowed_click_counts(spark, folder)), duck(tiny, LV.WINDOWED_CLICK_COUNTS_SQL))
     assert_same_rows(rows_of(LV.dedupe_redelivered_lines(spark, folder)), duck(tiny, LV.DEDUPE_REDELIVERED_LINES_SQL))
     assert_same_rows(rows_of(LV.live_top_topics(spark, folder)), duck(tiny, LV.LIVE_TOP_TOPICS_SQL))
