@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import columns as C
+from clicklens.sources.keyed import read_keys, write_keyed
 
 # Reasons a raw line is set aside, in the order they are checked.
 REJECT_REASONS = (
@@ -41,6 +42,8 @@ ACCEPTED_COLUMNS = [
     "event_time",
 ]
 
+KEY = "user_time_key"
+
 
 def strip_cr(value) -> Column:
     """The line without one trailing carriage return."""
@@ -442,23 +445,19 @@ def cookie_host_degrees(log: DataFrame) -> DataFrame:
     return side("cookie", "user_id").unionByName(side("host", "host"))
 
 
-def user_history(log: DataFrame, user_id: str, start: datetime, end: datetime) -> DataFrame:
-    """One cookie's records with start <= event_time < end (UTC instants).
+def store_user_histories(log: DataFrame, path: str, regions: int) -> None:
+    """Store all records with an event time under the key user_id and
+    yyyyMMddHHmmss, so that a cookie's records lie together in time order."""
+    timed = log.withColumn("event_time", C.event_time("log_day", "logtime")).where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
+    write_keyed(timed.withColumn(KEY, F.concat("user_id", C.compact_time_key("log_day", "logtime"))), path, KEY, regions)
 
-    The equality on user_id and the covering range of log days are pushed
-    into the scan, so only the row groups of that cookie and those days are
-    read; a store keyed by (user, time) answers this from one key range.
-    """
-    start, end = _utc(start), _utc(end)
-    et = C.event_time("log_day", "logtime")
-    return (
-        log.where(
-            (F.col("user_id") == F.lit(user_id))
-            & F.col("log_day").between(F.lit(start.date()), F.lit(end.date()))
-        )
-        .withColumn("event_time", et)
-        .where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
-    )
+
+def user_history(spark: SparkSession, path: str, user_id: str, start: datetime, end: datetime) -> DataFrame:
+    """One cookie's records with start <= event_time < end (UTC instants, whole
+    seconds), from one range of keys of the store at ``path``."""
+    low, high = (f"{user_id}{_utc(t):%Y%m%d%H%M%S}" for t in (start, end))
+    # A longer id that begins alike may have keys in the range.
+    return read_keys(spark, path, KEY, low, high).where(F.col("user_id") == user_id).drop(KEY)
 
 
 def _utc(t: datetime) -> datetime:

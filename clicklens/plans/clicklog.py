@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicklens.config import scratch_path, shuffle_partitions
 from clicklens.operators import clicklog as ops
 from clicklens.sources.tables import load
 
@@ -244,8 +245,13 @@ LOOKUP_START = datetime(2026, 5, 10, tzinfo=timezone.utc)
 LOOKUP_END = datetime(2026, 5, 11, tzinfo=timezone.utc)
 
 
-def user_history_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.user_history(_log(spark, folder), LOOKUP_USER, LOOKUP_START, LOOKUP_END)
+def user_history_lookup(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """One cookie's clicks of a day, from the ``store`` of user histories, which
+    is made from the log first unless one is given."""
+    if store is None:
+        store = scratch_path(spark, "user-histories")
+        ops.store_user_histories(_log(spark, folder), store, shuffle_partitions(spark))
+    return ops.user_history(spark, store, LOOKUP_USER, LOOKUP_START, LOOKUP_END)
 
 
 USER_HISTORY_LOOKUP_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.config import scratch_path
 from clicklens.plans.sequences import ACCEPTED_LINES_SQL, SALTED_CLICK_STORE_SQL
-from clicklens.streaming import jobs
+from clicklens.streaming import jobs, presence
 from clicklens.streaming.sources import stream_table
 
 
@@ -92,6 +92,18 @@ def collect_click_logs(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.collect_click_logs([_lines(spark, folder)], out, f"{base}/rejects", ck)
 
 
+def live_online_cookies(spark: SparkSession, folder: str) -> DataFrame:
+    """Users online by minute, with how many came and went."""
+    out, ck, _ = _run(spark, "online-cookies")
+    return presence.live_online_cookies(_lines(spark, folder), out, ck)
+
+
+def live_session_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of session length."""
+    out, ck, _ = _run(spark, "session-lengths")
+    return jobs.live_session_lengths(_lines(spark, folder), out, ck, [0.5, 0.9, 0.99])
+
+
 # ---- the same results stated in SQL over the whole input ----------------------
 
 UNIQUE_CLICKS_SQL = (
@@ -167,4 +179,21 @@ SELECT user_id, to_timestamp(min(t)) AS session_start, to_timestamp(max(t)) AS l
 FROM s GROUP BY user_id, sid
 """
 
+LIVE_ONLINE_COOKIES_SQL = f"""
+WITH c AS (SELECT arg_min(user_id, (received_at, user_id)) AS u, floor(epoch(min(received_at)) / 60)::BIGINT AS m
+           FROM ({ACCEPTED_LINES_SQL}) WHERE user_id <> '' GROUP BY collector, file_name, line_no),
+d AS (SELECT DISTINCT u, m FROM c),
+g AS (SELECT *, lag(m) OVER (PARTITION BY u ORDER BY m) AS p, lead(m) OVER (PARTITION BY u ORDER BY m) AS n FROM d),
+s AS (SELECT m AS minute, 1 AS came, 0 AS went FROM g WHERE p IS NULL OR m - p > 30
+      UNION ALL SELECT m + 30, 0, 1 FROM g WHERE n IS NULL OR n - m > 30),
+t AS (SELECT minute, sum(came)::BIGINT AS came, sum(went)::BIGINT AS went FROM s
+      WHERE minute <= (SELECT floor(epoch(max(received_at)) / 60) FROM log_lines) GROUP BY minute)
+SELECT to_timestamp(minute * 60) AS minute, came, went, (sum(came - went) OVER (ORDER BY minute))::BIGINT AS online FROM t
+"""
+
+LIVE_SESSION_LENGTHS_SQL = f"""
+WITH l AS (SELECT epoch(last_event) - epoch(session_start) AS s FROM ({LIVE_CLICK_SESSIONS_SQL}))
+SELECT unnest([0.5, 0.9, 0.99])::DOUBLE AS q, unnest(quantile_disc(s, [0.5, 0.9, 0.99]))::DOUBLE AS length_seconds FROM l
+"""
+
 COLLECT_CLICK_LOGS_SQL = SALTED_CLICK_STORE_SQL

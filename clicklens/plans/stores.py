@@ -7,13 +7,13 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clicklens.config import scratch_path, shuffle_partitions, spread
 from clicklens.operators import cells as CE
 from clicklens.operators import messagelog as ML
 from clicklens.operators import profiles as PR
 from clicklens.sources.batches import BATCH, Batches
+from clicklens.sources.schemas import of_columns
 from clicklens.sources.tables import load
 
 PROFILE_TABLE = "user_profile"
@@ -344,7 +344,7 @@ def load_click_messages(spark: SparkSession, folder: str, out: str | None = None
     store, log = Batches(spark, out or scratch_path(spark, "hourly-clicks")), _log(spark, folder)
     before = max(store.recorded(), default=-1)
     batch = ML.load_unread(log, load(spark, folder, "consumer_commits"), LOAD_GROUP, PUBLISH_TOPIC, store)
-    schema = T.StructType.fromDDL(ML.LOADED_CLICKS)
+    schema = of_columns(ML.LOADED_CLICKS)
     if batch == before:
         return spark.createDataFrame([], schema)
     return store.read("clicks", schema, last=True).select(*schema.fieldNames())

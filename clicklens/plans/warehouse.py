@@ -7,38 +7,31 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicklens.config import scratch_path, shuffle_partitions
 from clicklens.sources import schemas
-from clicklens.sources.archive import read_months, retained_months, write_monthly
-from clicklens.sources.tables import create_table, load, split_delimited
+from clicklens.sources.archive import archive_months
+from clicklens.sources.tables import create_delimited_table, load, load_lines
 
 ARCHIVE_AS_OF = date(2026, 5, 28)
 
 
 def load_search_log_table(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
-    """Create a table of the six click fields (declared types, tab-delimited
-    source text) and append the collector lines to it; returns a scan of the
-    table. Fields are split warehouse style: missing fields are null, extra
-    ones ignored, ``\\N`` is null and bad integers are null."""
+    """Create a tab-delimited table of the six click fields, append the
+    collector lines to it as they are, and return a scan. Missing fields are
+    null, extra ones ignored, ``\\N`` is null and bad integers are null."""
     name = name or f"click_fields_{uuid.uuid4().hex[:8]}"
-    location = scratch_path(spark, name)
-    create_table(spark, name, schemas.CLICK_FIELDS, location)
-    lines = load(spark, folder, "log_lines")
-    lines.select(*split_delimited(F.col("value"), schemas.CLICK_FIELDS, "\t")).write.insertInto(name)
+    create_delimited_table(spark, name, schemas.CLICK_FIELDS, scratch_path(spark, name))
+    load_lines(load(spark, folder, "log_lines").select("value"), name)
     return spark.table(name)
 
 
-def archive_monthly(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Archive the click log one partition per month (key-sorted, compressed),
-    keeping the live month and three before it; returns the archive as read
-    back."""
-    out = out or scratch_path(spark, "monthly-archive")
-    log = load(spark, folder, "search_log")
-    months = retained_months(ARCHIVE_AS_OF, 3)
-    write_monthly(log, "log_day", out, months, ["user_id", "stored_at"], shuffle_partitions(spark))
-    return read_months(spark, out, schemas.SEARCH_LOG, months)
+def archive_monthly(spark: SparkSession, folder: str, table: str | None = None, as_of: date = ARCHIVE_AS_OF) -> DataFrame:
+    """Archive the click log in a catalog table with one partition per month
+    (key-sorted, compressed) that keeps the live month and three before it."""
+    table = table or f"click_archive_{uuid.uuid4().hex[:8]}"
+    archive_months(load(spark, folder, "search_log"), "log_day", table, scratch_path(spark, table), as_of, ["user_id", "stored_at"], shuffle_partitions(spark))
+    return spark.table(table)
 
 
 ARCHIVE_MONTHLY_SQL = """

@@ -1,18 +1,16 @@
 """Monthly archives: one partition per ``yyyyMM`` month, files range-split
 and sorted by a key inside each month, Snappy-compressed.
 
-Retention is by month: readers select the retained months by partition
-filter, so older months are never opened, and ``write_monthly`` appends only
-the retained months (each month is archived once).
+Retention is by month: a later run adds and renews months and takes those past
+the retention out of the archive's table.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MONTH = "log_month"
 
@@ -55,12 +53,20 @@ def write_monthly(
     )
 
 
-def read_months(spark: SparkSession, path: str, schema: T.StructType, months: list[str]) -> DataFrame:
-    """Rows of the retained months only (partition pruning on the month)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(MONTH, T.StringType())])
-    return spark.read.schema(full).parquet(path).where(F.col(MONTH).isin(months))
+def archive_months(log: DataFrame, day_col: str, table: str, path: str, as_of: date, sort_key: list[str], partitions: int, history: int = 3) -> None:
+    """Bring the catalog table ``table`` up to date: one partition for each
+    retained month of ``log``, written to the new folder ``path``.
 
-
-def retain_months(df: DataFrame, as_of: date, history: int = 3) -> DataFrame:
-    """Rows of an archive (with its month column) inside the retention."""
-    return df.where(F.col(MONTH).isin(retained_months(as_of, history)))
+    A month that the table already has points to its new files from then on, and
+    months past the retention leave the table. Files are never deleted here: what
+    no partition names any more is for the storage's own expiry rules."""
+    spark, months = log.sparkSession, retained_months(as_of, history)
+    write_monthly(log, day_col, path, months, sort_key, partitions)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in log.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {MONTH} STRING) USING parquet PARTITIONED BY ({MONTH}) LOCATION '{path}'")
+    found = [r[0] for r in with_month(log, day_col).select(MONTH).where(F.col(MONTH).isin(months)).distinct().collect()]
+    known = [r.partition.split("=")[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    for month in sorted(set(known) - set(months) | set(known) & set(found)):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION ({MONTH} = '{month}')")
+    for month in sorted(found):
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION ({MONTH} = '{month}') LOCATION '{path}/{MONTH}={month}'")

@@ -6,6 +6,15 @@ batch readers cast to them so that every job sees the same types.
 
 from pyspark.sql import types as T
 
+
+def of_columns(text: str) -> T.StructType:
+    """A schema of simple types, as "name string, n long", without a session."""
+    schema = T.StructType()
+    for column in text.split(", "):
+        schema.add(*column.split(" "))
+    return schema
+
+
 SEARCH_LOG = T.StructType(
     [
         T.StructField("log_day", T.DateType()),

@@ -141,6 +141,27 @@ def create_table(
     return spark.table(name)
 
 
+def create_delimited_table(spark: SparkSession, name: str, schema: T.StructType, path: str, sep: str = "\t") -> None:
+    """Create a table kept as text with fields terminated by ``sep``.
+
+    Its lines are the table ``<name>_lines`` at ``path``, which files are loaded
+    into as they are; ``name`` is a view that types the fields as they are read,
+    by the rules of ``split_delimited`` for text and whole numbers."""
+    spark.sql(rf"CREATE TABLE {name}_lines (value STRING) USING text OPTIONS (lineSep '\n') LOCATION '{path}'")
+    columns = []
+    for i, field in enumerate(schema.fields):
+        piece = rf"nullif(get(split(value, '\\x{ord(sep):02x}', -1), {i}), '\\N')"
+        if not isinstance(field.dataType, T.StringType):
+            piece = rf"CASE WHEN {piece} RLIKE '^[+-]?[0-9]+\\z' THEN try_cast({piece} AS {field.dataType.simpleString()}) END"
+        columns.append(f"{piece} AS `{field.name}`")
+    spark.sql(f"CREATE VIEW {name} AS SELECT {', '.join(columns)} FROM {name}_lines")
+
+
+def load_lines(lines: DataFrame, name: str) -> None:
+    """Append text lines (one column) to the delimited table ``name``."""
+    lines.write.insertInto(f"{name}_lines")
+
+
 def load_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Append the rows of ``df`` to the catalog table ``name`` by position."""
     target = spark.table(name)

@@ -18,7 +18,7 @@ from functools import reduce
 from operator import and_
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -27,6 +27,7 @@ from clicklens.functions import columns as C
 from clicklens.operators.clicklog import parse_click_log
 from clicklens.operators.keys import salted_row_key
 from clicklens.sources.batches import Batches
+from clicklens.sources.schemas import of_columns
 from clicklens.streaming import sinks
 
 LINE_ID = ["collector", "file_name", "line_no"]
@@ -315,10 +316,14 @@ SESSION_OUT = T.StructType(
         T.StructField("end_s", T.LongType()),
         T.StructField("clicks", T.LongType()),
         T.StructField("live", T.BooleanType()),
+        T.StructField("previous_end_s", T.LongType()),
     ]
 )
 
 
+CLOCK = T.StructType([T.StructField("newest_s", T.LongType())])
+
+
 def merge_sessions(sessions: list[tuple[int, int, int]], gap: int) -> list[tuple[int, int, int]]:
     """Merge (start, end, clicks) intervals whose gap is at most ``gap``."""
     out: list[list[int]] = []
@@ -343,25 +348,21 @@ def _session_update(gap: int):
         new = merge_sessions(old + [(int(t), int(t), int(n)) for t, n in pts.items()], gap)
         state.update(([s for s, _, _ in new], [e for _, e, _ in new], [c for _, _, c in new]))
         before = {s: (e, c) for s, e, c in old}
-        rows = [(key[0], s, e, c, True) for s, e, c in new if before.get(s) != (e, c)]
+        rows = [(key[0], s, e, c, True, before[s][0] if s in before else None) for s, e, c in new if before.get(s) != (e, c)]
         now = {s for s, _, _ in new}
-        rows += [(key[0], s, e, c, False) for s, (e, c) in before.items() if s not in now]
+        rows += [(key[0], s, e, c, False, e) for s, (e, c) in before.items() if s not in now]
         if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in SESSION_OUT.fields])
+            yield pd.DataFrame(rows, columns=[f.name for f in SESSION_OUT.fields]).astype({"previous_end_s": "Int64"})
 
     return fn
 
 
-def live_click_sessions(
-    lines: DataFrame, out: str, checkpoint: str, gap_seconds: int = 1800, redelivery_window=None
-) -> DataFrame:
-    """Sessions per cookie across micro-batches, cut by more than
-    ``gap_seconds`` of inactivity. A late click that closes a gap merges
-    sessions: the merged-away session is retracted in the result log.
+def session_changes(lines: DataFrame, gap_seconds: int = 1800, redelivery_window=None) -> DataFrame:
+    """The sessions of each cookie that a micro-batch began, changed or joined
+    to another, cut by more than ``gap_seconds`` of inactivity. One that is gone
+    comes with ``live`` false; ``previous_end_s`` is where it ended before.
 
-    The state per cookie is its list of sessions; each batch emits only the
-    sessions that changed. The result view is the newest row per
-    (cookie, session start) that is still live. The state function sees one
+    The state per cookie is its list of sessions. The state function sees one
     cookie's clicks of one micro-batch, a group bounded by the trigger's
     batch size (``maxFilesPerTrigger``), and folds them into one point per
     second before merging.
@@ -371,12 +372,37 @@ def live_click_sessions(
         .where(F.col("user_id") != "")
         .select("user_id", F.unix_seconds("event_time").alias("_t"))
     )
-    changes = clicks.groupBy("user_id").applyInPandasWithState(
+    return clicks.groupBy("user_id").applyInPandasWithState(
         _session_update(gap_seconds), SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    sinks.run_until_caught_up(changes, checkpoint, "update", sinks.update_log_writer(out))
-    current = sinks.read_update_log(lines.sparkSession, out, ["user_id", "start_s"], SESSION_OUT)
-    return current.where("live").select(
+
+
+def _open_session_writer(path: str, gap: int):
+    """foreachBatch function that logs all changes and emits sessions as they close.
+
+    ``open`` holds the sessions that a click could still prolong, with the time
+    of the newest click; those that it leaves behind by more than ``gap`` move
+    to ``closed`` in that batch, also without new clicks of their cookie."""
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        store = Batches(spark, path)
+        changes = changes.persist()
+        before, clock = store.read("open", SESSION_OUT, before=batch_id, last=True), store.read("clock", CLOCK, before=batch_id, last=True)
+        times = [changes.agg(F.max("end_s")).first()[0], clock.first().newest_s if clock is not None else None]
+        newest = max((t for t in times if t is not None), default=0)
+        current = changes.where("live")
+        if before is not None:
+            current = current.unionByName(before.drop(sinks.BATCH).join(changes.select("user_id", "start_s"), ["user_id", "start_s"], "left_anti"))
+        closed = F.col("end_s") + gap < newest
+        store.write(batch_id, rows=changes, open=current.where(~closed), closed=current.where(closed), clock=spark.createDataFrame([(newest,)], CLOCK))
+        changes.unpersist()
+
+    return write
+
+
+def _session_rows(sessions: DataFrame) -> DataFrame:
+    return sessions.select(
         "user_id",
         F.timestamp_seconds("start_s").alias("session_start"),
         F.timestamp_seconds("end_s").alias("last_event"),
@@ -384,6 +410,75 @@ def live_click_sessions(
     )
 
 
+def closed_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """Sessions as emitted when they closed. One that a late click prolonged or
+    joined after that is emitted again with its new bounds."""
+    closed = Batches(spark, out).read("closed", SESSION_OUT)
+    return _session_rows(closed if closed is not None else spark.createDataFrame([], SESSION_OUT))
+
+
+def live_click_sessions(
+    lines: DataFrame, out: str, checkpoint: str, gap_seconds: int = 1800, redelivery_window=None
+) -> DataFrame:
+    """Sessions per cookie across micro-batches. A late click that closes a gap
+    merges sessions: the merged-away session is retracted in the result log.
+
+    Each batch logs only the sessions that changed, and emits those that have
+    closed (see ``closed_sessions``). The result view is the newest row per
+    (cookie, session start) that is still live.
+    """
+    changes = session_changes(lines, gap_seconds, redelivery_window)
+    sinks.run_until_caught_up(changes, checkpoint, "update", _open_session_writer(out, gap_seconds))
+    current = sinks.read_update_log(lines.sparkSession, out, ["user_id", "start_s"], SESSION_OUT)
+    return _session_rows(current.where("live"))
+
+
+LENGTHS = of_columns("length_s long, sessions long")
+
+
+def session_length_writer(path: str, quantiles: list[float]):
+    """foreachBatch function keeping quantiles of session length.
+
+    The summary holds how many sessions have each length, so a session that a
+    late click prolongs or joins to another is taken out again, without error.
+    It grows with the number of different lengths, not of sessions."""
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        store = Batches(changes.sparkSession, path)
+        entry = lambda end, n: F.struct((F.col(end) - F.col("start_s")).alias("length_s"), F.lit(n).cast("long").alias("sessions"))
+        out_of = F.when(F.col("previous_end_s").isNotNull(), entry("previous_end_s", -1))
+        steps = changes.select(F.explode(F.array(out_of, F.when(F.col("live"), entry("end_s", 1)))).alias("e")).where("e IS NOT NULL").select("e.*")
+        before = store.read("lengths", LENGTHS, before=batch_id, last=True)
+        if before is not None:
+            steps = steps.unionByName(before.drop(sinks.BATCH))
+        lengths = steps.groupBy("length_s").agg(F.sum("sessions").alias("sessions")).where("sessions != 0").persist()
+        store.write(batch_id, lengths=lengths, quantiles=length_quantiles(lengths, quantiles))
+        lengths.unpersist()
+
+    return write
+
+
+def length_quantiles(lengths: DataFrame, quantiles: list[float]) -> DataFrame:
+    """(q, length_seconds): the smallest length that at least a share ``q`` of
+    the sessions do not exceed, from (length_s, sessions)."""
+    upto = F.sum("sessions").over(Window.orderBy("length_s"))  # one row for each length
+    ranked = lengths.select("length_s", upto.alias("upto"), F.sum("sessions").over(Window.partitionBy()).alias("n"))
+    wanted = ranked.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in quantiles])))
+    return wanted.where(F.col("upto") >= F.col("q") * F.col("n")).groupBy("q").agg(F.min("length_s").cast("double").alias("length_seconds"))
+
+
+def live_session_lengths(
+    lines: DataFrame, out: str, checkpoint: str, quantiles: list[float], gap_seconds: int = 1800, redelivery_window=None
+) -> DataFrame:
+    """Quantiles of the length of all sessions so far, open ones included, kept
+    up to date with every micro-batch. Empty without sessions."""
+    changes = session_changes(lines, gap_seconds, redelivery_window)
+    sinks.run_until_caught_up(changes, checkpoint, "update", session_length_writer(out, quantiles))
+    found = Batches(lines.sparkSession, out).read("quantiles", of_columns("q double, length_seconds double"), last=True)
+    return found.drop(sinks.BATCH) if found is not None else lines.sparkSession.createDataFrame([], "q double, length_seconds double")
+
+
+
 # ---- collection into the wide-column click store ---------------------------------
 
 CLICK_QUALIFIERS = ["logtime", "user_id", "keywords", "url_rank", "click_order", "url", "event_time"]

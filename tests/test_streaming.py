@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from clicklens.plans import live as LV
-from clicklens.streaming import jobs
+from clicklens.streaming import jobs, presence
 from clicklens.streaming.sources import stream_lines
 from tests.conftest import assert_matches_sql, assert_same_rows, duck, rows_of
 
@@ -24,6 +24,7 @@ SINGLE_RUN = [
     ("cookie_running_totals", LV.cookie_running_totals, LV.COOKIE_RUNNING_TOTALS_SQL),
     ("batch_word_counts", LV.batch_word_counts, LV.BATCH_WORD_COUNTS_SQL),
     ("live_click_sessions", LV.live_click_sessions, LV.LIVE_CLICK_SESSIONS_SQL),
+    ("live_online_cookies", LV.live_online_cookies, LV.LIVE_ONLINE_COOKIES_SQL),
     ("collect_click_logs", LV.collect_click_logs, LV.COLLECT_CLICK_LOGS_SQL),
 ]
 
@@ -61,6 +62,7 @@ RESTARTED = [
     ("dedupe_redelivered_lines", lambda s, o, c: jobs.dedupe_redelivered_lines(s, o, c), LV.DEDUPE_REDELIVERED_LINES_SQL),
     ("cookie_running_totals", lambda s, o, c: jobs.cookie_running_totals(s, o, c), LV.COOKIE_RUNNING_TOTALS_SQL),
     ("live_click_sessions", lambda s, o, c: jobs.live_click_sessions(s, o, c), LV.LIVE_CLICK_SESSIONS_SQL),
+    ("live_online_cookies", lambda s, o, c: presence.live_online_cookies(s, o, c), LV.LIVE_ONLINE_COOKIES_SQL),
     ("windowed_topic_counts", lambda s, o, c: jobs.windowed_topic_counts(s, o, c), LV.WINDOWED_TOPIC_COUNTS_SQL),
     ("windowed_click_counts", lambda s, o, c: jobs.windowed_click_counts(s, o, c), LV.WINDOWED_CLICK_COUNTS_SQL),
     ("batch_word_counts", lambda s, o, c: jobs.batch_word_counts(s, o, c), LV.BATCH_WORD_COUNTS_SQL),
@@ -112,4 +114,40 @@ def test_tables_of_part_files_that_overlap_in_time(spark, tiny):
     assert_same_rows(rows_of(LV.windowed_click_counts(spark, folder)), duck(tiny, LV.WINDOWED_CLICK_COUNTS_SQL))
     assert_same_rows(rows_of(LV.dedupe_redelivered_lines(spark, folder)), duck(tiny, LV.DEDUPE_REDELIVERED_LINES_SQL))
     assert_same_rows(rows_of(LV.live_top_topics(spark, folder)), duck(tiny, LV.LIVE_TOP_TOPICS_SQL))
+    assert_same_rows(rows_of(LV.live_online_cookies(spark, folder)), duck(tiny, LV.LIVE_ONLINE_COOKIES_SQL))
     assert_same_rows(rows_of(LV.stream_lines_to_files(spark, folder)), duck(tiny, LV.STREAM_LINES_TO_FILES_SQL))
+
+
+def rank_errors(found, lengths):
+    """How far each returned length's rank is from the wanted one, in sessions."""
+    lengths = sorted(lengths)
+    ranks = lambda x: [i for i, v in enumerate(lengths, 1) if v == x]
+    return {r.q: min(abs(i - r.q * len(lengths)) for i in ranks(r.length_seconds)) for r in found}
+
+
+def test_session_lengths_after_late_clicks_and_a_restart(spark, tiny):
+    """Files read newest first, so that older clicks keep joining sessions."""
+    files = _land(tiny, 6)
+    landing, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    for part in (files[3:], files[:3]):
+        for f in part:
+            os.link(f, os.path.join(landing, os.path.basename(f)))
+        found = jobs.live_session_lengths(stream_lines(spark, landing, 1), out, ck, [0.5, 0.9, 0.99]).collect()
+    lengths = [(e - s).total_seconds() for _, s, e, _ in duck(tiny, LV.LIVE_CLICK_SESSIONS_SQL)]
+    errors = rank_errors(found, lengths)
+    assert set(errors) == {0.5, 0.9, 0.99} and max(errors.values()) <= 1
+    assert sorted(map(tuple, found)) == sorted(duck(tiny, LV.LIVE_SESSION_LENGTHS_SQL))
+
+
+def test_sessions_are_emitted_when_they_close(spark):
+    """A made-up cookie whose session ends; another cookie's clicks move time on."""
+    landing, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    emitted = []
+    for i, (user, clock) in enumerate([("a", "10:00:00"), ("b", "10:30:00"), ("b", "10:30:01"), ("a", "10:30:00")]):
+        duckdb.sql(f"""COPY (SELECT 'host' AS collector, '/logs/20260501/x.log' AS file_name, {i}::BIGINT AS line_no, now() AS received_at,
+            concat_ws(chr(9), '{clock}', '{user}', '[q]', '1', '1', 'u') AS value) TO '{landing}/{i}.parquet' (FORMAT PARQUET)""")
+        jobs.live_click_sessions(stream_lines(spark, landing, 1), out, ck)
+        emitted.append(sorted((r.user_id, r.clicks) for r in jobs.closed_sessions(spark, out).collect()))
+    assert emitted == [[], [], [("a", 1)], [("a", 1)]]
