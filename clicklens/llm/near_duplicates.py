@@ -139,7 +139,8 @@ def pick(docs: DataFrame, ids: DataFrame, bits: int = 2**25) -> DataFrame:
 
 def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose full shingle sets overlap enough. The
-    texts travel and not their sets, which take several times the space."""
+    texts travel and not their sets, which take several times the space, and
+    only those that the pairs name."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Cache(xxhash.xxh3_64_intdigest)
@@ -151,7 +152,8 @@ def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
                 close.append(100 * common >= percent * (len(one) + len(other) - common))
             yield b.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    of = lambda end: texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"{end}_text"))
+    needed = lambda end: pick(texts.select("doc_id", "text"), pairs.select(F.col(end).alias("doc_id")).distinct())
+    of = lambda end: needed(end).select(F.col("doc_id").alias(end), F.col("text").alias(f"{end}_text"))
     both = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_text", "b_text")
     return map_batches(both, batches, "a long, b long").distinct()
 
