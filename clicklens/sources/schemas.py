@@ -11,7 +11,8 @@ def of_columns(text: str) -> T.StructType:
     """A schema of simple types, as "name string, n long", without a session."""
     schema = T.StructType()
     for column in text.split(", "):
-        schema.add(*column.split(" "))
+        name, kind = column.split(" ")
+        schema.add(name, "integer" if kind == "int" else kind)
     return schema
 
 

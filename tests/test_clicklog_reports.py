@@ -65,6 +65,9 @@ def test_top_topics_plan_has_one_shuffle_and_pruned_scan(spark, sf):
     assert "ReadSchema: struct<keywords:string>" in plan
 
 
-def test_user_history_pushes_user_filter(spark, sf):
+def test_user_history_pushes_user_and_key_range(spark, sf):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # the whole list of filters
     plan = P.user_history_lookup(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(user_id,0000000412093577)" in plan
+    assert "GreaterThanOrEqual(user_time_key,000000041209357720260510000000)" in plan

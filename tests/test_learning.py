@@ -4,8 +4,10 @@ clustering must satisfy."""
 import math
 from collections import defaultdict
 
+import pytest
+
 from clicklens.plans import learning as LR
-from tests.conftest import duck
+from tests.conftest import assert_matches_sql, duck
 
 
 def _auc(pairs):
@@ -128,3 +130,9 @@ def test_recommendations_for_users_of_many_topics_come_from_the_model(spark):
     # Topics that only popularity suggests are scored at least 1 below the model's.
     assert len(found) == 5 and min(r.score for r in found) > -0.5
     assert all(r.keywords >= "t100" for r in found)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_related_topics_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(LR.related_topics(spark, folder), folder, LR.RELATED_TOPICS_SQL)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clicklens.operators import cells as CE
 from clicklens.operators import profiles as PR
 from clicklens.plans import stores as ST
+from clicklens.sources.batches import Batches
 from tests.conftest import assert_matches_sql, duck, rows_of
 
 CASES = [
@@ -34,6 +35,8 @@ CASES = [
     ("consume_search_clicks", ST.consume_search_clicks, ST.CONSUME_SEARCH_CLICKS_SQL),
     ("consumer_catch_up_eta", ST.consumer_catch_up_eta, ST.CONSUMER_CATCH_UP_ETA_SQL),
     ("cell_compaction_plan", ST.cell_compaction_plan, ST.CELL_COMPACTION_PLAN_SQL),
+    ("load_click_messages", ST.load_click_messages, ST.LOAD_CLICK_MESSAGES_SQL),
+    ("profile_changes", ST.profile_changes, ST.PROFILE_CHANGES_SQL),
 ]
 
 
@@ -221,7 +224,7 @@ def test_rows_of_a_table_with_many_families(spark):
 
 def test_consumer_goes_on_from_its_own_commits(spark, sf, tmp_path):
     first = ST.consume_search_clicks(spark, sf, str(tmp_path / "group")).agg(F.sum("messages"), F.sum("rejected")).first()
-    kept = spark.read.parquet(str(tmp_path / "group" / "quarantine"))
+    kept = Batches(spark, str(tmp_path / "group")).read("quarantine")
     assert first[0] > 0 and kept.where("reason is not null").count() == kept.count() == first[1]
     again = ST.consume_search_clicks(spark, sf, str(tmp_path / "group"))
     assert again.agg(F.sum("messages")).first()[0] == 0
