@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicklens.functions import columns as C
 from clicklens.operators.clicklog import parse_click_log, strip_cr
 from clicklens.operators.ordering import global_positions
+from clicklens.sources.batches import BATCH, Batches
+from clicklens.sources.schemas import CLICK_FIELDS
 
 SIXTEEN_DIGITS = r"^[0-9]{16}\z"
 
@@ -88,3 +91,42 @@ def region_splits(keys: DataFrame, regions: int, key: str = "row_key") -> DataFr
     order = Window.orderBy("region")  # one row for each region
     return counted.select(
         "region", F.when(F.col("region") > 1, F.col("first")).alias("start_key"), F.lead("first").over(order).alias("end_key"), "rows")
+
+
+# The partition column comes last, where a reader puts it.
+CLICK_STORE = T.StructType([
+    T.StructField("pos", T.LongType()), T.StructField("row_key", T.StringType()), *CLICK_FIELDS.fields, T.StructField("region", T.IntegerType())])
+
+
+def place_in_regions(rows: DataFrame, regions: int, key: str = "row_key") -> DataFrame:
+    """Add ``region`` and ``pos``, the place in it, to rows with distinct keys.
+    The regions are those of ``region_splits``: equal in size to within one row."""
+    placed = global_positions(rows, [F.asc(key)], "_place")
+    n = placed.agg(F.max("_place")).first()[0] or 1
+    used = min(regions, n)
+    numbered = placed.withColumn("region", F.expr(f"(_place - 1) * {used}L div {n}L + 1").cast("int"))
+    before = F.expr(f"((region - 1) * {n}L + {used - 1}L) div {used}L")
+    return numbered.withColumn("pos", F.col("_place") - before).drop("_place")
+
+
+def load_click_store(lines: DataFrame, store: Batches, regions: int) -> DataFrame:
+    """Load collector lines in bulk into a click store cut into ``regions``, and
+    return all rows of the store.
+
+    Every region has compressed files of its own, sorted by row key. Rows that
+    the store already has are merged with the new ones by key, so loading lines
+    again changes nothing, and the regions stay equal in size; the new state
+    becomes visible all at once. Malformed lines go to the table ``rejects`` of
+    the same load, with the reason.
+    """
+    accepted, rejected = parse_click_log(lines, keep_value=True)
+    fields = ["row_key", *CLICK_FIELDS.names]
+    clicks = salted_row_key(accepted).select(fields)
+    held = store.read("clicks", CLICK_STORE, last=True)
+    if held is not None:
+        clicks = held.select(fields).unionByName(clicks)
+    placed = place_in_regions(clicks.dropDuplicates(["row_key"]), regions).select(CLICK_STORE.names)
+    store.write(
+        max(store.recorded(), default=-1) + 1, {"clicks": ["region"]},
+        clicks=placed.sortWithinPartitions("region", "row_key"), rejects=rejected)
+    return store.read("clicks", CLICK_STORE, last=True).drop(BATCH)

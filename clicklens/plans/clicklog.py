@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.config import scratch_path, shuffle_partitions
 from clicklens.operators import clicklog as ops
+from clicklens.operators import privacy, suggestions
+from clicklens.sources.batches import Batches
 from clicklens.sources.tables import load
 
 
@@ -286,3 +288,46 @@ SELECT c.keywords, c.log_day, c.records::BIGINT AS records,
        (c.records - coalesce(p.records, 0))::BIGINT AS change
 FROM c LEFT JOIN c p ON p.keywords = c.keywords AND p.log_day = c.log_day - INTERVAL 1 DAY
 """
+
+
+def search_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The table behind the search box: ten searches for whatever has been typed."""
+    return suggestions.search_suggestions(_log(spark, folder))
+
+
+SEARCH_SUGGESTIONS_SQL = """
+WITH s AS (
+  SELECT trim(translate(keywords[2:length(keywords) - 1], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ') AS suggestion, user_id
+  FROM search_log WHERE user_id <> '' AND keywords[1] = '[' AND suffix(keywords, ']')),
+c AS (SELECT suggestion, count(DISTINCT user_id)::BIGINT AS searchers FROM s WHERE suggestion <> '' GROUP BY suggestion HAVING searchers > 1),
+p AS (SELECT substr(suggestion, 1, i) AS prefix, suggestion, searchers FROM (SELECT *, unnest(range(1, length(suggestion) + 1)) AS i FROM c))
+SELECT prefix, (row_number() OVER (PARTITION BY prefix ORDER BY searchers DESC, suggestion))::INTEGER AS pos, suggestion, searchers
+FROM p QUALIFY pos <= 10
+"""
+
+
+def release_click_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write a copy of the click log for outside research to the new folder
+    ``out``: no cookie ids, and no searches that fewer than five cookies made."""
+    out = out or scratch_path(spark, "released-clicks")
+    released = privacy.releasable_clicks(_log(spark, folder), k=5)
+    released.write.parquet(out)
+    return spark.read.schema(released.schema).parquet(out)
+
+
+# The same rows, but with the cookie in the place of its pseudonym.
+RELEASED_CLICKS_SQL = f"""
+SELECT log_day, logtime, user_id AS person, keywords, url_rank, click_order, nullif({HOST_SQL}, '') AS host
+FROM search_log WHERE user_id <> '' AND keywords IN (
+  SELECT keywords FROM search_log WHERE user_id <> '' GROUP BY keywords HAVING count(DISTINCT user_id) >= 5)
+"""
+
+
+STORES = ("search_log", "log_lines", "topic_messages", "profile_cells", "profile_docs", "cookie_labels")
+
+
+def forget_cookie(spark: SparkSession, folder: str, cookie: str = "0000000412093577", out: str | None = None) -> DataFrame:
+    """Publish every store at ``out`` without the rows that mention ``cookie``,
+    and report how many were removed and kept."""
+    store = Batches(spark, out or scratch_path(spark, "stores"))
+    return privacy.forget({name: load(spark, folder, name) for name in STORES}, cookie, store)

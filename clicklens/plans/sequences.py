@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import clicklog, graph, keys, sessions, sketches
 from clicklens.config import scratch_path, spread
+from clicklens.sources.batches import Batches
+from clicklens.sources.schemas import CLICK_FIELDS
 from clicklens.sources.tables import load
 from clicklens.plans.clicklog import EVENT_TIME_SQL, HOST_SQL
 
@@ -156,3 +158,20 @@ SPLIT_REGIONS = 800
 def presplit_click_store(spark: SparkSession, folder: str) -> DataFrame:
     """Split keys that spread the click store's load evenly over its regions."""
     return keys.region_splits(keys.keyed_lines(load(spark, folder, "log_lines")), SPLIT_REGIONS)
+
+
+def bulk_load_click_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the collected lines into the click store at ``out`` (by default a
+    new one) as sorted files, each of one region."""
+    store = Batches(spark, out or scratch_path(spark, "click-store"))
+    stored = keys.load_click_store(load(spark, folder, "log_lines"), store, SPLIT_REGIONS)
+    return stored.select("region", "pos", "row_key", *CLICK_FIELDS.names)
+
+
+BULK_LOAD_CLICK_STORE_SQL = f"""
+WITH k AS (SELECT *, row_number() OVER (ORDER BY row_key) - 1 AS place, count(*) OVER () AS n FROM ({SALTED_CLICK_STORE_SQL})),
+r AS (SELECT *, (place * least({SPLIT_REGIONS}, n) // n + 1)::INTEGER AS region FROM k)
+SELECT region, row_number() OVER (PARTITION BY region ORDER BY row_key) AS pos, row_key,
+       logtime, user_id, keywords, url_rank, click_order, url
+FROM r
+"""
