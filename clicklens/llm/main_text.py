@@ -4,7 +4,7 @@ The standard library's parser streams through the page and yields lines: the
 text of one block each, with the number of tags in it and its place among the
 page's containers. Lines inside menus, forms, adverts and the like are left
 out. Of the others, the ratio of text to tags is smoothed with a Gaussian
-kernel; lines over a threshold form the content clusters. Where the page's
+kernel; runs of lines over a threshold form the content clusters. Where the page's
 article and main elements hold nearly all clustered text, every line in them
 belongs to the result, short ones too. On other pages that is every line in the
 smallest container that holds all clusters.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,6 +34,8 @@ SKIPPED = frozenset(
 CONTAINERS = frozenset("article body div html main section table td".split())
 # An open paragraph or list item ends where one of these begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+LISTS = frozenset(("ul", "ol", "dl"))
+BOUNDS = CONTAINERS | LISTS | {"p"}.union(*CLOSES.values())
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|alert|banner|breadcrumbs?|comments?|comment\w*|consent|cookies?|disqus|footer|"
     r"login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|pagination|popup|promo\w*|related|"
@@ -42,32 +44,42 @@ SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form me
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, containers) for each block of a page."""
+    """Collects (text, tags, innermost container) for each block of a page.
+
+    Containers are numbered from 1 as they open, and ``parents`` has the number
+    around each; 0 is the page itself. Work for a tag doesn't depend on how
+    many others are open.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.stack: list[tuple[str, bool]] = []
+        self.open: Counter[str] = Counter()
+        self.bounds: list[int] = []  # where in the stack the tags stand that others end or stop at
         self.skipping = 0
-        self.containers: list[int] = []
-        self.opened = 0
+        self.parents = [0]
+        self.container = 0
         self.articles: set[int] = set()
         self.text: list[str] = []
         self.tags = 0
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, tuple(self.containers)))
+            self.lines.append((text, self.tags, self.container))
         self.text, self.tags = [], 0
 
     def _pop(self) -> None:
         tag, skipped = self.stack.pop()
+        self.open[tag] -= 1
         self.skipping -= skipped
+        if tag in BOUNDS:
+            self.bounds.pop()
         if tag in CONTAINERS:
-            self.containers.pop()
+            self.container = self.parents[self.container]
 
     def _unwanted(self, tag: str, attrs: dict) -> bool:
-        if tag in SKIPPED or tag == "header" and not any(t in ("article", "main") for t, _ in self.stack):
+        if tag in SKIPPED or tag == "header" and not (self.open["article"] or self.open["main"]):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
@@ -75,30 +87,36 @@ class PageLines(HTMLParser):
                 or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
                 or any(SKIPPED_NAMES.search(attrs.get(k) or "") for k in ("class", "id")))
 
+    def _end_implied(self, tag: str) -> None:
+        ends = CLOSES.get(tag, set())
+        for i in reversed(self.bounds):
+            inside = self.stack[i][0]
+            if inside in ends or inside == "p":
+                while len(self.stack) > i:
+                    self._pop()
+                return
+            if inside in CONTAINERS or inside in LISTS:
+                return
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self.flush()
-            inside = [t for t, _ in self.stack]
-            ends = CLOSES.get(tag, set())
-            for i in range(len(inside) - 1, -1, -1):
-                if inside[i] in ends or inside[i] == "p":
-                    while len(self.stack) > i:
-                        self._pop()
-                    break
-                if inside[i] in CONTAINERS or inside[i] in ("ul", "ol", "dl"):
-                    break
+            self._end_implied(tag)
         self.tags += 1
         if tag in VOID:
             self.text.append(" " if tag == "br" else "")
             return
         skipped = self._unwanted(tag, dict(attrs))
+        if tag in BOUNDS:
+            self.bounds.append(len(self.stack))
         self.stack.append((tag, skipped))
+        self.open[tag] += 1
         self.skipping += skipped
         if tag in CONTAINERS:
-            self.opened += 1
-            self.containers.append(self.opened)
+            self.parents.append(self.container)
+            self.container = len(self.parents) - 1
             if tag in ("article", "main"):
-                self.articles.add(self.opened)
+                self.articles.add(self.container)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -109,7 +127,7 @@ class PageLines(HTMLParser):
         if tag not in INLINE:
             self.flush()
         self.tags += 1
-        if any(t == tag for t, _ in self.stack):
+        if self.open[tag]:
             while self.stack[-1][0] != tag:
                 self._pop()
             self._pop()
@@ -118,6 +136,13 @@ class PageLines(HTMLParser):
         if not self.skipping:
             self.text.append(data)
 
+    def within(self, chosen: set[int]) -> list[bool]:
+        """For each container, whether it is one of ``chosen`` or inside one."""
+        found = [0 in chosen]
+        for c in range(1, len(self.parents)):
+            found.append(c in chosen or found[self.parents[c]])
+        return found
+
 
 def smoothed(values: list[float], sigma: float = 1.0) -> list[float]:
     """Gaussian smoothing over three deviations; ends count what is there."""
@@ -130,34 +155,47 @@ def smoothed(values: list[float], sigma: float = 1.0) -> list[float]:
     return out
 
 
+def clusters(ratios: list[float], level: float = 0.75) -> list[bool]:
+    """Which lines belong to content clusters: runs whose smoothed ratio is at
+    least ``level`` times the mean, both as logarithms, so that one very long
+    paragraph doesn't hide the others. Smoothing bridges short lines within a run; at its ends
+    it would reach out to a menu nearby, so there only lines count whose own
+    ratio is high enough."""
+    ratios = [math.log1p(r) for r in ratios]
+    smooth = smoothed(ratios)
+    threshold = level * sum(smooth) / len(smooth)
+    marked = [r >= threshold for r in smooth]
+    for order in (range(len(ratios)), reversed(range(len(ratios)))):
+        inside = False
+        for i in order:
+            inside = marked[i] = marked[i] and (inside or ratios[i] >= threshold)
+    return marked
+
+
 def main_text(html: str, share: float = 0.8) -> str:
     """The article of a page: one line for each block; empty if there is none."""
     page = PageLines()
     page.feed(html)
     page.close()
     page.flush()
-    lines = page.lines
-    if not lines:
+    if not page.lines:
         return ""
-    ratios = smoothed([len(text) / max(1, tags) for text, tags, _ in lines])
-    threshold = sum(ratios) / len(ratios) / 2
-    held: dict[int, int] = defaultdict(int)
-    total = marked = 0
-    for (text, _, containers), ratio in zip(lines, ratios):
-        if ratio >= threshold:
-            total += len(text)
-            marked += 0 if page.articles.isdisjoint(containers) else len(text)
-            for c in containers:
-                held[c] += len(text)
-    if page.articles and marked >= share * total:
-        return "\n".join(text for text, _, containers in lines if not page.articles.isdisjoint(containers))
-    # Containers are numbered as they open: of those that hold all clusters, the last one is the innermost.
-    smallest = max((c for c, n in held.items() if n == total), default=None)
-    return "\n".join(text for text, _, containers in lines if smallest is None or smallest in containers)
+    content = clusters([len(text) / max(1, tags) for text, tags, _ in page.lines])
+    held = [0] * len(page.parents)
+    for (text, _, container), marked in zip(page.lines, content):
+        held[container] += len(text) if marked else 0
+    total, chosen = sum(held), page.within(page.articles)
+    if not page.articles or sum(n for n, inside in zip(held, chosen) if inside) < share * total:
+        # Those inside a container have higher numbers: add up from the last one.
+        for c in range(len(held) - 1, 0, -1):
+            held[page.parents[c]] += held[c]
+        chosen = page.within({max(c for c, n in enumerate(held) if n == total)})
+    return "\n".join(text for text, _, container in page.lines if chosen[container])
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text) for each row of ``pages``; null html has no text."""
+    """(page_id, url, text) for each row of ``pages``, repeated rows included.
+    Null or empty html has no text; without rows the result is empty."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in rows:
