@@ -245,32 +245,38 @@ def _means(assigned: DataFrame, k: int, dims: int) -> dict[int, list[float]]:
     return {r.cluster_id: [r[f"m{i}"] for i in range(dims)] for r in rows}
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 11, max_rounds: int = 50) -> DataFrame:
+def settled_centres(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Move ``centres`` until each is the mean of the points (user_id, profile)
+    nearest to it. A centre without points moves to the point that lies farthest
+    from its own, so no cluster stays empty unless there are fewer different
+    points than centres."""
+    seen = set()
+    # Every move brings the points closer to their centres, so it ends; a state
+    # that comes back differs from the one before by rounding only.
+    while (state := tuple(round(x, 12) for c in centres for x in c)) not in seen:
+        seen.add(state)
+        assigned = _assign(points, centres)
+        means = _means(assigned, len(centres), len(centres[0]))
+        centres = [means.get(i, c) for i, c in enumerate(centres)]
+        empty = [i for i in range(len(centres)) if i not in means]
+        farthest = assigned.where("_d2 > 0").orderBy(F.desc("_d2"), "user_id").select("profile").first() if empty else None
+        if farthest:
+            centres[empty[0]] = list(map(float, farthest.profile))
+    return centres
+
+
+def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """k-means clustering of profile vectors, refined until stable so that
     every centroid is the mean of its members and every point's centroid is
     a nearest one. Only the k centroids travel to the driver."""
-    spark = profiles.sparkSession
-    dims = 24
     from pyspark.ml.functions import array_to_vector
 
-    vec = profiles.select("user_id", "profile").withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(vec)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
     points = profiles.select("user_id", "profile").persist()
-    prev = None
-    for _ in range(max_rounds):
-        assigned = _assign(points, centres)
-        means = _means(assigned, k, dims)
-        # Keep an empty cluster's centre where it was; k-means++ starts
-        # rarely leave one empty.
-        new = [means.get(i, centres[i]) for i in range(k)]
-        sig = [tuple(round(x, 12) for x in c) for c in new]
-        centres = new
-        if sig == prev:
-            break
-        prev = sig
-    out = _assign(points, centres).select("user_id", "cluster_id", F.sqrt("_d2").alias("distance"))
-    return out
+    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(points.withColumn("features", array_to_vector("profile")))
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    # Fewer may come back than were asked for; the others start without points.
+    centres += [centres[0]] * (k - len(centres))
+    return _assign(points, settled_centres(points, centres)).select("user_id", "cluster_id", F.sqrt("_d2").alias("distance"))
 
 
 # ---- topic recommendation ----------------------------------------------------------------

@@ -170,12 +170,20 @@ def put_profile_docs(spark: SparkSession, folder: str, out: str | None = None) -
     return spark.read.parquet(out)
 
 
-def profile_doc_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return PR.doc_fields(spread(load(spark, folder, "profile_docs")))
-
-
-def teen_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return PR.teenagers(spread(load(spark, folder, "profile_docs")), 13, 19)
+def profile_doc_fields(spark: SparkSession, folder: str, counts: str | None = None) -> DataFrame:
+    """The fields of the exported profiles. The number of bodies that are not
+    JSON objects is written to the new folder ``counts``."""
+    docs = spread(load(spark, folder, "profile_docs"))
+    PR.invalid_bodies(docs).write.json(counts or scratch_path(spark, "invalid-profiles"))
+    return PR.doc_fields(docs)
+
+
+def teen_profiles_job(spark: SparkSession, folder: str, counts: str | None = None) -> DataFrame:
+    """Profiles of people aged 13 to 19. The number of bodies skipped, for not
+    being JSON objects or for want of an age, is written to the new folder ``counts``."""
+    docs = spread(load(spark, folder, "profile_docs"))
+    PR.skipped_bodies(docs).write.json(counts or scratch_path(spark, "skipped-profiles"))
+    return PR.teenagers(docs, 13, 19)
 
 
 # ---- partitioned message log -------------------------------------------------

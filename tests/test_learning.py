@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from clicklens.operators.ml import settled_centres
 from clicklens.plans import learning as LR
 from tests.conftest import assert_matches_sql, duck
 
@@ -136,3 +137,11 @@ def test_recommendations_for_users_of_many_topics_come_from_the_model(spark):
 def test_related_topics_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_matches_sql(LR.related_topics(spark, folder), folder, LR.RELATED_TOPICS_SQL)
+
+
+def test_no_cluster_stays_empty(spark):
+    points = spark.createDataFrame([(str(i), [float(x), 0.0]) for i, x in enumerate((0, 1, 2, 50, 51, 90))], "user_id string, profile array<double>")
+    centres = settled_centres(points, [[1.0, 0.0], [1000.0, 0.0], [-1000.0, 0.0]])
+    assert sorted(c[0] for c in centres) == [1.0, 50.5, 90.0]
+    alike = points.where("user_id < 2")
+    assert {c[0] for c in settled_centres(alike, [[0.0, 0.0], [9.0, 0.0], [1000.0, 0.0]])} >= {0.0, 1.0}

@@ -229,3 +229,15 @@ def test_consumer_goes_on_from_its_own_commits(spark, sf, tmp_path):
     again = ST.consume_search_clicks(spark, sf, str(tmp_path / "group"))
     assert again.agg(F.sum("messages")).first()[0] == 0
     assert again.where("from_offset != to_offset").isEmpty()
+
+
+def test_bodies_left_out_are_counted(spark, tmp_path):
+    # Made up for this test: three objects, two of them with an age, and three broken bodies.
+    bodies = ['{"name": "x", "age": 15}', ' {"age": "17"} ', '{"name": "y"}', '{"age": 1', "", "[1]"]
+    docs = spark.createDataFrame([(i, datetime(2026, 5, 1), b) for i, b in enumerate(bodies)], "doc_id long, exported_at timestamp, body string")
+    docs.write.parquet(str(tmp_path / "profile_docs.parquet"))
+    invalid, skipped = str(tmp_path / "invalid"), str(tmp_path / "skipped")
+    ST.profile_doc_fields(spark, str(tmp_path), invalid)
+    assert spark.read.json(invalid).collect() == [(3,)]
+    assert sorted(r.doc_id for r in ST.teen_profiles_job(spark, str(tmp_path), skipped).collect()) == [0, 1]
+    assert spark.read.json(skipped).collect() == [(4,)]
