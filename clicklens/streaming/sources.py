@@ -1,8 +1,9 @@
 """Streaming sources, always with a declared schema.
 
 The collectors land rolled files in a directory; the file source picks up new
-files in modification order, ``max_files_per_trigger`` bounding each
-micro-batch. Socket and Kafka sources are option builders for deployments
+files in modification order. A micro-batch is bounded by a number of files or by
+their size. Every micro-batch has a fixed cost, for each state partition too, so a
+backlog of many small files is best read by size. Socket and Kafka sources are option builders for deployments
 that have those services.
 """
 
@@ -13,6 +14,8 @@ from pyspark.sql import types as T
 
 from clicklens.sources import schemas
 
+BATCH_BYTES = 256 * 1024 * 1024  # of files in one micro-batch of a table
+
 
 def stream_files(
     spark: SparkSession,
@@ -21,24 +24,26 @@ def stream_files(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = 1,
     glob: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Rows of files appearing under ``path``, in file modification order."""
+    """Rows of files appearing under ``path``, in file modification order. Give
+    one of the two bounds; a file larger than ``max_bytes_per_trigger`` is read whole."""
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """A known table of ``folder`` read as a stream; ``<name>.parquet`` may be
     one file or a folder of part files."""
     # A pattern: given a plain path, the file source only accepts a folder.
     path = f"{folder.rstrip('/')}/{name}.parque[t]"
-    return stream_files(spark, path, schemas.TABLES[name], "parquet", max_files_per_trigger)
+    return stream_files(spark, path, schemas.TABLES[name], "parquet", None, max_bytes_per_trigger=max_bytes_per_trigger)
 
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:

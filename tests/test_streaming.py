@@ -8,8 +8,8 @@ import duckdb
 import pytest
 
 from clicklens.plans import live as LV
-from clicklens.streaming import jobs, presence
-from clicklens.streaming.sources import stream_lines
+from clicklens.streaming import jobs, presence, sinks
+from clicklens.streaming.sources import stream_lines, stream_table
 from tests.conftest import assert_matches_sql, assert_same_rows, duck, rows_of
 
 SINGLE_RUN = [
@@ -151,3 +151,20 @@ def test_sessions_are_emitted_when_they_close(spark):
         jobs.live_click_sessions(stream_lines(spark, landing, 1), out, ck)
         emitted.append(sorted((r.user_id, r.clicks) for r in jobs.closed_sessions(spark, out).collect()))
     assert emitted == [[], [], [("a", 1)], [("a", 1)]]
+
+
+def test_small_files_share_a_micro_batch_and_state_stays_on_disk(spark, tiny):
+    """The fixed cost of a micro-batch is not paid for every file, and the
+    session's own settings are left as they were."""
+    folder, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    os.mkdir(os.path.join(folder, "log_lines.parquet"))
+    for f in _land(tiny, 6):
+        os.link(f, os.path.join(folder, "log_lines.parquet", os.path.basename(f)))
+    before = {k: spark.conf.get(k, None) for k in sinks.STATE_STORE}
+    sizes = []
+    lines = jobs.unique_lines(stream_table(spark, folder, "log_lines"))
+    sinks.run_until_caught_up(lines, os.path.join(work, "ck"), "append", lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [duck(tiny, "SELECT count(DISTINCT (collector, file_name, line_no)) FROM log_lines")[0][0]]
+    assert {k: spark.conf.get(k, None) for k in sinks.STATE_STORE} == before
+    stored = [f for _, _, files in os.walk(os.path.join(work, "ck", "state")) for f in files]
+    assert any(f.endswith(".changelog") for f in stored)
