@@ -168,3 +168,14 @@ def test_small_files_share_a_micro_batch_and_state_stays_on_disk(spark, tiny):
     assert {k: spark.conf.get(k, None) for k in sinks.STATE_STORE} == before
     stored = [f for _, _, files in os.walk(os.path.join(work, "ck", "state")) for f in files]
     assert any(f.endswith(".changelog") for f in stored)
+
+
+@pytest.mark.parametrize("name", ["batch_word_counts", "live_click_sessions", "windowed_topic_counts", "live_click_dashboard", "live_top_topics"])
+def test_newest_files_first_lose_nothing(spark, tiny, name):
+    """Each run reads older lines than the one before."""
+    job, sql = next((job, sql) for n, job, sql in RESTARTED if n == name)
+    landing, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for f in reversed(_land(tiny, 3)):
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+        found = job(stream_lines(spark, landing, 1), os.path.join(work, "out"), os.path.join(work, "ck"))
+    assert_same_rows(rows_of(found), duck(tiny, sql))
