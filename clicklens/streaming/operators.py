@@ -68,7 +68,7 @@ def update_state_by_key(
     )
 
 
-def _seconds(duration: str) -> int:
+def seconds_of(duration: str) -> int:
     n, unit = duration.split()
     mult = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600, "day": 86400, "days": 86400}
     return int(n) * mult[unit]
@@ -77,7 +77,7 @@ def _seconds(duration: str) -> int:
 def window_start_offset(length: str, slide: str) -> str:
     """Offset that makes window *ends* fall on multiples of ``slide``:
     (-length) mod slide."""
-    return f"{(-_seconds(length)) % _seconds(slide)} seconds"
+    return f"{(-seconds_of(length)) % seconds_of(slide)} seconds"
 
 
 def stream_window(df: DataFrame, time_col: str, length: str, slide: str | None = None, late: str | None = None) -> DataFrame:
@@ -113,7 +113,7 @@ def window_reduce(
     panes of each window, so a row is aggregated once instead of once per
     overlapping window; both forms give the same sums.
     """
-    L, S = _seconds(length), _seconds(slide)
+    L, S = seconds_of(length), seconds_of(slide)
     src = df.withWatermark(time_col, late) if late else df
     offset = window_start_offset(length, slide)
     if not incremental:
