@@ -179,3 +179,23 @@ def test_newest_files_first_lose_nothing(spark, tiny, name):
         os.link(f, os.path.join(landing, os.path.basename(f)))
         found = job(stream_lines(spark, landing, 1), os.path.join(work, "out"), os.path.join(work, "ck"))
     assert_same_rows(rows_of(found), duck(tiny, sql))
+
+
+def _state_folders(checkpoint, *below):
+    """Names under the state of a query, the first level being its operators."""
+    folder = os.path.join(checkpoint, "state", *below)
+    return sorted(n for n in os.listdir(folder) if n.isdigit()) if os.path.isdir(folder) else []
+
+
+def test_state_has_as_many_partitions_as_cores_need(spark, tiny):
+    """Each one costs time in every micro-batch, however little it holds."""
+    landing, work = os.path.dirname(_land(tiny, 1)[0]), tempfile.mkdtemp(prefix="run-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        found = jobs.live_busiest_periods(stream_lines(spark, landing, 1), os.path.join(work, "out"), os.path.join(work, "ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "400"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(rows_of(found), duck(tiny, LV.LIVE_BUSIEST_PERIODS_SQL))
+    assert len(_state_folders(os.path.join(work, "ck"), "0")) == max(24, 2 * spark.sparkContext.defaultParallelism)
