@@ -199,3 +199,9 @@ def test_state_has_as_many_partitions_as_cores_need(spark, tiny):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(rows_of(found), duck(tiny, LV.LIVE_BUSIEST_PERIODS_SQL))
     assert len(_state_folders(os.path.join(work, "ck"), "0")) == max(24, 2 * spark.sparkContext.defaultParallelism)
+
+
+def test_distinct_topics_keep_no_state_per_line(spark, tiny):
+    landing, work = os.path.dirname(_land(tiny, 1)[0]), tempfile.mkdtemp(prefix="run-")
+    jobs.live_distinct_topics(stream_lines(spark, landing, 1), os.path.join(work, "out"), os.path.join(work, "ck"))
+    assert _state_folders(os.path.join(work, "ck")) == ["0", "1"]  # the topics and their number
