@@ -205,3 +205,10 @@ def test_distinct_topics_keep_no_state_per_line(spark, tiny):
     landing, work = os.path.dirname(_land(tiny, 1)[0]), tempfile.mkdtemp(prefix="run-")
     jobs.live_distinct_topics(stream_lines(spark, landing, 1), os.path.join(work, "out"), os.path.join(work, "ck"))
     assert _state_folders(os.path.join(work, "ck")) == ["0", "1"]  # the topics and their number
+
+
+def test_arrival_windows_keep_no_state(spark, tiny):
+    landing, work = os.path.dirname(_land(tiny, 3)[0]), tempfile.mkdtemp(prefix="run-")
+    found = jobs.windowed_click_counts(stream_lines(spark, landing, 1), os.path.join(work, "out"), os.path.join(work, "ck"))
+    assert_same_rows(rows_of(found), duck(tiny, LV.WINDOWED_CLICK_COUNTS_SQL))
+    assert _state_folders(os.path.join(work, "ck")) == []
