@@ -212,3 +212,11 @@ def test_arrival_windows_keep_no_state(spark, tiny):
     found = jobs.windowed_click_counts(stream_lines(spark, landing, 1), os.path.join(work, "out"), os.path.join(work, "ck"))
     assert_same_rows(rows_of(found), duck(tiny, LV.WINDOWED_CLICK_COUNTS_SQL))
     assert _state_folders(os.path.join(work, "ck")) == []
+
+
+def test_only_lines_of_the_same_files_are_compared(spark):
+    """Made-up lines; one has no file name, and could come again with any batch."""
+    landed = spark.createDataFrame([("20260501/a",), ("20260502/a",), ("20260502/b",), ("20260503/a",), (None,)], "file_name string")
+    near = jobs.of_same_files(landed, "20260502/a", "20260502/b")
+    assert_same_rows(rows_of(near), [("20260502/a",), ("20260502/b",), (None,)])
+    assert rows_of(jobs.of_same_files(landed, None, None)) == [(None,)]
