@@ -25,7 +25,7 @@ from clicklens.operators.clicklog import parse_click_log
 from clicklens.sources.batches import BATCH, Batches
 from clicklens.sources.schemas import of_columns
 from clicklens.streaming import sinks
-from clicklens.streaming.jobs import LINE_ID, earliest_deliveries
+from clicklens.streaming.jobs import LINE_ID, earliest_deliveries, of_same_files
 
 CLICKS = of_columns("collector string, file_name string, line_no long, received_at timestamp, user_id string")
 VISITS = of_columns("user_id string, first long, last long")
@@ -59,12 +59,13 @@ def presence_writer(path: str, quiet: int):
         table = lambda name, schema, **kw: found.drop(BATCH) if (found := store.read(name, schema, before=batch_id, **kw)) is not None else spark.createDataFrame([], schema)
         clicks = earliest_deliveries(parse_click_log(lines)[0].where(F.col("user_id") != "").select(*CLICKS.fieldNames()))
         landed = table("clicks", CLICKS)
-        counted = landed.groupBy(*LINE_ID).agg(F.min("received_at").alias("counted"))
+        first, last, minute = lines.agg(F.min("file_name"), F.max("file_name"), F.max(minute_of("received_at"))).first()
+        counted = of_same_files(landed, first, last).groupBy(*LINE_ID).agg(F.min("received_at").alias("counted"))
         same = reduce(and_, [F.col(f"n.{c}").eqNullSafe(F.col(f"l.{c}")) for c in LINE_ID])
         new = clicks.alias("n").join(counted.alias("l"), same, "left").where(
             F.col("counted").isNull() | (F.col("received_at") < F.col("counted"))).select("n.*", "counted").persist()
         clock = table("clock", CLOCK, last=True).first()
-        newest = max(filter(None, [clock and clock.minute, lines.agg(F.max(minute_of("received_at"))).first()[0]]), default=0)
+        newest = max(filter(None, [clock and clock.minute, minute]), default=0)
         early = F.col("counted").isNotNull() | (minute_of("received_at") < F.lit(clock.minute if clock else 0))
         redone = new.where(early).select("user_id").distinct().persist()
         minutes = lambda df: df.select("user_id", minute_of("received_at").alias("first"), minute_of("received_at").alias("last"))
