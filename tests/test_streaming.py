@@ -220,3 +220,11 @@ def test_only_lines_of_the_same_files_are_compared(spark):
     near = jobs.of_same_files(landed, "20260502/a", "20260502/b")
     assert_same_rows(rows_of(near), [("20260502/a",), ("20260502/b",), (None,)])
     assert rows_of(jobs.of_same_files(landed, None, None)) == [(None,)]
+
+
+def test_click_store_is_read_with_one_shuffle(spark):
+    """Made-up cells, of which the newer value of a cell counts."""
+    cells = spark.createDataFrame([("r", "url", 1, "old"), ("r", "url", 2, "new"), ("r", "url_rank", 1, "3")], "row_key string, qualifier string, version long, value string")
+    rows = jobs.click_store_rows(cells)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [(r.url, r.url_rank, r.keywords) for r in rows.collect()] == [("new", 3, None)]
