@@ -158,16 +158,18 @@ def profile_puts(docs: DataFrame, fields=("name", "age", "city"), family: str =
     )
 
 
-def update_messages(messages: DataFrame, families: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Cell puts held by messages ``{"row": ..., "col": "family:qualifier", "v": ...}``.
-
-    Returns the puts (with ``part_id`` and ``msg_offset``, their version the time
-    of production) and the rejected messages with the first reason that applies:
-    not_an_object, bad_row, bad_column, undeclared_family or bad_value."""
+def judged_updates(messages: DataFrame, families: list[str]) -> DataFrame:
+    """Messages ``{"row": ..., "col": "family:qualifier", "v": ...}`` with the cell
+    put that each holds (its version is the time of production), and ``reason``: the
+    first that applies of not_an_object, bad_row, bad_column, undeclared_family and
+    bad_value, or null for an accepted put.
+
+    Persist the result before selecting by ``reason``: Spark would move the filter
+    ahead of the parser and parse each payload again wherever the reason names a field."""
     parsed = parse_objects(messages, "payload")
     field = lambda name: F.col("fields")[name]
     text = lambda name: F.when(kind_of(field(name)) == "string", F.try_variant_get(field(name), "$", "string"))
-    known = parsed.select(*messages.columns, "fields", text("row").alias("row_key"), text("col").alias("col"), scalar_text(field("v")).alias("new_value"))
+    known = parsed.select(*messages.columns, "fields", text("row").alias("row_key"), text("col").alias("col"), scalar_text(field("v")).alias("value"))
     colon = F.instr("col", ":")
     family = F.substring("col", F.lit(1), colon - 1)
     reason = (
@@ -175,10 +177,20 @@ def update_messages(messages: DataFrame, families: list[str]) -> tuple[DataFrame
         .when(F.coalesce("row_key", F.lit("")) == "", "bad_row")
         .when(F.coalesce(colon, F.lit(0)) == 0, "bad_column")
         .when(~family.isin(families), "undeclared_family")
-        .when(F.col("new_value").isNull(), "bad_value")
+        .when(F.col("value").isNull(), "bad_value")
     )
-    judged = known.withColumn("reason", reason)
-    puts = judged.where(F.col("reason").isNull()).select(
-        "row_key", family.alias("family"), F.substring("col", colon + 1, F.length("col")).alias("qualifier"),
-        F.unix_micros("produced_at").alias("version"), F.col("new_value").alias("value"), "part_id", "msg_offset")
-    return puts, judged.where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
+    return known.select(
+        *messages.columns, "row_key", family.alias("family"), F.substring("col", colon + 1, F.length("col")).alias("qualifier"),
+        F.unix_micros("produced_at").alias("version"), "value", reason.alias("reason"))
+
+
+def puts_and_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted puts of ``judged_updates``, and the rejected messages with their reason."""
+    cell = ["row_key", "family", "qualifier", "version", "value"]
+    puts = judged.where("reason IS NULL").select(*cell, "part_id", "msg_offset")
+    return puts, judged.where("reason IS NOT NULL").drop(*cell)
+
+
+def update_messages(messages: DataFrame, families: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Cell puts held by update messages, and the rejected ones (see ``judged_updates``)."""
+    return puts_and_rejects(judged_updates(messages, families))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clicklens.operators import cells as CE
 from clicklens.operators import keys, profiles, similar
 from clicklens.operators import messagelog as ML
+from clicklens.plans import stores
 from clicklens.sources.batches import Batches
 
 LOG = "topic string, part_id int, msg_offset long, produced_at timestamp, msg_key string, payload string"
@@ -105,3 +106,10 @@ def test_related_items_equal_all_pairs(spark, monkeypatch):
         expected |= {(a, i, b, len(users[a] & users[b]), -s) for i, (s, b) in enumerate(sorted(near)[:5], 1)}
     found = similar.related_items(spark.createDataFrame(choices, "item string, user string"), "item", "user").collect()
     assert len(found) == len(set(found)) and set(map(tuple, found)) == expected
+
+
+def test_updates_that_lie_together_are_parsed_by_all_cores(spark, tiny, monkeypatch):
+    parts, parse = [], profiles.parse_objects
+    monkeypatch.setattr(profiles, "parse_objects", lambda docs, body="body": parts.append(docs.rdd.getNumPartitions()) or parse(docs, body))
+    stores.apply_profile_updates(spark, tiny)
+    assert min(parts) >= spark.sparkContext.defaultParallelism > 1
