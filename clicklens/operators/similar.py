@@ -17,7 +17,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.config import scratch_path
+from clicklens.config import scratch_path, shuffle_partitions
 
 WORDS = 8
 BUSY = 64 * WORDS
@@ -74,9 +74,12 @@ def related_items(choices: DataFrame, item: str, user: str, n: int = 5, least_co
     asked = busy.join(open_items, "item").withColumn("place", first).where("place <= n_busy - needed + 1")
     held = busy.join(items.select("item", "id", "users", "n_busy"), "item")
     fits = (F.col("p.id") != F.col("q.id")) & (F.col("q.n_busy") >= F.col("p.needed")) & (F.col("q.n_busy") >= F.col("p.bar") * F.col("q.users") - 1e-6)
-    late = asked.alias("p").join(held.alias("q"), (F.col("p.bit") == F.col("q.bit")) & fits).select(
+    # Few bytes that make many pairs: a fixed number of tasks, which Spark does not merge by size.
+    dealt = lambda df: df.repartition(shuffle_partitions(df.sparkSession), "bit")
+    late = dealt(asked).alias("p").join(dealt(held).alias("q"), (F.col("p.bit") == F.col("q.bit")) & fits).select(
         F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")).distinct()
-    late = late.join(met.select("a", "b"), ["a", "b"], "left_anti")
+    # Pairs that met before and were not found have too few common users, busy ones included.
+    late = late.join(found.select("a", "b"), ["a", "b"], "left_anti")
 
     names = items.select("id", "item")
     all_pairs = found.union(scored(late, F.lit(0))).join(names.withColumnRenamed("id", "a"), "a").join(

@@ -139,6 +139,12 @@ def test_related_topics_match_sql(spark, request, which):
     assert_matches_sql(LR.related_topics(spark, folder), folder, LR.RELATED_TOPICS_SQL)
 
 
+def test_pairs_of_topics_are_formed_once(spark, tiny):
+    """The result starts from the stored pairs, not from the choices that they were formed of."""
+    read = LR.related_topics(spark, tiny).inputFiles()
+    assert any("/pairs-" in f for f in read) and not any("/other-users-" in f for f in read)
+
+
 def test_no_cluster_stays_empty(spark):
     points = spark.createDataFrame([(str(i), [float(x), 0.0]) for i, x in enumerate((0, 1, 2, 50, 51, 90))], "user_id string, profile array<double>")
     centres = settled_centres(points, [[1.0, 0.0], [1000.0, 0.0], [-1000.0, 0.0]])
