@@ -140,6 +140,14 @@ def test_session_lengths_after_late_clicks_and_a_restart(spark, tiny):
     assert sorted(map(tuple, found)) == sorted(duck(tiny, LV.LIVE_SESSION_LENGTHS_SQL))
 
 
+def test_a_crawler_takes_few_rows_in_the_search_for_sessions(spark):
+    """A made-up cookie that clicks every second for two hours."""
+    clicks = spark.range(7200).selectExpr("'crawler' AS user_id", "id + 1000 AS second")
+    assert jobs.click_spans(clicks, 1800).count() <= 5
+    (session,) = jobs.session_changes(clicks, None, 1800).collect()
+    assert (session.start_s, session.end_s, session.clicks) == (1000, 8199, 7200)
+
+
 def test_sessions_are_emitted_when_they_close(spark):
     """A made-up cookie whose session ends; another cookie's clicks move time on."""
     landing, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
