@@ -122,19 +122,32 @@ def followed(roots: DataFrame, moved: DataFrame) -> DataFrame:
     return old.union(moved.join(roots, "id", "left_anti").select("id", "root"))
 
 
-def pick(docs: DataFrame, ids: DataFrame, bits: int = 2**25) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is among the distinct ``ids``.
-
-    A bitmap of hashed ids, whose size is fixed by ``bits``, goes to all workers
-    and holds most other texts back before the join moves any.
-    """
-    mark = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+def marked(docs: DataFrame, ids: DataFrame, bits: int = 2**25) -> DataFrame:
+    """``docs`` with a column ``__named``: true where doc_id is among ``ids``, and
+    for few others. A bitmap of hashed ids, whose size is fixed by ``bits``, goes
+    to all workers, so that no text moves for this."""
+    mark = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(bits))
     part, place = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
-    marks = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("marks"))
-    byte = F.conv(F.hex(F.substring("marks", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    likely = docs.withColumn("part", part).join(F.broadcast(marks), "part").where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    marks = ids.groupBy(part.alias("__part")).agg(F.bitmap_construct_agg(place).alias("__marks"))
+    byte = F.conv(F.hex(F.substring("__marks", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    named = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return docs.withColumn("__part", part).join(F.broadcast(marks), "__part", "left").withColumn("__named", named).drop("__part", "__marks")
+
+
+def pick(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among the distinct ``ids``. Most others
+    are held back before the join moves any."""
     # An inner join, as Spark would move a semi join ahead of the bitmap.
-    return likely.select(*docs.columns).join(ids, "doc_id")
+    return marked(docs, ids).where("__named").drop("__named").join(ids, "doc_id")
+
+
+def leave_out(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not among the distinct ``ids``, or null.
+    Most of them stay where they are: only rows that the bitmap marks are joined."""
+    told = marked(docs, ids)
+    # No anti join, as Spark would move it ahead of the bitmap.
+    unsure = told.where("__named").join(ids.withColumn("__out", F.lit(True)), "doc_id", "left").where("__out is null").drop("__out")
+    return told.where("not __named").unionByName(unsure).drop("__named")
 
 
 def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -236,8 +249,8 @@ def without_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     """One row of each group, the one of the smallest doc_id, with all columns.
     Of rows that repeat a doc_id one stays; rows without doc_id all stay."""
     groups = stored(find_groups(docs, size, percent).where("doc_id is not null").select("doc_id", "kept"), "groups")
-    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    kept = leave_out(docs, groups.where("not kept").select("doc_id").distinct())
     repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if not repeated.isEmpty():
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        kept = leave_out(kept, repeated).unionByName(pick(kept, repeated).dropDuplicates(["doc_id"]))
     return kept.select(*[f"`{c}`" for c in docs.columns])
