related_topics: hand on only pairs of topics that can be among the nearest

Symptom: related_topics spills to disk, since tasks hold and sort tens of millions of pairs of topics.
Evidence: On 1.6 million log rows, 36 million pairs that only busy cookies have in common were shuffled, made distinct and joined before the weak ones were dropped; all pairs got their names before the five nearest were picked. With 6 cores, a 2 GB heap and a memory fraction of 0.3, 912 MB were spilled to disk (1505 MB without broadcast joins).
Fix: Score such pairs in the task that forms them and keep those that reach the fifth best so far, pick the nearest by numbers that follow the order of names and add names last, leave out topics of a single cookie, and form pairs in as many tasks as other shuffles have.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1836 -> 913 s, shuffle 3.85 -> 3.23 GB, spill 0.75 -> 0.00 GB, read 1.51 -> 1.22 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 906 -> 239 MB; at 6 GB of input CPU 9567 -> 4519 s, shuffle 32.78 -> 14.90 GB, spill 47.77 -> 0.00 GB, read 6.52 -> 6.50 GB, longest task 166 -> 24 s, peak JVM execution memory of a task 1845 -> 721 MB; with hot keys, at 1 GB of input CPU 1519 -> 832 s, shuffle 3.76 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.10 GB, longest task 26 -> 4 s, peak JVM execution memory of a task 805 -> 237 MB.

@@ -47,42 +47,47 @@ def related_items(choices: DataFrame, item: str, user: str, n: int = 5, least_co
     busiest = _stored(busiest.select("user", (F.row_number().over(Window.orderBy("count", "user")) - 1).alias("bit")), "busy-users")
     marked = chosen.join(F.broadcast(busiest), "user", "left")
     bits = [F.coalesce(F.bit_or(F.when(F.floor(F.col("bit") / 64) == i, F.expr("shiftleft(1L, bit % 64)"))), F.lit(0)).alias(f"busy{i}") for i in range(WORDS)]
+    # Numbered in the order of their names. An item of fewer users than a pair needs in common has no pair.
     items = _stored(marked.groupBy("item").agg(F.count("*").alias("users"), F.count("bit").alias("n_busy"), *bits)
-                    .withColumn("id", F.monotonically_increasing_id()), "items")
+                    .where(F.col("users") >= least_common).orderBy("item").withColumn("id", F.monotonically_increasing_id()), "items")
     rest = _stored(marked.where("bit IS NULL").join(items.select("item", "id"), "item").select("id", "user"), "other-users")
 
-    def scored(pairs: DataFrame, others: Column) -> DataFrame:
-        """Both directions of pairs (a, b) with their common users, ``others`` of them not busy."""
-        both = pairs.join(items.alias("x"), F.col("x.id") == F.col("a")).join(items.alias("y"), F.col("y.id") == F.col("b"))
-        common = (others + _common_busy("x", "y")).cast("long")
-        both = both.select("a", "b", common.alias("common"), (F.col("x.users") + F.col("y.users")).alias("either")).where(F.col("common") >= least_common)
-        both = both.withColumn("similarity", F.col("common") / (F.col("either") - F.col("common")))
-        return both.select("a", "b", "common", "similarity").union(both.select("b", "a", "common", "similarity"))
+    def scored(pairs: DataFrame, x: str, y: str, others: Column, *more: Column) -> DataFrame:
+        """Pairs of the items ``x`` and ``y`` with their common users, ``others`` of them not busy."""
+        common = (others + _common_busy(x, y)).cast("long")
+        either = F.col(f"{x}.users") + F.col(f"{y}.users")
+        found = pairs.select(F.col(f"{x}.id").alias("id"), F.col(f"{y}.id").alias("other"), common.alias("common"), either.alias("either"), *more)
+        return found.where(F.col("common") >= least_common).withColumn("similarity", F.col("common") / (F.col("either") - F.col("common"))).drop("either")
 
-    met = rest.select(F.col("id").alias("a"), "user").join(rest.select(F.col("id").alias("b"), "user"), "user").where("a < b").groupBy("a", "b").count()
-    found = _stored(scored(met, F.col("count")), "pairs")
+    def nearest(pairs: DataFrame) -> DataFrame:
+        order = Window.partitionBy("id").orderBy(F.desc("similarity"), "other")
+        return pairs.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= n)
+
+    # Few bytes that make many pairs: a fixed number of tasks, which Spark does not merge by size.
+    dealt = lambda df, key: df.repartition(shuffle_partitions(df.sparkSession), key)
+    met = dealt(rest, "user").withColumnRenamed("id", "a").join(dealt(rest, "user").withColumnRenamed("id", "b"), "user").where("a < b").groupBy("a", "b").count()
+    met = met.join(items.alias("x"), F.col("x.id") == F.col("a")).join(items.alias("y"), F.col("y.id") == F.col("b"))
+    once = _stored(scored(met, "x", "y", F.col("count")), "met")
+    turned = once.select(F.col("other").alias("id"), F.col("id").alias("other"), "common", "similarity")
+    found = _stored(nearest(once.unionByName(turned)), "pairs")
 
     # What a pair without other common users has to reach, by the n-th best similarity so far.
-    best = Window.partitionBy("a").orderBy(F.desc("similarity"))
-    reached = found.withColumn("place", F.row_number().over(best)).where(F.col("place") == n).select(F.col("a").alias("id"), F.col("similarity").alias("bar"))
+    reached = found.where(F.col("pos") == n).select("id", F.col("similarity").alias("bar"))
     bar = F.coalesce("bar", F.lit(0.0))
     needed = F.greatest(F.lit(least_common), F.ceil(bar * F.col("users") - 1e-6))
-    open_items = items.join(reached, "id", "left").select("id", "item", "users", "n_busy", bar.alias("bar"), needed.alias("needed")).where("n_busy >= needed")
+    open_items = items.join(reached, "id", "left").withColumn("bar", bar).withColumn("needed", needed).where("n_busy >= needed")
     busy = marked.where("bit IS NOT NULL").select("item", "bit")
     # Of two sets that share k users, the first (size - k + 1) of one hold a common user.
     first = F.row_number().over(Window.partitionBy("id").orderBy("bit"))
-    asked = busy.join(open_items, "item").withColumn("place", first).where("place <= n_busy - needed + 1")
-    held = busy.join(items.select("item", "id", "users", "n_busy"), "item")
+    asked = busy.join(open_items, "item").withColumn("place", first).where("place <= n_busy - needed + 1").drop("item", "place")
+    held = busy.join(items.where(F.col("n_busy") >= least_common), "item").drop("item")
     fits = (F.col("p.id") != F.col("q.id")) & (F.col("q.n_busy") >= F.col("p.needed")) & (F.col("q.n_busy") >= F.col("p.bar") * F.col("q.users") - 1e-6)
-    # Few bytes that make many pairs: a fixed number of tasks, which Spark does not merge by size.
-    dealt = lambda df: df.repartition(shuffle_partitions(df.sparkSession), "bit")
-    late = dealt(asked).alias("p").join(dealt(held).alias("q"), (F.col("p.bit") == F.col("q.bit")) & fits).select(
-        F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")).distinct()
-    # Pairs that met before and were not found have too few common users, busy ones included.
-    late = late.join(found.select("a", "b"), ["a", "b"], "left_anti")
+    late = dealt(asked, "bit").alias("p").join(dealt(held, "bit").alias("q"), (F.col("p.bit") == F.col("q.bit")) & fits)
+    # Only pairs that reach the bar leave the task that forms them. One that also has other common
+    # users gets too low a similarity here: it is among those found, or stays below the bar.
+    late = scored(late, "p", "q", F.lit(0), F.col("p.bar")).where("similarity >= bar").drop("bar").distinct()
+    late = late.join(found.select("id", "other"), ["id", "other"], "left_anti")
 
     names = items.select("id", "item")
-    all_pairs = found.union(scored(late, F.lit(0))).join(names.withColumnRenamed("id", "a"), "a").join(
-        names.select(F.col("id").alias("b"), F.col("item").alias("related")), "b")
-    order = Window.partitionBy("item").orderBy(F.desc("similarity"), "related")
-    return all_pairs.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= n).select("item", "pos", "related", "common", "similarity")
+    return nearest(found.drop("pos").unionByName(late)).join(names, "id").join(
+        names.select(F.col("id").alias("other"), F.col("item").alias("related")), "other").select("item", "pos", "related", "common", "similarity")

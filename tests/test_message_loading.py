@@ -108,6 +108,27 @@ def test_related_items_equal_all_pairs(spark, monkeypatch):
     assert len(found) == len(set(found)) and set(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("busy", [1, 4, 512])
+def test_related_items_of_odd_choices(spark, monkeypatch, busy):
+    """An unnamed item has no relations, an unnamed user is never common, repeats don't count and ties go by bytes."""
+    monkeypatch.setattr(similar, "BUSY", busy)
+    choices = [(i, u) for i in ("b", "B", "", "天", None) for u in ("u1", "u2", "u2", None)] + [("alone", "u1"), ("alone", "u1")]
+    found = similar.related_items(spark.createDataFrame(choices, "item string, user string"), "item", "user", n=2).collect()
+    names = ["", "B", "b", "天"]
+    assert sorted(map(tuple, found)) == [(a, i, b, 2, 0.5) for a in names for i, b in enumerate([x for x in names if x != a][:2], 1)]
+    none = similar.related_items(spark.createDataFrame([], "item string, user string"), "item", "user")
+    assert none.collect() == []
+
+
+def test_related_items_are_named_only_when_they_are_near(spark, monkeypatch):
+    """Of many pairs, a few for each item go on to the last steps."""
+    kept, store = {}, similar._stored
+    monkeypatch.setattr(similar, "_stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    choices = [(f"i{i}", f"u{u}") for i in range(30) for u in range(600) if (i + u) % 3]
+    similar.related_items(spark.createDataFrame(choices, "item string, user string"), "item", "user")
+    assert kept["pairs"].count() == 30 * 5
+
+
 def test_updates_that_lie_together_are_parsed_by_all_cores(spark, tiny, monkeypatch):
     parts, parse = [], profiles.parse_objects
     monkeypatch.setattr(profiles, "parse_objects", lambda docs, body="body": parts.append(docs.rdd.getNumPartitions()) or parse(docs, body))
