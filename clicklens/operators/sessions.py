click_sessions: complete the sessions of a day in one shuffle

Symptom: click_sessions shuffles about nine times the bytes that it reads.
Evidence: On 1.6 million log rows the clicks went through 15 exchanges: each click was reduced to a point, windowed, joined twice to its slot of half an hour and joined back to its topics. 363 MB were written to shuffles and 419 MB read, at 0.04 GB of input.
Fix: Deal clicks out once by cookie and day, and complete there every session that cannot go on beyond the day. Only the others are put together from slots, by the first and last click of each slot, as no session ends inside a slot. The length quantiles gather the sessions again before they are sketched, which keeps their values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 781 -> 565 s, shuffle 3.90 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.29 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 179 MB; at 6 GB of input CPU 2977 -> 1824 s, shuffle 24.19 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 1.73 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 503 -> 411 MB; with hot keys, at 1 GB of input CPU 726 -> 574 s, shuffle 3.45 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.27 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 179 MB.

@@ -1,58 +1,47 @@
 """Per-cookie sequences: sessions, query reformulations and site transitions.
 
-Sessions are cut by inactivity gaps. Instead of a window over each cookie's
-whole history (one task per cookie, fatal for a crawler), events are first
-reduced to distinct (cookie, second) points and bucketed into slots of one
-gap length. A gap longer than the limit can only be seen inside a slot or
-between a slot and the slot just before it, so each window group holds at most
-``gap`` distinct seconds. Session starts are then carried forward over a table
-with one row per cookie and active slot.
+Sessions are cut by inactivity gaps. A window over each cookie's whole history
+would put a crawler into one task, so clicks are dealt out by cookie and span of
+time. Nearly all sessions begin and end inside a span, and are complete in the
+task that has it. Those that may go on beyond their span are put together from
+slots of one gap length: no session ends inside a slot, so a cookie's sessions
+follow from the first and last click of each of its slots.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+from clicklens.config import shuffle_partitions
 from clicklens.functions import columns as C
 from clicklens.operators.clicklog import keep_where
 from clicklens.operators.ordering import with_previous
 
 
-def session_starts(points: DataFrame, user: str, t: str, gap_seconds: int) -> DataFrame:
-    """Map distinct (user, t) points, t in epoch seconds, to the start of
-    their session: a new session starts when the gap to the previous point
-    exceeds ``gap_seconds`` (an equal gap stays in the session).
+SPAN = 48  # gaps; a day for half an hour
+
 
-    Returns (user, t, session_start) with session_start in epoch seconds.
+def session_starts(points: DataFrame, user: str, t: str, gap_seconds: int) -> DataFrame:
+    """Add ``session_start``, the start of the session that a row's time ``t``
+    belongs to, both in epoch seconds: a new session starts when the gap to the
+    user's previous row exceeds ``gap_seconds`` (an equal gap stays in the
+    session). Rows without a user are left out.
     """
-    pts = points.select(user, t).distinct().withColumn("_b", F.floor(F.col(t) / gap_seconds))
-    in_slot = Window.partitionBy(user, "_b").orderBy(t)
-    pts = pts.withColumn("_prev", F.lag(t).over(in_slot))
-    slot_last = pts.groupBy(user, "_b").agg(F.max(t).alias("_slot_last"))
-    before = slot_last.select(
-        F.col(user), (F.col("_b") + 1).alias("_b"), F.col("_slot_last").alias("_prev_slot_last")
-    )
-    pts = pts.join(before, [user, "_b"], "left").withColumn(
-        "_prev", F.coalesce("_prev", "_prev_slot_last")
-    )
-    pts = pts.withColumn(
-        "_start", F.col("_prev").isNull() | ((F.col(t) - F.col("_prev")) > gap_seconds)
-    ).withColumn(
-        "_start_in_slot",
-        F.max(F.when(F.col("_start"), F.col(t))).over(
-            in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    # Latest start of each (user, slot), carried forward to later slots.
-    slots = pts.groupBy(user, "_b").agg(F.max(F.when(F.col("_start"), F.col(t))).alias("_last_start"))
-    by_user = Window.partitionBy(user).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slots.select(
-        user, "_b", F.last("_last_start", ignorenulls=True).over(by_user).alias("_carry")
-    )
-    return pts.join(carried, [user, "_b"], "left").select(
-        user, t, F.coalesce("_start_in_slot", "_carry").alias("session_start")
-    )
+    points = points.withColumn("_slot", F.floor(F.col(t) / gap_seconds))
+    slots = points.groupBy(user, "_slot").agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
+    by_user = Window.partitionBy(user).orderBy("_slot")
+    slots = _with_start(slots, by_user, "_first", "_last", gap_seconds).select(user, "_slot", "session_start")
+    return points.join(slots, [user, "_slot"]).drop("_slot")
+
+
+def _with_start(df: DataFrame, in_order: WindowSpec, first: str, last: str, gap_seconds: int) -> DataFrame:
+    """Add the latest start of a session up to each row, which lasts from ``first`` to ``last``."""
+    df = df.withColumn("_before", F.lag(last).over(in_order))
+    starts = F.col("_before").isNull() | (F.col(first) - F.col("_before") > gap_seconds)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn("session_start", F.max(F.when(starts, F.col(first))).over(so_far)).drop("_before")
 
 
 def _valid_clicks(log: DataFrame) -> DataFrame:
@@ -64,25 +53,35 @@ def _valid_clicks(log: DataFrame) -> DataFrame:
 def click_sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each cookie, cut by more than ``gap_seconds`` of
     inactivity: start, last event, records and distinct topics."""
-    clicks = _valid_clicks(log)
-    per_topic = clicks.groupBy("user_id", "_t", "keywords").agg(F.count(F.lit(1)).alias("_n"))
-    starts = session_starts(per_topic, "user_id", "_t", gap_seconds)
-    return (
-        per_topic.join(starts, ["user_id", "_t"])
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("_t").alias("_last"),
-            F.sum("_n").alias("records"),
-            F.count_distinct("keywords").alias("distinct_topics"),
-        )
-        .select(
-            "user_id",
+    length = SPAN * gap_seconds
+    span = F.floor(F.col("_t") / length)
+    clicks = _valid_clicks(log).select(F.col("user_id").alias("_user"), "_t", "keywords", span.alias("_span"))
+    # Clicks of an unknown day have no time. The results of both kinds of sessions start from this one
+    # shuffle. Its tasks sort and group their clicks, so there are as many as configured, to keep each small.
+    clicks = clicks.where(F.col("_span").isNotNull()).repartition(shuffle_partitions(log.sparkSession), "_user", "_span")
+    in_span = Window.partitionBy("_user", "_span")
+    clicks = _with_start(clicks, in_span.orderBy("_t"), "_t", "_t", gap_seconds)
+    clicks = clicks.withColumn("_last_start", F.max("session_start").over(in_span)).withColumn("_end", F.max("_t").over(in_span))
+    # Another span can only have clicks of the first session, if it starts within a gap
+    # of the span's begin, and of the last one, if it ends within a gap of the span's end.
+    begin = F.col("_span") * length
+    goes_on = (F.col("session_start") - begin < gap_seconds) | (
+        (F.col("session_start") == F.col("_last_start")) & (F.col("_end") >= begin + length - gap_seconds)
+    )
+
+    def figures(sessions: GroupedData, records: Column) -> DataFrame:
+        return sessions.agg(F.max("_t").alias("_last"), records.alias("_n"), F.count_distinct("keywords").alias("distinct_topics")).select(
+            F.col("_user").alias("user_id"),
             F.timestamp_seconds("session_start").alias("session_start"),
             F.timestamp_seconds("_last").alias("last_event"),
-            F.col("records").cast("long"),
+            F.col("_n").cast("long").alias("records"),
             "distinct_topics",
         )
-    )
+
+    inside = clicks.where(~goes_on).groupBy("_user", "_span", "session_start")
+    per_topic = clicks.where(goes_on).groupBy("_user", "_t", "keywords").agg(F.count(F.lit(1)).alias("_n"))
+    longer = session_starts(per_topic, "_user", "_t", gap_seconds).groupBy("_user", "session_start")
+    return figures(inside, F.count(F.lit(1))).unionByName(figures(longer, F.sum("_n")))
 
 
 def session_length_quantiles(
@@ -91,7 +90,8 @@ def session_length_quantiles(
     """Approximate quantiles of session length in seconds (rank error about
     1/accuracy of the number of sessions), from a mergeable sketch."""
     length = (F.unix_seconds("last_event") - F.unix_seconds("session_start")).cast("double")
-    qs = sessions.agg(
+    # Every merge of sketches may cost accuracy, so few tasks get the lengths, as many as their size asks for.
+    qs = sessions.repartition("user_id", "session_start").agg(
         F.percentile_approx(length, list(quantiles), accuracy).alias("v")
     )
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("q"), F.col("v").alias("l"))

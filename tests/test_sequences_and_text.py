@@ -2,6 +2,8 @@
 counts against SQL statements or brute-force checks."""
 
 import math
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +94,50 @@ def test_sessions_gap_exactly_limit_stays(spark):
     assert got == [("2026-05-01 00:00:00", 2), ("2026-05-01 01:00:01", 2), ("2026-05-01 23:59:59", 1)]
 
 
+CLICKS = "log_day date, logtime string, user_id string, keywords string"
+
+
+def _clicks(user, seconds, topic="[a]"):
+    """A click of ``user`` for each number of seconds since the first of May."""
+    times = [datetime(2026, 5, 1) + timedelta(seconds=s) for s in seconds]
+    return [(t.date(), t.strftime("%H:%M:%S"), user, topic) for t in times]
+
+
+def test_sessions_equal_a_pass_over_each_cookie(spark):
+    r = random.Random(5)
+    rows = []
+    for user in range(40):
+        t = r.randrange(86400)
+        while t < 4 * 86400:
+            rows += _clicks(f"u{user}", [t] * r.choice([1, 1, 2]), r.choice(["[a]", "[b]", "[]", None]))
+            t += r.choice([1, 600, 1799, 1800, 1801, 9000, 40000][: 4 + user % 4])  # the first ones never pause
+    for edge in range(1795, 1806):  # pauses around midnight
+        rows += _clicks(f"e{edge}", [86400 - 900, 86400 - 900 + edge, 2 * 86400 - edge, 2 * 86400, 3 * 86400 - 1, 3 * 86400 - 1 + edge])
+    expected, open_session = [], None
+    for day, time, user, topic in sorted(rows, key=lambda c: (c[2], c[0], c[1])):
+        t = datetime.fromisoformat(f"{day} {time}")
+        if not open_session or open_session[0] != user or t - open_session[2] > timedelta(minutes=30):
+            open_session = [user, t, t, 0, set()]
+            expected.append(open_session)
+        open_session[2:4] = t, open_session[3] + 1
+        open_session[4] |= {topic} - {None}
+    odd = [(None, "12:00:00", "u1", "[a]"), (date(2026, 5, 1), "7:5:9", "u1", "[a]"), (date(2026, 5, 1), None, "u1", "[a]")]
+    odd += _clicks(None, [5]) + _clicks("", [5])
+    found = sessions.click_sessions(spark.createDataFrame(rows + odd, CLICKS)).collect()
+    assert sorted(map(tuple, found)) == sorted((u, a, b, n, len(topics)) for u, a, b, n, topics in expected)
+    assert sessions.click_sessions(spark.createDataFrame([], CLICKS)).collect() == []
+
+
+def test_sessions_inside_a_day_are_complete_without_the_others(spark, monkeypatch):
+    """Only sessions that may go on beyond midnight are put together from slots."""
+    given, starts = [], sessions.session_starts
+    monkeypatch.setattr(sessions, "session_starts", lambda points, *a: given.append(points) or starts(points, *a))
+    noon, midnight = 43200, 86400
+    rows = [c for u in range(50) for c in _clicks(f"u{u}", [noon, noon + 60, noon + 7200])] + _clicks("u1", [midnight - 60, midnight + 60])
+    assert sessions.click_sessions(spark.createDataFrame(rows, CLICKS)).count() == 101
+    assert given[0].count() == 2
+
+
 def test_session_quantiles_within_rank_error(spark, sf):
     q = {r.q: r.length_seconds for r in S.approx_session_length_quantiles(spark, sf).collect()}
     lengths = sorted(
