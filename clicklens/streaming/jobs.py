windowed_topic_counts: sum the windows of a topic where its panes are read

Symptom: windowed_topic_counts shuffles more than three times the bytes that it reads.
Evidence: Each stored count of ten minutes is copied into the six windows that hold it, and the copies were shuffled: 59 of the 108 MB, 3.4 million rows from 0.6 million.
Fix: Read the stored counts dealt out by topic, so the windows are summed in the same task. A topic has at most one count per ten minutes and micro-batch there, however many clicks it has.
Effect: at 1 GB of input CPU 486 -> 468 s, shuffle 0.99 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 319 -> 126 MB; at 6 GB of input CPU 2000 -> 1724 s, shuffle 4.31 -> 2.69 GB, spill 0.09 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 940 -> 126 MB; with hot keys, at 1 GB of input CPU 484 -> 425 s, shuffle 0.99 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 319 -> 126 MB.

@@ -251,7 +251,8 @@ def windowed_topic_counts(
         .select(F.unix_seconds("w.start").alias("pane_s"), "keywords", "clicks")
     )
     sinks.run_until_caught_up(counts, checkpoint, "update", sinks.update_log_writer(out))
-    panes = sinks.read_update_log(lines.sparkSession, out, ["pane_s", "keywords"], counts.schema)
+    # A topic has few panes, however many clicks, so all of its windows are summed where its panes are read.
+    panes = sinks.read_update_log(lines.sparkSession, out, ["pane_s", "keywords"], counts.schema, together=["keywords"])
     # The windows that hold a pane start at multiples of the slide, from the first that reaches its end.
     starts = F.sequence(F.ceil((F.col("pane_s") + pane - size) / step) * step, F.floor(F.col("pane_s") / step) * step, F.lit(step).cast("long"))
     windows = panes.select(F.explode(starts).alias("start_s"), "keywords", "clicks").groupBy("start_s", "keywords").agg(F.sum("clicks").alias("clicks"))

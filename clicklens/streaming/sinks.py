@@ -80,11 +80,19 @@ def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_update_log(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current rows of an update log: the row of the latest batch per key."""
+def read_update_log(
+    spark: SparkSession, path: str, keys: list[str], schema: T.StructType, together: list[str] | None = None
+) -> DataFrame:
+    """Current rows of an update log: the row of the latest batch per key.
+
+    Rows that agree in ``together``, some of the keys, come to the same one of as
+    many tasks as configured, so grouping the result by them and other columns
+    moves no rows again."""
     log = Batches(spark, path).read(ROWS, schema)
     if log is None:
         return spark.createDataFrame([], schema)
+    if together:
+        log = log.repartition(shuffle_partitions(spark), *together)
     latest = F.max(F.struct(F.col(BATCH).alias("b"), F.struct(*[c for c in log.columns if c not in keys and c != BATCH]).alias("r")))
     return log.groupBy(*keys).agg(latest.alias("_l")).select(*keys, "_l.r.*")
 

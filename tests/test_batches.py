@@ -23,6 +23,15 @@ def test_a_recorded_batch_is_written_once(spark, folder):
     assert sorted(map(tuple, sinks.read_update_log(spark, folder, ["k"], df.schema).collect())) == [("a", 1), ("b", 2)]
 
 
+def test_current_rows_are_the_same_when_read_together(spark, folder):
+    schema = "topic string, pane long, n long"
+    for batch, rows in enumerate([[("a", 1, 1), ("a", 2, 1), (None, 1, 1), ("b", None, None)], [("a", 1, 5), (None, 1, 7), ("c", 1, 1)], []]):
+        sinks.write_batch(spark.createDataFrame(rows, schema), folder, batch)
+    read = lambda **more: sinks.read_update_log(spark, folder, ["topic", "pane"], spark.createDataFrame([], schema).schema, **more)
+    together = set(map(tuple, read(together=["topic"]).collect()))
+    assert together == set(map(tuple, read().collect())) == {("a", 1, 5), ("a", 2, 1), (None, 1, 7), ("b", None, None), ("c", 1, 1)}
+
+
 def test_an_attempt_that_stops_halfway_leaves_no_trace(spark, folder):
     store = Batches(spark, folder)
     good = spark.createDataFrame([(1,), (2,)], "v long")

@@ -236,3 +236,9 @@ def test_click_store_is_read_with_one_shuffle(spark):
     rows = jobs.click_store_rows(cells)
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert [(r.url, r.url_rank, r.keywords) for r in rows.collect()] == [("new", 3, None)]
+
+
+def test_topic_windows_are_summed_where_their_panes_are_read(spark, tiny):
+    """Each pane lies in six windows; only the panes are shuffled."""
+    windows = LV.windowed_topic_counts(spark, tiny)
+    assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
